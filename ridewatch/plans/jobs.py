@@ -131,7 +131,8 @@ def _start_groups(starts: DataFrame) -> DataFrame:
     return starts.select("city", utc_date(F.col("timestamp")).alias("event_date"))
 
 
-def incremental_metrics(events: ParquetTable, metrics: ParquetTable, new_events: DataFrame) -> DataFrame:
+def incremental_metrics(events: ParquetTable, metrics: ParquetTable, new_events: DataFrame,
+                        batch_id: int | None = None) -> DataFrame:
     """Fold newly arrived events into the metrics, rewriting only touched groups.
 
     A group is touched when it holds a new start, or a start of a trip that
