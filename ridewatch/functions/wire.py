@@ -12,6 +12,20 @@ def decode_payload(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+# Non-finite number literals that JSON readers commonly accept.
+_NON_FINITE_LITERAL = r"[+-]?(NaN|Infinity)"
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the text is one well-formed JSON object (truncation fails it).
+
+    Bare NaN and Infinity literals are accepted as numbers: they are swapped
+    for 0 before the structural check, which leaves strings valid and
+    anything malformed still malformed.
+    """
+    return F.json_object_keys(F.regexp_replace(text, _NON_FINITE_LITERAL, "0")).isNotNull()
+
+
 def parse_wire_event(text: Column) -> Column:
     """Parse JSON text into a struct of the eight flat event columns.
 
@@ -21,7 +35,7 @@ def parse_wire_event(text: Column) -> Column:
     others, unknown fields are ignored, and a bare number in a text field
     keeps its digits.
     """
-    is_object = F.json_object_keys(text).isNotNull()
+    is_object = is_json_object(text)
     data = F.from_json(text, WIRE_EVENT, {"mode": "PERMISSIVE"})
     fields = [
         data["event_type"].alias("event_type"),

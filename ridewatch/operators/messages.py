@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ridewatch.functions.text import trim_white_space
 from ridewatch.functions.time import utc_hour_start
-from ridewatch.functions.wire import decode_payload, parse_wire_event
+from ridewatch.functions.wire import decode_payload, is_json_object, parse_wire_event
 from ridewatch.schemas import EVENT_COLUMNS, TRIP_ENDED, TRIP_STARTED
 
 REJECT_REASONS = ["not_json", "bad_event_type", "missing_trip_id", "bad_timestamp",
@@ -35,7 +35,7 @@ def reject_reason(text: Column, event: Column) -> Column:
     lat, lon = event["lat"], event["lon"]
     bad_location = (lat.isNull() | lon.isNull() | F.isnan(lat) | F.isnan(lon)
                     | (lat < -90) | (lat > 90) | (lon < -180) | (lon > 180))
-    return (F.when(text.isNull() | F.json_object_keys(text).isNull(), F.lit("not_json"))
+    return (F.when(text.isNull() | ~is_json_object(text), F.lit("not_json"))
             .when(etype.isNull() | ~etype.isin(TRIP_STARTED, TRIP_ENDED), F.lit("bad_event_type"))
             .when(trip.isNull() | (trim_white_space(trip) == ""), F.lit("missing_trip_id"))
             .when(event["timestamp"].isNull(), F.lit("bad_timestamp"))

@@ -16,8 +16,8 @@ SELECT trip_id, min(driver_id) AS driver_id, alert_type, min(description) AS des
        TIMESTAMPTZ '2026-05-03 00:00:00+00' AS "timestamp"
 FROM hits GROUP BY trip_id, alert_type),
 s AS (SELECT trip_id, min(driver_id) AS driver_id,
-                  arg_min(city, ("timestamp" IS NULL, "timestamp", id)) AS city,
-                  arg_min("timestamp", ("timestamp" IS NULL, "timestamp", id)) AS first_ts
+                  arg_min_null(city, ("timestamp" IS NULL, "timestamp", id)) AS city,
+                  arg_min_null("timestamp", ("timestamp" IS NULL, "timestamp", id)) AS first_ts
            FROM trip_events WHERE event_type = 'trip_started' AND trip_id IS NOT NULL GROUP BY trip_id),
 ct AS (SELECT * FROM s WHERE EXISTS (SELECT 1 FROM trip_events e WHERE e.event_type = 'trip_ended' AND e.trip_id = s.trip_id)),
 x AS (SELECT ct.city, DATE '1970-01-01' + CAST(epoch_us(ct.first_ts) // 86400000000 AS INTEGER) AS event_date,

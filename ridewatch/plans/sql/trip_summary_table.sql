@@ -1,6 +1,6 @@
 -- One row per trip: status, first start and end, driver, city, duration and row counts.
 WITH s AS (SELECT trip_id, min("timestamp") AS first_start, min(driver_id) AS sd,
-                  arg_min(city, ("timestamp" IS NULL, "timestamp", id)) AS city, count(*) AS start_rows
+                  arg_min_null(city, ("timestamp" IS NULL, "timestamp", id)) AS city, count(*) AS start_rows
            FROM trip_events WHERE event_type = 'trip_started' AND trip_id IS NOT NULL GROUP BY trip_id),
 e AS (SELECT trip_id, min("timestamp") AS first_end, min(driver_id) AS ed, count(*) AS end_rows
       FROM trip_events WHERE event_type = 'trip_ended' AND trip_id IS NOT NULL GROUP BY trip_id)
