@@ -103,13 +103,26 @@ def active_people_per_city_day(events: DataFrame) -> DataFrame:
         F.count_distinct("trip_id").cast("bigint").alias("trips"))
 
 
+def approx_distinct(c, rsd: float = 0.01):
+    """HyperLogLog++ distinct count that stays exact-ish for tiny groups.
+
+    A single sketch undercounts a small group whenever two values land in
+    the same register. Two sketches over differently salted values rarely
+    collide together, and their maximum keeps the large-group error near
+    ``rsd`` (a bias of about half a standard error).
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.greatest(F.approx_count_distinct(col, rsd),
+                      F.approx_count_distinct(F.concat(F.lit("\u0001"), col), rsd)).cast("double")
+
+
 def approx_active_people_per_city_day(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct drivers and riders per city and UTC day.
 
-    Each group keeps a fixed-size sketch, so the whole history aggregates in
+    Each group keeps fixed-size sketches, so the whole history aggregates in
     one pass with no distinct-value shuffle.
     """
     starts = trip_starts(events).withColumn("event_date", utc_date(F.col("timestamp")))
     return starts.groupBy("city", "event_date").agg(
-        F.approx_count_distinct("driver_id", rsd).cast("double").alias("drivers_approx"),
-        F.approx_count_distinct("rider_id", rsd).cast("double").alias("riders_approx"))
+        approx_distinct("driver_id", rsd).alias("drivers_approx"),
+        approx_distinct("rider_id", rsd).alias("riders_approx"))
