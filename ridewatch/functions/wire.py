@@ -1,6 +1,6 @@
 """The JSON wire format of trip events: decoding, parsing and encoding."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewatch.functions.time import iso_text, parse_iso_timestamp
@@ -54,6 +54,28 @@ def parse_wire_event(text: Column) -> Column:
     return F.when(is_object, F.struct(*fields)).otherwise(null_event)
 
 
+def with_wire_event(df: DataFrame, text: Column, keep=(), event: str = "_event") -> DataFrame:
+    """Add the parsed event struct as column ``event`` (see ``parse_wire_event``).
+
+    The JSON is parsed once per row: the parse runs in its own projection,
+    which Catalyst keeps separate because its result is used many times.
+    """
+    keep = list(keep)
+    staged = df.select(*keep, text.alias("_wire_text"))
+    parsed = staged.select(*keep, "_wire_text",
+                           is_json_object(F.col("_wire_text")).alias("_wire_object"),
+                           F.from_json(F.col("_wire_text"), WIRE_EVENT, {"mode": "PERMISSIVE"})
+                           .alias("_wire_data"))
+    d = F.col("_wire_data")
+    fields = F.struct(
+        d["event_type"].alias("event_type"), d["trip_id"].alias("trip_id"),
+        d["rider_id"].alias("rider_id"), d["driver_id"].alias("driver_id"), d["city"].alias("city"),
+        parse_iso_timestamp(d["timestamp"]).alias("timestamp"),
+        d["location"]["lat"].alias("lat"), d["location"]["lon"].alias("lon"))
+    return parsed.select(*keep, "_wire_text",
+                         F.when(F.col("_wire_object"), fields).alias(event))
+
+
 # Non-finite doubles are written as bare JSON literals (NaN, Infinity).
 _QUOTED_NON_FINITE = r'"(lat|lon)":"(NaN|Infinity|-Infinity)"'
 

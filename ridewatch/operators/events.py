@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridewatch.functions.time import utc_date
-from ridewatch.functions.wire import encode_event_json, parse_wire_event
+from ridewatch.functions.wire import encode_event_json, with_wire_event
 from ridewatch.operators.pairs import trip_ends, trip_starts
 from ridewatch.schemas import EVENT_COLUMNS, TRIP_ENDED, TRIP_STARTED
 
@@ -34,9 +34,8 @@ def encode_events(events: DataFrame, keep: tuple[str, ...] = ("id",)) -> DataFra
 
 def decode_events(encoded: DataFrame, keep: tuple[str, ...] = ("id",)) -> DataFrame:
     """Parse wire JSON text back into the eight flat event columns."""
-    e = parse_wire_event(F.col("value"))
-    return encoded.select(*keep, e.alias("_e")).select(
-        *keep, *[F.col("_e")[c].alias(c) for c in EVENT_COLUMNS])
+    parsed = with_wire_event(encoded, F.col("value"), keep, "_e")
+    return parsed.select(*keep, *[F.col("_e")[c].alias(c) for c in EVENT_COLUMNS])
 
 
 def event_type_profile(events: DataFrame) -> DataFrame:

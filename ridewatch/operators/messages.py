@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ridewatch.functions.text import trim_white_space
 from ridewatch.functions.time import utc_hour_start
-from ridewatch.functions.wire import decode_payload, is_json_object, parse_wire_event
+from ridewatch.functions.wire import decode_payload, is_json_object, with_wire_event
 from ridewatch.schemas import EVENT_COLUMNS, TRIP_ENDED, TRIP_STARTED
 
 REJECT_REASONS = ["not_json", "bad_event_type", "missing_trip_id", "bad_timestamp",
@@ -23,9 +23,8 @@ def parse_records(records: DataFrame, keep: tuple[str, ...] = ("partition", "off
 
     Malformed payloads give all-NULL event columns; nothing is dropped.
     """
-    event = parse_wire_event(decode_payload(F.col("value")))
-    return records.select(*keep, event.alias("_e")).select(
-        *keep, *[F.col("_e")[c].alias(c) for c in EVENT_COLUMNS])
+    parsed = with_wire_event(records, decode_payload(F.col("value")), keep, "_e")
+    return parsed.select(*keep, *[F.col("_e")[c].alias(c) for c in EVENT_COLUMNS])
 
 
 def reject_reason(text: Column, event: Column) -> Column:
@@ -44,12 +43,11 @@ def reject_reason(text: Column, event: Column) -> Column:
 
 def classify_records(records: DataFrame) -> DataFrame:
     """Records with their parsed event columns, payload text and reject reason."""
-    text = decode_payload(F.col("value"))
-    staged = records.select("partition", "offset", text.alias("value_text"))
-    event = parse_wire_event(F.col("value_text"))
-    return staged.select(
-        "partition", "offset", "value_text",
-        reject_reason(F.col("value_text"), event).alias("reason"),
+    parsed = with_wire_event(records, decode_payload(F.col("value")), ["partition", "offset"], "_e")
+    event = F.col("_e")
+    return parsed.select(
+        "partition", "offset", F.col("_wire_text").alias("value_text"),
+        reject_reason(F.col("_wire_text"), event).alias("reason"),
         *[event[c].alias(c) for c in EVENT_COLUMNS])
 
 
@@ -125,9 +123,8 @@ def lateness_by_city(records: DataFrame, late_after_seconds: float = 15 * 60) ->
 
 
 def _parsed_with_record_time(records: DataFrame) -> DataFrame:
-    event = parse_wire_event(decode_payload(F.col("value")))
-    return records.select(F.col("timestamp").alias("record_ts"), event.alias("_e")).select(
-        "record_ts", *[F.col("_e")[c].alias(c) for c in EVENT_COLUMNS])
+    staged = records.select(F.col("timestamp").alias("record_ts"), "value")
+    return parse_records(staged, keep=("record_ts",))
 
 
 def lag_quantiles_by_hour(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
