@@ -139,10 +139,25 @@ def incremental_metrics(events: ParquetTable, metrics: ParquetTable, new_events:
     a new event names (a late end moves its trip out of the cancellations).
     Those groups are recomputed from all their starts and all ends of those
     starts' trips; the other stored groups are kept as they are.
+
+    With ``batch_id`` (a streaming micro-batch) the new events replace that
+    batch's files in the event table, so a replayed batch is stored once and
+    recomputing its touched groups gives the same table again.
     """
-    stored_events = events.read()
-    events.append(with_fresh_ids(new_events, stored_events))
-    everything = events.read()
+    new_events = new_events.persist()
+    try:
+        if batch_id is None:
+            events.append(with_fresh_ids(new_events, events.read()))
+        else:
+            from ridewatch.streaming.ingest import batch_ids
+            events.write_batch(batch_ids(new_events, batch_id).select("id", *EVENT_COLUMNS),
+                               batch_id, version=0)
+        return _recompute_touched(events.read(), metrics, new_events)
+    finally:
+        new_events.unpersist()
+
+
+def _recompute_touched(everything: DataFrame, metrics: ParquetTable, new_events: DataFrame) -> DataFrame:
     touched_trips = new_events.where(F.col("trip_id").isNotNull()).select("trip_id").distinct()
     starts = trip_starts(everything)
     touched = (_start_groups(starts.join(touched_trips, "trip_id", "left_semi"))
