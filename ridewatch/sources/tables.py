@@ -73,8 +73,9 @@ class ParquetTable:
                 found.append(int(m.group(1)))
         return sorted(found)
 
-    def current_version(self) -> int:
-        v = self.versions()
+    def current_version(self, at_most: int | None = None) -> int:
+        """The latest committed version (optionally the latest not above ``at_most``)."""
+        v = [x for x in self.versions() if at_most is None or x <= at_most]
         return v[-1] if v else 0
 
     def _dir(self, version: int) -> str:
@@ -87,9 +88,9 @@ class ParquetTable:
         return reader.parquet(path)
 
     # -- reading ----------------------------------------------------------
-    def read(self) -> DataFrame:
-        """The current contents: the latest committed version."""
-        version = self.current_version()
+    def read(self, at_most: int | None = None) -> DataFrame:
+        """The current contents: the latest committed version (not above ``at_most``)."""
+        version = self.current_version(at_most)
         own = self._dir(version)
         has_own = path_exists(self.spark, own)
         if version == 0 and self.seed is not None:
@@ -106,14 +107,16 @@ class ParquetTable:
             self.schema = df.schema
         return conform(df, self.schema)
 
-    def replace(self, df: DataFrame) -> DataFrame:
+    def replace(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Write ``df`` as a new version; it becomes current once committed.
 
         Writes happen even when ``df`` is empty, so an empty result clears
-        the table. The previous version stays on disk until removed.
+        the table. The previous version stays on disk until removed. An
+        explicit ``version`` (such as a micro-batch id + 1) makes a re-run
+        overwrite the same version instead of adding one.
         """
         data = self._prepare(df)
-        target = self._dir(self.current_version() + 1)
+        target = self._dir(self.current_version() + 1 if version is None else version)
         data.write.mode("overwrite").parquet(target)
         return self.read()
 
