@@ -172,7 +172,7 @@ def recent_alerts(spark, data_dir, n=reports.DEFAULT_RECENT_ALERTS):
     return reports.recent_alerts(_table(spark, data_dir, "trip_alerts"), n)
 
 
-def recent_alerts_by_type(spark, data_dir, n=reports.DEFAULT_RECENT_ALERTS, alert_type="Short Trip"):
+def recent_alerts_by_type(spark, data_dir, n=reports.DEFAULT_RECENT_ALERTS, alert_type=None):
     return reports.recent_alerts_by_type(_table(spark, data_dir, "trip_alerts"), n, alert_type)
 
 

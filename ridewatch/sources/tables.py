@@ -128,3 +128,27 @@ class ParquetTable:
         """Idempotently write one micro-batch: a rerun of the batch replaces its files."""
         v = self.current_version() if version is None else version
         self._prepare(df).write.mode("overwrite").parquet(f"{self._dir(v)}/batch={batch_id:012d}")
+
+
+def declare_catalog_tables(spark: SparkSession, root: str, database: str | None = None,
+                           tables: dict[str, T.StructType] | None = None) -> list[str]:
+    """Declare the event, metrics and alert tables in the Spark catalog if missing.
+
+    Each becomes an external Parquet table at ``<root>/<name>`` with its
+    fixed schema, so SQL users can query them by name. Existing tables are
+    left as they are. Returns the qualified table names.
+    """
+    from ridewatch.schemas import TRIP_ALERTS, TRIP_EVENTS, TRIP_METRICS
+    tables = tables or {"trip_events": TRIP_EVENTS, "trip_metrics": TRIP_METRICS,
+                        "trip_alerts": TRIP_ALERTS}
+    prefix = f"`{database}`." if database else ""
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = []
+    for name, schema in tables.items():
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        location = f"{root.rstrip('/')}/{name}".replace("'", "\\'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {prefix}`{name}` ({columns}) USING parquet "
+                  f"LOCATION '{location}'")
+        names.append(f"{prefix}`{name}`")
+    return names

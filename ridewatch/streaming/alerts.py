@@ -15,7 +15,8 @@ from ridewatch.schemas import SHORT_TRIP, STATIC_GPS, SUDDEN_JUMP
 
 
 def streaming_alerts(records: DataFrame, min_seconds: int = DEFAULT_MIN_SECONDS,
-                     max_degrees: float = DEFAULT_MAX_DEGREES) -> DataFrame:
+                     max_degrees: float = DEFAULT_MAX_DEGREES,
+                     state_horizon: str | None = None) -> DataFrame:
     """Alerts raised by a stream-stream join of starts and ends on trip_id.
 
     Starts and ends are paired however late either arrives (no lateness
@@ -23,15 +24,27 @@ def streaming_alerts(records: DataFrame, min_seconds: int = DEFAULT_MIN_SECONDS,
     on each new pair, and deduplication on (trip_id, alert_type) emits each
     alert once. ``timestamp`` is the emission time; ``driver_id`` is the
     driver of the first firing start seen.
+
+    ``state_horizon`` (for example ``"2 days"``) bounds the state for long
+    runs: events are watermarked by that delay, an end pairs only with starts
+    at most that far from it, and alert keys are forgotten after it. Events
+    later than the horizon are then dropped, so this trades exactness for
+    bounded state and is off by default.
     """
     events = parse_records(records, keep=())
+    if state_horizon:
+        events = events.where(F.col("timestamp").isNotNull()).withWatermark("timestamp", state_horizon)
     starts = trip_starts(events).where(F.col("trip_id").isNotNull()).select(
         F.col("trip_id").alias("s_trip"), "driver_id", F.col("timestamp").alias("s_ts"),
         F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"))
     ends = trip_ends(events).where(F.col("trip_id").isNotNull()).select(
         F.col("trip_id").alias("e_trip"), F.col("timestamp").alias("e_ts"),
         F.col("lat").alias("e_lat"), F.col("lon").alias("e_lon"))
-    pairs = starts.join(ends, F.col("s_trip") == F.col("e_trip"), "inner")
+    condition = F.col("s_trip") == F.col("e_trip")
+    if state_horizon:
+        span = F.expr(f"INTERVAL {state_horizon}")
+        condition = condition & F.col("e_ts").between(F.col("s_ts") - span, F.col("s_ts") + span)
+    pairs = starts.join(ends, condition, "inner")
     s_lat, s_lon, e_lat, e_lon = (F.col(c) for c in ("s_lat", "s_lon", "e_lat", "e_lon"))
     fired = F.filter(F.array(
         F.when(F.coalesce(static_gps_fires(s_lat, s_lon, e_lat, e_lon), F.lit(False)),
@@ -42,11 +55,15 @@ def streaming_alerts(records: DataFrame, min_seconds: int = DEFAULT_MIN_SECONDS,
         F.when(F.coalesce(sudden_jump_fires(s_lat, s_lon, e_lat, e_lon, max_degrees), F.lit(False)),
                F.struct(F.lit(SUDDEN_JUMP[0]).alias("t"), F.lit(SUDDEN_JUMP[1]).alias("d")))),
         lambda x: x.isNotNull())
-    hits = pairs.select(F.col("s_trip").alias("trip_id"), "driver_id", F.explode(fired).alias("h"))
-    return (hits.select("trip_id", "driver_id", F.col("h.t").alias("alert_type"),
-                        F.col("h.d").alias("description"))
-            .dropDuplicates(["trip_id", "alert_type"])
-            .withColumn("timestamp", F.current_timestamp()))
+    hits = pairs.select(F.col("s_trip").alias("trip_id"), "driver_id", "s_ts",
+                        F.explode(fired).alias("h"))
+    alerts = hits.select("trip_id", "driver_id", "s_ts", F.col("h.t").alias("alert_type"),
+                         F.col("h.d").alias("description"))
+    if state_horizon:
+        alerts = alerts.dropDuplicatesWithinWatermark(["trip_id", "alert_type"])
+    else:
+        alerts = alerts.dropDuplicates(["trip_id", "alert_type"])
+    return alerts.drop("s_ts").withColumn("timestamp", F.current_timestamp())
 
 
 def start_alerting(records: DataFrame, sink_path: str, checkpoint: str,

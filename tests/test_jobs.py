@@ -151,3 +151,23 @@ def test_rule_thresholds_are_parameters(spark):
     assert strict == {"both", "dup", "negative"}
     wide = {r.trip_id for r in fraud.sudden_jump_alerts(e, max_degrees=0.9).collect()}
     assert {"deg1", "jump", "nulllat", "wrap"} <= wide
+
+
+def test_catalog_tables_declared_once(spark, scratch_dir):
+    from ridewatch.sources.tables import declare_catalog_tables
+    names = declare_catalog_tables(spark, scratch_dir, database="rides_test")
+    assert len(names) == 3
+    declare_catalog_tables(spark, scratch_dir, database="rides_test")
+    cols = [c.name for c in spark.catalog.listColumns("trip_metrics", "rides_test")]
+    assert cols == ["city", "event_date", "total_trips", "avg_trip_duration", "cancellations"]
+    assert spark.table("rides_test.trip_events").count() == 0
+
+
+def test_bounded_alert_stream_plans(spark, data_root, scratch_dir):
+    from ridewatch.streaming.alerts import start_alerting
+    from ridewatch.streaming.sources import record_stream
+    folder = str(data_root / "sf0.001")
+    q = start_alerting(record_stream(spark, folder, "ride_messages.parquet"), f"{scratch_dir}/a",
+                       f"{scratch_dir}/c", available_now=True, state_horizon="2 days")
+    q.awaitTermination()
+    assert q.exception() is None

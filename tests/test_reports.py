@@ -37,3 +37,12 @@ def test_counts_order(spark):
     got = [tuple(r) for r in reports.alert_type_counts(_alerts(spark, rows)).collect()]
     assert got == [("total", None, 4), ("type", "Short Trip", 2), ("type", "Static GPS", 1),
                    ("type", "Sudden Jump", 1)]
+
+
+def test_type_filter_on_real_alerts(spark, data_root):
+    from ridewatch.plans import batch
+    folder = str(data_root / "sf0.01")
+    listed = batch.recent_alerts(spark, folder).collect()
+    only = batch.recent_alerts_by_type(spark, folder, alert_type="Short Trip").collect()
+    assert only == [r for r in listed if r.alert_type == "Short Trip"]
+    assert batch.recent_alerts_by_type(spark, folder).collect() == listed
