@@ -26,7 +26,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridewatch.functions.time import epoch_seconds
+from ridewatch.functions.time import epoch_seconds, parse_iso_timestamp
 from ridewatch.operators.pairs import completed_pairs, trip_ends, trip_starts
 from ridewatch.schemas import SHORT_TRIP, STATIC_GPS, SUDDEN_JUMP
 
@@ -35,15 +35,19 @@ DEFAULT_MAX_DEGREES = 1.0
 
 
 def detection_time(detected_at=None) -> Column:
-    """The alert timestamp: a fixed instant when given, else the run time."""
+    """The alert timestamp: a fixed instant when given, else the run time.
+
+    Accepts a Column, a datetime (naive means UTC) or ISO-8601 text
+    (zone-less means UTC).
+    """
     if detected_at is None:
         return F.current_timestamp()
     if isinstance(detected_at, Column):
         return detected_at.cast("timestamp")
+    if isinstance(detected_at, str):
+        return parse_iso_timestamp(F.lit(detected_at))
     if isinstance(detected_at, _dt.datetime) and detected_at.tzinfo is None:
         detected_at = detected_at.replace(tzinfo=_dt.timezone.utc)
-    if isinstance(detected_at, str):
-        return F.lit(detected_at).cast("timestamp")
     return F.lit(detected_at).cast("timestamp")
 
 

@@ -19,6 +19,7 @@ def test_alerts(spark):
         {("Sudden Jump", t) for t in ("jump", "nulllat", "wrap")}
     assert {r.driver_id for r in alerts} == {"d1"}
     assert {r.description for r in alerts if r.alert_type == "Short Trip"} == {"<1 min duration"}
+    assert {r.timestamp for r in alerts} == {dt.datetime(2024, 3, 3)}
 
 
 def test_rule_hits_count_pairs(spark):
