@@ -15,8 +15,10 @@ the starts of the firing pairs.
 Alerts are found without materialising the m x n pairs of a trip: ends are
 reduced to per-trip extremes (earliest whole second, min and max of each
 coordinate), which decide the duration and jump rules for each start exactly
-because floating-point subtraction is monotone; the position rule groups
-starts and ends by (trip, position). Pair-level hit counts use the pair join.
+because floating-point subtraction is monotone; the position rule matches
+starts against each trip's distinct end positions. Only firing starts reach
+the final per-(trip, rule) aggregation. Pair-level hit counts use the pair
+join.
 """
 
 from __future__ import annotations
@@ -84,18 +86,15 @@ def _alerts_from_hits(hits: DataFrame, detected_at) -> DataFrame:
 
 
 def _static_hits(events: DataFrame) -> DataFrame:
-    """Per (trip, position) with both a start and an end there: min start driver."""
+    """Starts whose exact position is also an end position of their trip.
+
+    Ends are reduced to their distinct (trip, lat, lon) first; join keys
+    normalise NaN and -0.0, so NaN matches NaN as in the pair predicate.
+    """
     positioned = F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("trip_id").isNotNull()
-    starts = trip_starts(events).where(positioned).select(
-        "trip_id", "lat", "lon", "driver_id", F.lit(1).alias("is_start"), F.lit(0).alias("is_end"))
-    ends = trip_ends(events).where(positioned).select(
-        "trip_id", "lat", "lon", F.lit(None).cast("string").alias("driver_id"),
-        F.lit(0).alias("is_start"), F.lit(1).alias("is_end"))
-    return (starts.unionByName(ends)
-            .groupBy("trip_id", "lat", "lon")
-            .agg(F.max("is_start").alias("has_start"), F.max("is_end").alias("has_end"),
-                 F.min("driver_id").alias("driver_id"))
-            .where((F.col("has_start") == 1) & (F.col("has_end") == 1))
+    starts = trip_starts(events).where(positioned).select("trip_id", "lat", "lon", "driver_id")
+    end_positions = trip_ends(events).where(positioned).select("trip_id", "lat", "lon").distinct()
+    return (starts.join(end_positions, ["trip_id", "lat", "lon"], "left_semi")
             .select("trip_id", F.lit(STATIC_GPS[0]).alias("alert_type"), "driver_id"))
 
 
