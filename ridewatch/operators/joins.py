@@ -10,9 +10,12 @@ BROADCAST_MAX_ROWS = 200_000
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark a lookup table for broadcast, but only after checking its size.
 
-    Counting stops early (``limit``), so this costs one small job. A table
-    over the bound is returned unchanged and joined by shuffle instead.
+    The table is cached while it is counted, so the check and the join
+    compute it once; counting stops early (``limit``). A table over the
+    bound is released and returned unchanged, to be joined by shuffle.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+    cached = df.persist()
+    if cached.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
     return df

@@ -81,3 +81,25 @@ def test_parse_matches_python_decoder(spark, data_root, folder):
     bad = [(k, got[k], want[k]) for k in want
            if not all(_same(x, y) for x, y in zip(got[k], want[k]))]
     assert not bad, bad[:3]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_lateness_matches_python(spark, data_root, folder):
+    path = data_root / folder
+    table = pq.read_table(path / "ride_messages.parquet", columns=["timestamp", "value"]).to_pylist()
+    per_city = {}
+    for r in table:
+        event = decode(r["value"])
+        if event[5] is None:
+            continue
+        rec = r["timestamp"] if r["timestamp"].tzinfo else r["timestamp"].replace(tzinfo=UTC)
+        lag = (rec - event[5]) // dt.timedelta(microseconds=1)
+        n, late, worst = per_city.get(event[4], (0, 0, None))
+        per_city[event[4]] = (n + 1, late + (lag > 15 * 60 * 10**6),
+                              lag if worst is None else max(worst, lag))
+    got = {r.city: (r.records, r.late, r.max_lag_seconds)
+           for r in batch.late_messages_by_city(spark, str(path)).collect()}
+    assert set(got) == set(per_city)
+    for city, (n, late, worst) in per_city.items():
+        assert got[city][:2] == (n, late)
+        assert abs(got[city][2] - worst / 1e6) < 1e-6
