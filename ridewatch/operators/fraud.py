@@ -132,16 +132,19 @@ def _duration_and_jump_hits(events: DataFrame, min_seconds: int, max_degrees: fl
 def detect_fraud(events: DataFrame, detected_at=None,
                  min_seconds: int = DEFAULT_MIN_SECONDS,
                  max_degrees: float = DEFAULT_MAX_DEGREES,
-                 rules=("Static GPS", "Short Trip", "Sudden Jump")) -> DataFrame:
+                 rules=("Static GPS", "Short Trip", "Sudden Jump"),
+                 extremes: DataFrame | None = None) -> DataFrame:
     """All alerts: one row per (trip_id, alert_type) over the whole event history.
 
     Columns: trip_id, driver_id, alert_type, description, timestamp.
+    ``extremes`` may pass in a precomputed per-trip end summary (see
+    ``end_extremes``) shared with other jobs.
     """
     parts = []
     if STATIC_GPS[0] in rules:
         parts.append(_static_hits(events))
     if SHORT_TRIP[0] in rules or SUDDEN_JUMP[0] in rules:
-        dj = _duration_and_jump_hits(events, min_seconds, max_degrees)
+        dj = _duration_and_jump_hits(events, min_seconds, max_degrees, extremes)
         parts.append(dj.where(F.col("alert_type").isin(list(rules))))
     hits = parts[0]
     for p in parts[1:]:

@@ -39,6 +39,23 @@ def end_summary(events: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(end_sec), F.lit(0)).alias("end_sec_sum")))
 
 
+def end_statistics(events: DataFrame) -> DataFrame:
+    """One row per trip with ends, holding what both metrics and fraud rules need.
+
+    Columns: trip_id, n_ends, n_timed_ends, end_sec_sum (metrics) and
+    min_end_sec, min/max_end_lat, min/max_end_lon (fraud rules).
+    """
+    end_sec = epoch_seconds(F.col("timestamp"))
+    return (trip_ends(events).where(F.col("trip_id").isNotNull())
+            .groupBy("trip_id")
+            .agg(F.count(F.lit(1)).alias("n_ends"),
+                 F.count(end_sec).alias("n_timed_ends"),
+                 F.coalesce(F.sum(end_sec), F.lit(0)).alias("end_sec_sum"),
+                 F.min(end_sec).alias("min_end_sec"),
+                 F.min("lat").alias("min_end_lat"), F.max("lat").alias("max_end_lat"),
+                 F.min("lon").alias("min_end_lon"), F.max("lon").alias("max_end_lon")))
+
+
 def trip_measures(events: DataFrame, keys: dict[str, Column],
                   ends: DataFrame | None = None) -> DataFrame:
     """Additive pair measures per group of start rows.
@@ -57,6 +74,7 @@ def trip_measures(events: DataFrame, keys: dict[str, Column],
                    F.count("start_sec").alias("n_timed_starts"),
                    F.coalesce(F.sum("start_sec"), F.lit(0)).alias("start_sec_sum")))
     summary = ends if ends is not None else end_summary(events)
+    summary = summary.select("trip_id", "n_ends", "n_timed_ends", "end_sec_sum")
     joined = starts.join(summary, on="trip_id", how="left")
     matched = F.col("n_ends").isNotNull()
     c, k = F.col("n_starts"), F.col("n_timed_starts")

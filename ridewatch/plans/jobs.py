@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridewatch.operators.fraud import detect_fraud, first_detections, merge_alerts
 from ridewatch.operators.messages import accepted_events, classify_records, parse_records, rejected_records
-from ridewatch.operators.metrics import daily_metrics, end_summary, replace_date_range
+from ridewatch.operators.metrics import daily_metrics, end_statistics, end_summary, replace_date_range
 from ridewatch.operators.pairs import trip_ends, trip_starts
 from ridewatch.functions.time import utc_date
 from ridewatch.schemas import EVENT_COLUMNS, TRIP_ALERTS, TRIP_EVENTS, TRIP_METRICS
@@ -43,18 +43,20 @@ class Warehouse:
         return self.table("quarantine", QUARANTINE)
 
 
-def rebuild_alerts(events: DataFrame, alerts: ParquetTable, detected_at=None) -> DataFrame:
+def rebuild_alerts(events: DataFrame, alerts: ParquetTable, detected_at=None,
+                   end_stats: DataFrame | None = None) -> DataFrame:
     """Replace the alert table with the alerts of the whole event history.
 
     The new version is complete before it becomes current, and it is
     written even when there are no alerts.
     """
-    return alerts.replace(detect_fraud(events, detected_at))
+    return alerts.replace(detect_fraud(events, detected_at, extremes=end_stats))
 
 
-def rebuild_metrics(events: DataFrame, metrics: ParquetTable) -> DataFrame:
+def rebuild_metrics(events: DataFrame, metrics: ParquetTable,
+                    end_stats: DataFrame | None = None) -> DataFrame:
     """Replace the metrics table with daily city metrics over the whole history."""
-    return metrics.replace(daily_metrics(events))
+    return metrics.replace(daily_metrics(events, end_stats))
 
 
 def refresh(events: DataFrame, alerts: ParquetTable, metrics: ParquetTable,
@@ -62,11 +64,17 @@ def refresh(events: DataFrame, alerts: ParquetTable, metrics: ParquetTable,
     """Rebuild alerts, then metrics, from one read of the events.
 
     Both results derive from the same DataFrame, whose file listing is fixed
-    when it is created, so they see one consistent snapshot. Returns
-    (table_name, rows) for the two tables as written.
+    when it is created, so they see one consistent snapshot. The per-trip
+    end statistics both need are computed once and cached for the two
+    writes (recomputed from the events if an executor holding them is lost).
+    Returns (table_name, rows) for the two tables as written.
     """
-    new_alerts = rebuild_alerts(events, alerts, detected_at)
-    new_metrics = rebuild_metrics(events, metrics)
+    stats = end_statistics(events).persist()
+    try:
+        new_alerts = rebuild_alerts(events, alerts, detected_at, stats)
+        new_metrics = rebuild_metrics(events, metrics, stats)
+    finally:
+        stats.unpersist()
     return (new_alerts.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("trip_alerts").alias("table_name"), "rows")
             .unionByName(new_metrics.agg(F.count(F.lit(1)).alias("rows"))
                          .select(F.lit("trip_metrics").alias("table_name"), "rows")))
