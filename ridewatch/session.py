@@ -39,9 +39,32 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark)}/ridewatch/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+# Settings for large clusters: start with many shuffle partitions and let AQE
+# coalesce them to ~256 MB each, split skewed join partitions, read files in
+# 256 MB splits, and keep streaming state in RocksDB with changelog
+# checkpoints so large state neither lives on the JVM heap nor is rewritten
+# whole at every commit.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(app_name: str = "ridewatch", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs assume (UTC, AQE on, no UI)."""
+                  shuffle_partitions: int | None = None, cluster: bool = False) -> SparkSession:
+    """A session with the settings the jobs assume (UTC, AQE on, no UI).
+
+    ``cluster=True`` adds ``CLUSTER_SETTINGS`` for runs over very large
+    tables; settings already given to the builder's environment win.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -51,6 +74,9 @@ def build_session(app_name: str = "ridewatch", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.ui.enabled", "false"))
+    if cluster:
+        for key, value in CLUSTER_SETTINGS.items():
+            builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

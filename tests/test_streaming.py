@@ -104,3 +104,16 @@ def test_live_counts(spark, records, scratch_dir):
                lambda s, c: start_live_counts(s, table, c, available_now=True))
     want = windowed_counts(records).collect()
     assert same_rows(table.read().collect(), want)
+
+
+def test_dedupe_with_rocksdb_state(spark, records, scratch_dir):
+    from ridewatch.session import CLUSTER_SETTINGS
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, CLUSTER_SETTINGS[key])
+    try:
+        sink = f"{scratch_dir}/payloads"
+        _run_twice(spark, records, scratch_dir, lambda s, c: start_dedupe(s, sink, c, available_now=True))
+        assert spark.read.parquet(sink).count() == records.select("value").distinct().count()
+    finally:
+        spark.conf.set(key, before)
