@@ -16,14 +16,11 @@ from pyspark.sql import functions as F
 from ridewatch.functions.time import epoch_seconds
 from ridewatch.operators.pairs import trip_ends, trip_starts
 from ridewatch.operators.sampling import uniform_hash
+from ridewatch.operators.trips import earliest_first
 
 EARTH_RADIUS_KM = 6371.0088
 
 
-def _earliest(ts: Column) -> Column:
-    return F.struct(ts.isNull(), ts, F.col("id"))
-
-
 def completed_trip_facts(events: DataFrame) -> DataFrame:
     """Per completed trip: city, first start/end times and positions, duration.
 
@@ -34,11 +31,11 @@ def completed_trip_facts(events: DataFrame) -> DataFrame:
     starts = (trip_starts(events).where(F.col("trip_id").isNotNull()).groupBy("trip_id")
               .agg(F.min_by(F.struct(F.col("city"), F.col("timestamp").alias("start_ts"),
                                      F.col("lat").alias("start_lat"), F.col("lon").alias("start_lon")),
-                            _earliest(F.col("timestamp"))).alias("s"),
+                            earliest_first(F.col("timestamp"), F.col("id"))).alias("s"),
                    F.min("timestamp").alias("first_start")))
     ends = (trip_ends(events).where(F.col("trip_id").isNotNull()).groupBy("trip_id")
             .agg(F.min_by(F.struct(F.col("lat").alias("end_lat"), F.col("lon").alias("end_lon")),
-                          _earliest(F.col("timestamp"))).alias("e"),
+                          earliest_first(F.col("timestamp"), F.col("id"))).alias("e"),
                  F.min("timestamp").alias("first_end")))
     j = starts.join(ends, "trip_id")
     return j.select(

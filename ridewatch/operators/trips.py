@@ -9,8 +9,8 @@ from ridewatch.functions.time import epoch_seconds, utc_date
 from ridewatch.operators.pairs import trip_ends, trip_starts
 
 
-def _earliest_first(ts: Column, tie: Column) -> Column:
-    # Ordering key: timestamp ascending with NULL last, then the tie-breaker.
+def earliest_first(ts: Column, tie: Column) -> Column:
+    """Ordering key: timestamp ascending with NULL last, then the tie-breaker."""
     return F.struct(ts.isNull(), ts, tie)
 
 
@@ -26,7 +26,7 @@ def trip_summary(events: DataFrame) -> DataFrame:
               .groupBy("trip_id")
               .agg(F.min("timestamp").alias("first_start"),
                    F.min("driver_id").alias("start_driver"),
-                   F.min_by("city", _earliest_first(F.col("timestamp"), F.col("id"))).alias("city"),
+                   F.min_by("city", earliest_first(F.col("timestamp"), F.col("id"))).alias("city"),
                    F.count(F.lit(1)).alias("start_rows")))
     ends = (trip_ends(events).where(F.col("trip_id").isNotNull())
             .groupBy("trip_id")
@@ -56,7 +56,7 @@ def completed_trips(events: DataFrame) -> DataFrame:
               .groupBy("trip_id")
               .agg(F.min("driver_id").alias("driver_id"),
                    F.min_by(F.struct("city", "timestamp"),
-                            _earliest_first(F.col("timestamp"), F.col("id"))).alias("first")))
+                            earliest_first(F.col("timestamp"), F.col("id"))).alias("first")))
     ends = trip_ends(events).where(F.col("trip_id").isNotNull()).select("trip_id").distinct()
     return starts.join(ends, "trip_id", "left_semi").select(
         "trip_id", "driver_id", F.col("first.city").alias("city"),

@@ -159,7 +159,7 @@ def incremental_metrics(events: ParquetTable, metrics: ParquetTable, new_events:
         else:
             from ridewatch.streaming.ingest import batch_ids
             events.write_batch(batch_ids(new_events, batch_id).select("id", *EVENT_COLUMNS),
-                               batch_id, version=0)
+                               batch_id)
         return _recompute_touched(events.read(), metrics, new_events)
     finally:
         new_events.unpersist()

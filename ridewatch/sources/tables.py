@@ -125,7 +125,12 @@ class ParquetTable:
         self._prepare(df).write.mode("append").parquet(self._dir(self.current_version()))
 
     def write_batch(self, df: DataFrame, batch_id: int, version: int | None = None) -> None:
-        """Idempotently write one micro-batch: a rerun of the batch replaces its files."""
+        """Idempotently write one micro-batch: a rerun of the batch replaces its files.
+
+        Batches go to the current version. A stream appending to a table
+        and a job replacing it must not run at the same time: a batch
+        replayed after the replace would land in the new version again.
+        """
         v = self.current_version() if version is None else version
         self._prepare(df).write.mode("overwrite").parquet(f"{self._dir(v)}/batch={batch_id:012d}")
 

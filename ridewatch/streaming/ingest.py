@@ -52,12 +52,12 @@ def start_ingest(records: DataFrame, events: ParquetTable, checkpoint: str,
         obs = Observation(f"ingest_batch_{batch_id}")
         parsed = parse_records(batch, keep=()).observe(obs, F.count(F.lit(1)).alias("rows"))
         events.write_batch(batch_ids(parsed, batch_id, id_base).select("id", *EVENT_COLUMNS),
-                           batch_id, version=0)
+                           batch_id)
         if audit is not None:
             rows = int(obs.get.get("rows", 0))
             seconds = time.monotonic() - t0
             row = batch.sparkSession.createDataFrame([(int(batch_id), rows, float(seconds))], AUDIT)
-            audit.write_batch(row, batch_id, version=0)
+            audit.write_batch(row, batch_id)
 
     writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
@@ -75,9 +75,9 @@ def start_validated_ingest(records: DataFrame, events: ParquetTable, quarantine:
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = classify_records(batch).persist()
         try:
-            quarantine.write_batch(rejected_records(classified), batch_id, version=0)
+            quarantine.write_batch(rejected_records(classified), batch_id)
             events.write_batch(batch_ids(accepted_events(classified), batch_id).select("id", *EVENT_COLUMNS),
-                               batch_id, version=0)
+                               batch_id)
         finally:
             classified.unpersist()
 
