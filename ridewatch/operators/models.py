@@ -56,28 +56,54 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
 # -- duration model -----------------------------------------------------------
 
 @dataclass
-class DurationModel:
-    """Median-based duration model: per-city medians shrunk toward the overall one.
+class MedianModel:
+    """Per-city medians shrunk toward the overall median.
 
     ``shrinkage`` is the pseudo-count of the overall median in each city's
     estimate: 0 keeps the city median, large values approach the overall
-    median. It is chosen on a validation split of the training trips.
+    median.
     """
     city_medians: DataFrame
     overall_median: Column
     shrinkage: float
-    validation_mae: dict
 
     def predict(self, trips: DataFrame) -> DataFrame:
         j = trips.join(self.city_medians, "city", "left")
         n = F.coalesce(F.col("_n"), F.lit(0)).cast("double")
         city = F.coalesce(F.col("_median"), self.overall_median)
         lam = F.lit(float(self.shrinkage))
-        pred = (n * city + lam * self.overall_median) / F.greatest(n + lam, F.lit(1e-12))
-        pred = F.when(n + lam > 0, pred).otherwise(self.overall_median)
+        pred = F.when(n + lam > 0, (n * city + lam * self.overall_median) / (n + lam)) \
+            .otherwise(self.overall_median)
         return j.withColumn("predicted_minutes", pred).drop("_n", "_median")
 
 
+@dataclass
+class TreeModel:
+    """Gradient-boosted trees (absolute loss) over city, start time and position.
+
+    The city enters as its training median (a numeric target encoding), so
+    the number of city spellings never limits the trees.
+    """
+    pipeline: object
+    city_medians: DataFrame
+    overall_median: Column
+
+    def predict(self, trips: DataFrame) -> DataFrame:
+        out = self.pipeline.transform(_features(trips, self.city_medians, self.overall_median))
+        return out.withColumnRenamed("prediction", "predicted_minutes").drop(
+            "features", "_city", "_hour", "_weekday", "_lat", "_lon", "_median", "_n")
+
+
+@dataclass
+class DurationModel:
+    """The candidate with the lowest validation error, refitted on all training trips."""
+    chosen: object
+    validation_mae: dict
+
+    def predict(self, trips: DataFrame) -> DataFrame:
+        return self.chosen.predict(trips)
+
+
 def duration_training_rows(events: DataFrame) -> DataFrame:
     """Completed trips with a known duration, labelled in minutes."""
     return (completed_trip_facts(events).where(F.col("duration_s").isNotNull())
@@ -91,26 +117,76 @@ def _medians(train: DataFrame) -> DataFrame:
                                      F.count(F.lit(1)).alias("_n"))
 
 
+def _fit_medians(train: DataFrame, shrinkage: float) -> MedianModel:
+    return MedianModel(_medians(train), train.agg(F.median("label")).scalar(), shrinkage)
+
+
+def _features(trips: DataFrame, medians: DataFrame, overall: Column) -> DataFrame:
+    ts = F.col("first_start")
+    return trips.join(medians, "city", "left").select(
+        "*", F.coalesce(F.col("_median"), overall).alias("_city"),
+        (F.pmod(F.unix_seconds(ts), F.lit(86400)) / F.lit(3600.0)).alias("_hour"),
+        F.weekday(ts).cast("double").alias("_weekday"),
+        F.coalesce(F.when(~F.isnan("start_lat"), F.col("start_lat")), F.lit(0.0)).alias("_lat"),
+        F.coalesce(F.when(~F.isnan("start_lon"), F.col("start_lon")), F.lit(0.0)).alias("_lon"))
+
+
+def _fit_trees(train: DataFrame, seed: int, iterations: int) -> TreeModel:
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+    medians, overall = _medians(train), train.agg(F.median("label")).scalar()
+    stages = [
+        VectorAssembler(inputCols=["_city", "_hour", "_weekday", "_lat", "_lon"], outputCol="features"),
+        GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute",
+                     maxIter=iterations, maxDepth=4, stepSize=0.1, seed=seed),
+    ]
+    pipeline = Pipeline(stages=stages).fit(_features(train, medians, overall))
+    return TreeModel(pipeline, medians, overall)
+
+
+def _mae(model, valid: DataFrame):
+    return model.predict(valid).agg(
+        F.avg(F.abs(F.col("label") - F.col("predicted_minutes")))).first()[0]
+
+
 def fit_duration_model(train: DataFrame, validation_fraction: float = 0.3, seed: int = 11,
-                       shrinkages=(0.0, 2.0, 5.0, 10.0, 25.0, 50.0, 100.0, 1e9)) -> DurationModel:
-    """Choose the shrinkage with the lowest validation MAE, then refit on all training trips."""
+                       shrinkages=(0.0, 2.0, 5.0, 10.0, 25.0, 50.0, 100.0, 1e9),
+                       try_trees: bool = True, tree_iterations: int = 20,
+                       tree_margin: float = 0.02) -> DurationModel:
+    """Pick a model on a hash-split validation set, then refit it on all training trips.
+
+    Candidates are the shrunk medians for each ``shrinkage`` and, with
+    ``try_trees``, gradient-boosted trees. Trees must beat the best median
+    model by ``tree_margin`` (relative) to be chosen, so noise alone never
+    swaps in the more complex model.
+    """
     held = uniform_hash(seed, F.col("trip_id")) < F.lit(validation_fraction)
-    fit, valid = train.where(~held), train.where(held)
-    overall_fit = fit.agg(F.median("label")).scalar()
-    med = _medians(fit)
-    j = valid.join(med, "city", "left")
-    n = F.coalesce(F.col("_n"), F.lit(0)).cast("double")
-    city = F.coalesce(F.col("_median"), overall_fit)
-    errors = []
-    for lam in shrinkages:
-        pred = F.when(n + F.lit(lam) > 0, (n * city + F.lit(lam) * overall_fit) / (n + F.lit(lam))) \
-            .otherwise(overall_fit)
-        errors.append(F.avg(F.abs(F.col("label") - pred)).alias(f"s{len(errors)}"))
-    row = j.agg(*errors).first()
-    maes = {lam: row[f"s{i}"] for i, lam in enumerate(shrinkages)}
-    valid_maes = {k: v for k, v in maes.items() if v is not None}
-    best = min(valid_maes, key=valid_maes.get) if valid_maes else 0.0
-    return DurationModel(_medians(train), train.agg(F.median("label")).scalar(), best, maes)
+    fit, valid = train.where(~held).persist(), train.where(held).persist()
+    try:
+        overall_fit = fit.agg(F.median("label")).scalar()
+        j = valid.join(_medians(fit), "city", "left")
+        n = F.coalesce(F.col("_n"), F.lit(0)).cast("double")
+        city = F.coalesce(F.col("_median"), overall_fit)
+        errors = []
+        for lam in shrinkages:
+            pred = F.when(n + F.lit(lam) > 0, (n * city + F.lit(lam) * overall_fit) / (n + F.lit(lam))) \
+                .otherwise(overall_fit)
+            errors.append(F.avg(F.abs(F.col("label") - pred)).alias(f"s{len(errors)}"))
+        row = j.agg(*errors).first()
+        maes = {f"median:{lam:g}": row[f"s{i}"] for i, lam in enumerate(shrinkages)}
+        scored = {k: v for k, v in maes.items() if v is not None}
+        best = min(scored, key=scored.get) if scored else "median:0"
+        if try_trees and scored and fit.limit(50).count() >= 50:
+            maes["trees"] = _mae(_fit_trees(fit, seed, tree_iterations), valid)
+            if maes["trees"] is not None and maes["trees"] < scored[best] * (1 - tree_margin):
+                best = "trees"
+    finally:
+        fit.unpersist()
+        valid.unpersist()
+    chosen = (_fit_trees(train, seed, tree_iterations) if best == "trees"
+              else _fit_medians(train, float(best.split(":")[1])))
+    return DurationModel(chosen, maes)
 
 
 def predict_held_out(events: DataFrame, is_test: Column) -> DataFrame:
