@@ -51,13 +51,16 @@ def latest_kpis(filtered: DataFrame) -> DataFrame:
 
     The mean is weighted by total_trips: rows with a NULL mean add nothing to
     the numerator but stay in the divisor. It is 0.0 when there are no trips,
-    and rounded half to even at two decimals.
+    and rounded half to even at two decimals. The products are summed
+    exactly (as decimals) so the result does not depend on row order, which
+    matters next to rounding ties.
     """
     latest = filtered.agg(F.max("event_date").alias("_latest"))
     rows = filtered.join(F.broadcast(latest), F.col("event_date") == F.col("_latest"), "left_semi")
     sums = rows.groupBy("event_date").agg(
         F.sum("total_trips").alias("total_trips"),
-        F.sum(F.col("avg_trip_duration") * F.col("total_trips")).alias("_weighted"),
+        F.sum((F.col("avg_trip_duration") * F.col("total_trips")).cast("decimal(38,18)"))
+        .cast("double").alias("_weighted"),
         F.sum("cancellations").alias("cancellations"))
     mean = F.when(F.col("total_trips") == 0, F.lit(0.0)).otherwise(
         round_half_even(F.coalesce(F.col("_weighted"), F.lit(0.0)) / F.col("total_trips")))
