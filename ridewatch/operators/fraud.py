@@ -59,15 +59,18 @@ def _beyond(delta: Column, limit: float) -> Column:
 
 
 def static_gps_fires(start_lat, start_lon, end_lat, end_lon) -> Column:
+    """Pair predicate: both coordinates exactly unchanged."""
     return (start_lat == end_lat) & (start_lon == end_lon)
 
 
 def short_trip_fires(duration_s: Column, min_seconds: int = DEFAULT_MIN_SECONDS) -> Column:
+    """Pair predicate: whole-second duration under ``min_seconds``."""
     return duration_s < F.lit(min_seconds)
 
 
 def sudden_jump_fires(start_lat, start_lon, end_lat, end_lon,
                       max_degrees: float = DEFAULT_MAX_DEGREES) -> Column:
+    """Pair predicate: either axis moved more than ``max_degrees``."""
     return (F.abs(end_lat - start_lat) > F.lit(max_degrees)) | \
            (F.abs(end_lon - start_lon) > F.lit(max_degrees))
 
@@ -153,16 +156,19 @@ def detect_fraud(events: DataFrame, detected_at=None,
 
 
 def static_gps_alerts(events: DataFrame, detected_at=None) -> DataFrame:
+    """One 'Static GPS' alert per trip with an end exactly at a start position."""
     return detect_fraud(events, detected_at, rules=(STATIC_GPS[0],))
 
 
 def short_trip_alerts(events: DataFrame, detected_at=None,
                       min_seconds: int = DEFAULT_MIN_SECONDS) -> DataFrame:
+    """One 'Short Trip' alert per trip with a pair under ``min_seconds`` whole seconds."""
     return detect_fraud(events, detected_at, min_seconds=min_seconds, rules=(SHORT_TRIP[0],))
 
 
 def sudden_jump_alerts(events: DataFrame, detected_at=None,
                        max_degrees: float = DEFAULT_MAX_DEGREES) -> DataFrame:
+    """One 'Sudden Jump' alert per trip with a pair moving over ``max_degrees`` on an axis."""
     return detect_fraud(events, detected_at, max_degrees=max_degrees, rules=(SUDDEN_JUMP[0],))
 
 
