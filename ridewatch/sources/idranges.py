@@ -1,6 +1,6 @@
 """Parallel scans of the event table split into id ranges.
 
-JDBC sources split natively (``read.jdbc`` with a partition column). For
+JDBC sources split natively (``read.jdbc`` with range predicates). For
 Parquet, the same predicates become one filtered scan per range; each prunes
 row groups by the id statistics, and together they return every row once.
 """
