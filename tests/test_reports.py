@@ -10,6 +10,7 @@ NOON = dt.datetime(2024, 3, 1, 12, tzinfo=UTC)
 
 
 def _alerts(spark, rows):
+    # Alert rows in these tests are made up.
     return spark.createDataFrame(rows, TRIP_ALERTS)
 
 

@@ -12,6 +12,7 @@ from ridewatch.operators.messages import classify_records, parse_records, reject
 from ridewatch.schemas import EVENT_COLUMNS, TOPIC_RECORD
 
 UTC = dt.timezone.utc
+# A made-up wire message; the tests below derive broken variants from it.
 GOOD = ('{"event_type":"trip_started","trip_id":"t1","rider_id":"r1","driver_id":"d1","city":"A",'
         '"timestamp":"2024-03-01T10:00:00.123456","location":{"lat":10.5,"lon":20.25}}')
 
