@@ -47,10 +47,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                .distinct().checkpoint())
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        current = _small_star(_large_star(current)).checkpoint()
+        # Every edge (a, b) has b < a. Once no node is both an a and a b, the
+        # edges are stars around their smallest node: the components are final.
+        if current.select(F.col("b").alias("n")).intersect(
+                current.select(F.col("a").alias("n"))).limit(1).count() == 0:
             break
     else:
         raise RuntimeError("components did not converge")
