@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ridewatch.functions.text import trim_white_space
 from ridewatch.functions.time import utc_hour_start
-from ridewatch.functions.wire import decode_payload, is_json_object, with_wire_event
+from ridewatch.functions.wire import decode_payload, with_wire_event
 from ridewatch.schemas import EVENT_COLUMNS, TRIP_ENDED, TRIP_STARTED
 
 REJECT_REASONS = ["not_json", "bad_event_type", "missing_trip_id", "bad_timestamp",
@@ -28,13 +28,17 @@ def parse_records(records: DataFrame, keep: tuple[str, ...] = ("partition", "off
 
 
 def reject_reason(text: Column, event: Column) -> Column:
-    """First failed check of a record, in order of precedence; NULL if it passes."""
+    """First failed check of a record, in order of precedence; NULL if it passes.
+
+    ``event`` is the parsed struct, which is NULL exactly when the payload is
+    not a JSON object, so the payload is not parsed a second time.
+    """
     etype = F.lower(trim_white_space(event["event_type"]))
     trip = event["trip_id"]
     lat, lon = event["lat"], event["lon"]
     bad_location = (lat.isNull() | lon.isNull() | F.isnan(lat) | F.isnan(lon)
                     | (lat < -90) | (lat > 90) | (lon < -180) | (lon > 180))
-    return (F.when(text.isNull() | ~is_json_object(text), F.lit("not_json"))
+    return (F.when(text.isNull() | event.isNull(), F.lit("not_json"))
             .when(etype.isNull() | ~etype.isin(TRIP_STARTED, TRIP_ENDED), F.lit("bad_event_type"))
             .when(trip.isNull() | (trim_white_space(trip) == ""), F.lit("missing_trip_id"))
             .when(event["timestamp"].isNull(), F.lit("bad_timestamp"))

@@ -103,3 +103,37 @@ def test_lateness_matches_python(spark, data_root, folder):
     for city, (n, late, worst) in per_city.items():
         assert got[city][:2] == (n, late)
         assert abs(got[city][2] - worst / 1e6) < 1e-6
+
+
+def _reason(value):
+    if value is None:
+        return "not_json"
+    try:
+        obj = json.loads(value.decode("utf-8", errors="replace"))
+    except ValueError:
+        return "not_json"
+    if not isinstance(obj, dict):
+        return "not_json"
+    etype, trip, _, _, _, ts, lat, lon = decode(value)
+    if etype is None or etype.strip().lower() not in ("trip_started", "trip_ended"):
+        return "bad_event_type"
+    if trip is None or trip.strip() == "":
+        return "missing_trip_id"
+    if ts is None:
+        return "bad_timestamp"
+    if lat is None or lon is None or math.isnan(lat) or math.isnan(lon) \
+            or not -90 <= lat <= 90 or not -180 <= lon <= 180:
+        return "bad_location"
+    return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_matches_python(spark, data_root, folder):
+    from ridewatch.operators.messages import classify_records, rejected_records
+    path = data_root / folder
+    table = pq.read_table(path / "ride_messages.parquet", columns=["partition", "offset", "value"]).to_pylist()
+    want = {(r["partition"], r["offset"]): _reason(r["value"]) for r in table}
+    want = {k: v for k, v in want.items() if v is not None}
+    records = batch._table(spark, str(path), "ride_messages")
+    got = {(r.partition, r.offset): r.reason for r in rejected_records(classify_records(records)).collect()}
+    assert got == want
