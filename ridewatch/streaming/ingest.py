@@ -8,23 +8,37 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pyspark.sql import types as T
+
 from ridewatch.operators.messages import accepted_events, classify_records, parse_records, rejected_records
 from ridewatch.schemas import EVENT_COLUMNS
 from ridewatch.sources.tables import ParquetTable
-from pyspark.sql import types as T
 
 AUDIT = T.StructType([
     T.StructField("batch_id", T.LongType()), T.StructField("rows", T.LongType()),
     T.StructField("seconds", T.DoubleType())])
 
-# New rows of a micro-batch get ids (batch_id << 40) + position, unique
-# across batches for fewer than 128 input partitions per batch.
-_BATCH_ID_SHIFT = 1 << 40
+# Id layout of rows written by a micro-batch: batch id in the high bits,
+# then the task's partition (up to 4096 per batch), then the row's position
+# in that partition (up to 2^28 rows per task).
+_ROW_BITS = 28
+_PARTITION_BITS = 12
+_ROW_MASK = (1 << _ROW_BITS) - 1
 
 
 def batch_ids(rows: DataFrame, batch_id: int, base: int = 0) -> DataFrame:
-    return rows.withColumn(
-        "id", F.lit(base + batch_id * _BATCH_ID_SHIFT) + F.monotonically_increasing_id())
+    """Add ids unique across micro-batches, deterministic for a replayed batch.
+
+    A batch over the bit budget fails instead of reusing ids.
+    """
+    part = F.spark_partition_id().cast("long")
+    pos = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    too_big = (part >= F.lit(1 << _PARTITION_BITS)) | (pos > F.lit(_ROW_MASK))
+    ident = (F.lit(base + (batch_id << (_ROW_BITS + _PARTITION_BITS)))
+             + F.shiftleft(part, _ROW_BITS) + pos)
+    return rows.withColumn("id", F.when(too_big, F.raise_error(F.lit(
+        "micro-batch exceeds 4096 partitions or 2^28 rows per partition"))).otherwise(ident)
+        .cast("long"))
 
 
 def _trigger(writer, available_now: bool, interval: str | None):

@@ -117,3 +117,10 @@ def test_dedupe_with_rocksdb_state(spark, records, scratch_dir):
         assert spark.read.parquet(sink).count() == records.select("value").distinct().count()
     finally:
         spark.conf.set(key, before)
+
+
+def test_batch_ids_do_not_collide_across_batches(spark):
+    from ridewatch.streaming.ingest import batch_ids
+    rows = spark.range(0, 3000).repartition(300)
+    ids = [r.id for b in range(3) for r in batch_ids(rows, b).select("id").collect()]
+    assert len(ids) == len(set(ids)) == 9000
