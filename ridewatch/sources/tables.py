@@ -49,7 +49,11 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 class ParquetTable:
-    """A table stored as committed ``version=N`` Parquet folders under ``path``."""
+    """A table stored as committed ``version=N`` Parquet folders under ``path``.
+
+    One job at a time may replace a table (as one scheduled refresh at a
+    time does); readers may run alongside and always see a whole version.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None,
                  seed: DataFrame | None = None):
@@ -135,13 +139,22 @@ class ParquetTable:
         self._prepare(df).write.mode("overwrite").parquet(f"{self._dir(v)}/batch={batch_id:012d}")
 
 
+def register_current_views(spark: SparkSession, tables: dict[str, ParquetTable]) -> list[str]:
+    """Expose each versioned table's current version to SQL as a temporary view."""
+    for name, table in tables.items():
+        table.read().createOrReplaceTempView(name)
+    return list(tables)
+
+
 def declare_catalog_tables(spark: SparkSession, root: str, database: str | None = None,
                            tables: dict[str, T.StructType] | None = None) -> list[str]:
     """Declare the event, metrics and alert tables in the Spark catalog if missing.
 
     Each becomes an external Parquet table at ``<root>/<name>`` with its
-    fixed schema, so SQL users can query them by name. Existing tables are
-    left as they are. Returns the qualified table names.
+    fixed schema, for deployments that keep plain Parquet folders (written
+    with ``insertInto`` or by other tools) and query them by name. Versioned
+    tables are exposed with ``register_current_views`` instead. Existing
+    tables are left as they are. Returns the qualified table names.
     """
     from ridewatch.schemas import TRIP_ALERTS, TRIP_EVENTS, TRIP_METRICS
     tables = tables or {"trip_events": TRIP_EVENTS, "trip_metrics": TRIP_METRICS,

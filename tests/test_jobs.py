@@ -171,3 +171,12 @@ def test_bounded_alert_stream_plans(spark, data_root, scratch_dir):
                        f"{scratch_dir}/c", available_now=True, state_horizon="2 days")
     q.awaitTermination()
     assert q.exception() is None
+
+
+def test_current_views_follow_replacements(spark, scratch_dir):
+    from ridewatch.sources.tables import register_current_views
+    t = ParquetTable(spark, f"{scratch_dir}/m", TRIP_METRICS)
+    t.replace(metrics.daily_metrics(edge_events(spark)))
+    t.replace(metrics.daily_metrics(edge_events(spark)).where(F.col("city") == "A"))
+    register_current_views(spark, {"current_metrics": t})
+    assert spark.sql("SELECT count(*) AS n FROM current_metrics").first().n == 2
