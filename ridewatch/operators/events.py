@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridewatch.functions.time import utc_date
+from ridewatch.functions.time import utc_date, utc_hour, weekday_iso
 from ridewatch.functions.wire import encode_event_json, with_wire_event
 from ridewatch.operators.pairs import trip_ends, trip_starts
 from ridewatch.schemas import EVENT_COLUMNS, TRIP_ENDED, TRIP_STARTED
@@ -137,3 +137,11 @@ def open_trips_as_of(events: DataFrame, as_of=None) -> DataFrame:
     minutes = F.floor((F.unix_micros(cutoff) - F.unix_micros(F.col("first_start")))
                       / F.lit(60_000_000)).cast("bigint")
     return open_.select("trip_id", "driver_id", "city", "first_start", minutes.alias("open_minutes"))
+
+
+def start_heatmap(events: DataFrame) -> DataFrame:
+    """Trip starts per city, ISO weekday (1 = Monday) and UTC hour; untimed starts skipped."""
+    starts = trip_starts(events).where(F.col("timestamp").isNotNull())
+    return (starts.groupBy("city", weekday_iso(utc_date(F.col("timestamp"))).alias("weekday"),
+                           utc_hour(F.col("timestamp")).alias("hour"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("starts")))

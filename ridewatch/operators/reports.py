@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ridewatch.functions.numeric import round_half_even
 from ridewatch.functions.time import utc_wall_clock
+from ridewatch.schemas import ALERT_TYPES
 
 METRIC_COLUMNS = ["city", "event_date", "total_trips", "avg_trip_duration", "cancellations"]
 DEFAULT_RECENT_ALERTS = 500
@@ -123,3 +124,14 @@ def alert_type_counts(alerts: DataFrame, n: int = DEFAULT_RECENT_ALERTS,
     return (total.unionByName(per_type)
             .orderBy(F.when(F.col("level") == "total", 0).otherwise(1),
                      F.desc("alerts"), F.asc_nulls_first("alert_type")))
+
+
+def alert_runs(alerts: DataFrame) -> DataFrame:
+    """Per detector run (all alerts of a run share their timestamp): alerts, trips, types."""
+    def typed(t):
+        return F.count_if(F.col("alert_type") == F.lit(t)).cast("bigint")
+    return (alerts.groupBy(F.col("timestamp").alias("run_ts"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("alerts"),
+                 F.count_distinct("trip_id").cast("bigint").alias("trips"),
+                 typed(ALERT_TYPES[0]).alias("static_gps"), typed(ALERT_TYPES[1]).alias("short_trip"),
+                 typed(ALERT_TYPES[2]).alias("sudden_jump")))

@@ -178,12 +178,7 @@ def incremental_metrics_refresh(spark, data_dir):
 
 def city_hour_weekday_heatmap(spark, data_dir):
     """Trip starts per city, ISO weekday and UTC hour, for demand heat maps."""
-    from ridewatch.functions.time import utc_date, utc_hour, weekday_iso
-    starts = pairs.trip_starts(_table(spark, data_dir, "trip_events")).where(
-        F.col("timestamp").isNotNull())
-    return (starts.groupBy("city", weekday_iso(utc_date(F.col("timestamp"))).alias("weekday"),
-                           utc_hour(F.col("timestamp")).alias("hour"))
-            .agg(F.count(F.lit(1)).cast("bigint").alias("starts")))
+    return ev.start_heatmap(_table(spark, data_dir, "trip_events"))
 
 
 # -- dashboard ---------------------------------------------------------------
@@ -248,15 +243,7 @@ def alert_run_summary(spark, data_dir):
     """Per detector run (distinct detection time) in the stored alerts: alerts, trips and
     counts by type.
     """
-    alerts = _table(spark, data_dir, "trip_alerts")
-
-    def typed(t):
-        return F.count_if(F.col("alert_type") == F.lit(t)).cast("bigint")
-    return (alerts.groupBy(F.col("timestamp").alias("run_ts"))
-            .agg(F.count(F.lit(1)).cast("bigint").alias("alerts"),
-                 F.count_distinct("trip_id").cast("bigint").alias("trips"),
-                 typed("Static GPS").alias("static_gps"), typed("Short Trip").alias("short_trip"),
-                 typed("Sudden Jump").alias("sudden_jump")))
+    return reports.alert_runs(_table(spark, data_dir, "trip_alerts"))
 
 
 # -- topic records -----------------------------------------------------------
