@@ -55,9 +55,9 @@ def _alert_flags(alerts: DataFrame) -> DataFrame:
         (F.count_if(F.col("alert_type") == SUDDEN_JUMP[0]) > 0).alias("sudden_jump"))
 
 
-def driver_alert_rate(events: DataFrame, alerts: DataFrame) -> DataFrame:
+def driver_alert_rate(events: DataFrame, alerts: DataFrame, ends: DataFrame | None = None) -> DataFrame:
     """Per driver: completed trips, those with any alert, and the share alerted."""
-    trips = completed_trips(events).where(F.col("driver_id").isNotNull())
+    trips = completed_trips(events, ends).where(F.col("driver_id").isNotNull())
     flagged = alerts.select("trip_id").distinct().withColumn("alerted", F.lit(True))
     j = trips.join(flagged, "trip_id", "left")
     return (j.groupBy("driver_id")
@@ -66,9 +66,10 @@ def driver_alert_rate(events: DataFrame, alerts: DataFrame) -> DataFrame:
             .withColumn("alert_rate", F.col("alerted_trips") / F.col("completed_trips")))
 
 
-def city_fraud_rate_daily(events: DataFrame, alerts: DataFrame) -> DataFrame:
+def city_fraud_rate_daily(events: DataFrame, alerts: DataFrame,
+                          ends: DataFrame | None = None) -> DataFrame:
     """Per city and day of each completed trip's earliest start: trips and alerts by type."""
-    trips = completed_trips(events)
+    trips = completed_trips(events, ends)
     j = trips.join(_alert_flags(alerts), "trip_id", "left")
 
     def flagged(c):

@@ -46,18 +46,21 @@ def trip_summary(events: DataFrame) -> DataFrame:
         F.coalesce(F.col("end_rows"), F.lit(0)).cast("bigint").alias("end_rows"))
 
 
-def completed_trips(events: DataFrame) -> DataFrame:
+def completed_trips(events: DataFrame, ends: DataFrame | None = None) -> DataFrame:
     """Trips with at least one start and one end row.
 
     Columns: trip_id, driver_id (smallest non-NULL among starts), city and
     event_date of the earliest start (ties by smallest id, NULL time last).
+    ``ends`` may be any per-trip table of trips with ends (such as the end
+    statistics shared with the fraud rules), so the ends are scanned once.
     """
     starts = (trip_starts(events).where(F.col("trip_id").isNotNull())
               .groupBy("trip_id")
               .agg(F.min("driver_id").alias("driver_id"),
                    F.min_by(F.struct("city", "timestamp"),
                             earliest_first(F.col("timestamp"), F.col("id"))).alias("first")))
-    ends = trip_ends(events).where(F.col("trip_id").isNotNull()).select("trip_id").distinct()
-    return starts.join(ends, "trip_id", "left_semi").select(
+    if ends is None:
+        ends = trip_ends(events).where(F.col("trip_id").isNotNull()).select("trip_id").distinct()
+    return starts.join(ends.select("trip_id"), "trip_id", "left_semi").select(
         "trip_id", "driver_id", F.col("first.city").alias("city"),
         utc_date(F.col("first.timestamp")).alias("event_date"))

@@ -402,6 +402,14 @@ def _alerts(spark, data_dir):
     return fraud.detect_fraud(_table(spark, data_dir, "trip_events"), DETECTED_AT)
 
 
+def _events_alerts_and_ends(spark, data_dir):
+    # One per-trip end statistics table feeds both the rules and the
+    # completed-trip test, so the end events are scanned once.
+    events = _table(spark, data_dir, "trip_events")
+    stats = metrics.end_statistics(events)
+    return events, fraud.detect_fraud(events, DETECTED_AT, extremes=stats), stats
+
+
 def driver_alert_summary(spark, data_dir):
     """Per driver: alerts of each type and distinct alerted trips."""
     return drivers.driver_alert_summary(_alerts(spark, data_dir))
@@ -414,14 +422,16 @@ def top_drivers_by_alerts(spark, data_dir, k=100):
 
 def driver_alert_rate(spark, data_dir):
     """Per driver: completed trips, alerted trips and the share alerted."""
-    return drivers.driver_alert_rate(_table(spark, data_dir, "trip_events"), _alerts(spark, data_dir))
+    events, alerts, stats = _events_alerts_and_ends(spark, data_dir)
+    return drivers.driver_alert_rate(events, alerts, stats)
 
 
 def city_fraud_rate_daily(spark, data_dir):
     """Per city and day of each completed trip's earliest start: completed trips and alerted
     trips by type.
     """
-    return drivers.city_fraud_rate_daily(_table(spark, data_dir, "trip_events"), _alerts(spark, data_dir))
+    events, alerts, stats = _events_alerts_and_ends(spark, data_dir)
+    return drivers.city_fraud_rate_daily(events, alerts, stats)
 
 
 def rider_driver_pair_counts(spark, data_dir, min_trips=3):
