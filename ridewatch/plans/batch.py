@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ridewatch.operators import drivers, events as ev, fraud, geo, messages, metrics, pairs, reports
 from ridewatch.operators.trips import trip_summary
 from ridewatch.plans import jobs
+from ridewatch.schemas import EVENT_COLUMNS
 from ridewatch.session import run_dir, use_utc
 from ridewatch.sources.idranges import scan_by_id_ranges
 from ridewatch.sources.tables import read_named
@@ -259,8 +260,9 @@ def ingest_ride_messages(spark, data_dir):
     """Batch ingest: append every parsed topic record to the event table with fresh ids;
     returns the table.
     """
-    table = _warehouse(spark).events(seed=_table(spark, data_dir, "trip_events"))
-    return jobs.ingest_records(_table(spark, data_dir, "ride_messages"), table)
+    table = _warehouse(spark).events(seed=_table(spark, data_dir, "trip_events"), by_date=True)
+    out = jobs.ingest_records(_table(spark, data_dir, "ride_messages"), table)
+    return out.select("id", *EVENT_COLUMNS)
 
 
 def quarantine_bad_messages(spark, data_dir):
@@ -268,7 +270,7 @@ def quarantine_bad_messages(spark, data_dir):
     the quarantine table with their first failed check; returns the quarantine.
     """
     wh = _warehouse(spark)
-    table = wh.events(seed=_table(spark, data_dir, "trip_events"))
+    table = wh.events(seed=_table(spark, data_dir, "trip_events"), by_date=True)
     return jobs.ingest_validated(_table(spark, data_dir, "ride_messages"), table, wh.quarantine())
 
 

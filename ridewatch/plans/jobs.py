@@ -15,6 +15,8 @@ from ridewatch.sources.tables import ParquetTable
 from pyspark.sql import types as T
 
 STORED_ALERTS = T.StructType([T.StructField("id", T.LongType()), *TRIP_ALERTS.fields])
+# Stored events partitioned by the UTC date of their own timestamp.
+DATED_EVENTS = T.StructType([*TRIP_EVENTS.fields, T.StructField("event_date", T.DateType())])
 QUARANTINE = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
     T.StructField("reason", T.StringType()), T.StructField("value", T.StringType())])
@@ -30,7 +32,12 @@ class Warehouse:
     def table(self, name: str, schema=None, seed: DataFrame | None = None) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.root}/{name}", schema, seed)
 
-    def events(self, seed: DataFrame | None = None) -> ParquetTable:
+    def events(self, seed: DataFrame | None = None, by_date: bool = False) -> ParquetTable:
+        """The event table; ``by_date`` stores it in event-date folders for pruning."""
+        if by_date:
+            return ParquetTable(self.spark, f"{self.root}/trip_events", DATED_EVENTS, seed,
+                                partition_by=("event_date",),
+                                derived={"event_date": utc_date(F.col("timestamp"))})
         return self.table("trip_events", TRIP_EVENTS, seed)
 
     def alerts(self, seed: DataFrame | None = None, with_id: bool = False) -> ParquetTable:
@@ -130,7 +137,11 @@ def backfill_metrics(events: DataFrame, metrics: ParquetTable, date_from, date_t
     a later day (or, with a clock error, an earlier one).
     """
     lo, hi = F.lit(date_from).cast("date"), F.lit(date_to).cast("date")
-    starts = trip_starts(events).where(utc_date(F.col("timestamp")).between(lo, hi))
+    in_range = utc_date(F.col("timestamp")).between(lo, hi)
+    if "event_date" in events.columns:
+        # Stored by event date: the same condition on the folder column prunes files.
+        in_range = in_range & F.col("event_date").between(lo, hi)
+    starts = trip_starts(events).where(in_range)
     fresh = daily_metrics(starts, end_summary(events))
     return metrics.replace(replace_date_range(metrics.read(), fresh, date_from, date_to))
 

@@ -12,6 +12,7 @@ history already stored elsewhere) that stays part of version 0.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,29 +52,40 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 class ParquetTable:
     """A table stored as committed ``version=N`` Parquet folders under ``path``.
 
+    Every write goes to its own segment folder inside a version:
+    ``segment=base`` for a replace, ``segment=append-<id>`` for an append
+    and ``segment=batch-<id>`` for a streaming micro-batch (replaced if the
+    batch is replayed). With ``partition_by`` the files are further split
+    into ``column=value`` folders, so filters on those columns prune files;
+    ``derived`` computes partition columns (such as the event date) that the
+    written rows lack.
+
     One job at a time may replace a table (as one scheduled refresh at a
     time does); readers may run alongside and always see a whole version.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None,
-                 seed: DataFrame | None = None):
+                 seed: DataFrame | None = None, partition_by: tuple[str, ...] = (),
+                 derived: dict | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema if schema is not None else (seed.schema if seed is not None else None)
-        self.seed = conform(seed, self.schema) if seed is not None else None
+        self.partition_by = tuple(partition_by)
+        self.derived = dict(derived or {})
+        self.seed = self._prepare(seed) if seed is not None else None
 
     # -- versions ---------------------------------------------------------
     def versions(self) -> list[int]:
-        """Committed version numbers, oldest first."""
+        """Committed version numbers (those whose base segment committed), oldest first."""
         fs, p = _fs(self.spark, self.path)
         if not fs.exists(p):
             return []
+        jvm_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         found = []
         for status in fs.listStatus(p):
             m = _VERSION.match(status.getPath().getName())
             if m and status.isDirectory() and fs.exists(
-                    self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                        status.getPath(), "_SUCCESS")):
+                    jvm_path(status.getPath(), "segment=base/_SUCCESS")):
                 found.append(int(m.group(1)))
         return sorted(found)
 
@@ -86,10 +98,14 @@ class ParquetTable:
         return f"{self.path}/version={version:08d}"
 
     def _read_dir(self, path: str) -> DataFrame:
-        reader = self.spark.read.option("recursiveFileLookup", "true")
+        reader = self.spark.read.option("basePath", path)
         if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(path)
+            reader = reader.schema(T.StructType(
+                [*self.schema.fields, T.StructField("segment", T.StringType())]))
+        df = reader.parquet(path)
+        names = [f.name for f in self.schema.fields] if self.schema is not None else \
+            [c for c in df.columns if c != "segment"]
+        return df.select(*names)
 
     # -- reading ----------------------------------------------------------
     def read(self, at_most: int | None = None) -> DataFrame:
@@ -107,10 +123,19 @@ class ParquetTable:
 
     # -- writing ----------------------------------------------------------
     def _prepare(self, df: DataFrame) -> DataFrame:
+        for name, expr in self.derived.items():
+            if name not in df.columns:
+                df = df.withColumn(name, expr)
         if self.schema is None:
             self.schema = df.schema
         return conform(df, self.schema)
 
+    def _write(self, df: DataFrame, target: str) -> None:
+        writer = self._prepare(df).write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(target)
+
     def replace(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Write ``df`` as a new version; it becomes current once committed.
 
@@ -119,14 +144,13 @@ class ParquetTable:
         explicit ``version`` (such as a micro-batch id + 1) makes a re-run
         overwrite the same version instead of adding one.
         """
-        data = self._prepare(df)
-        target = self._dir(self.current_version() + 1 if version is None else version)
-        data.write.mode("overwrite").parquet(target)
+        v = self.current_version() + 1 if version is None else version
+        self._write(df, f"{self._dir(v)}/segment=base")
         return self.read()
 
     def append(self, df: DataFrame) -> None:
-        """Add rows to the current version."""
-        self._prepare(df).write.mode("append").parquet(self._dir(self.current_version()))
+        """Add rows to the current version as a new segment."""
+        self._write(df, f"{self._dir(self.current_version())}/segment=append-{uuid.uuid4().hex}")
 
     def write_batch(self, df: DataFrame, batch_id: int, version: int | None = None) -> None:
         """Idempotently write one micro-batch: a rerun of the batch replaces its files.
@@ -136,7 +160,7 @@ class ParquetTable:
         replayed after the replace would land in the new version again.
         """
         v = self.current_version() if version is None else version
-        self._prepare(df).write.mode("overwrite").parquet(f"{self._dir(v)}/batch={batch_id:012d}")
+        self._write(df, f"{self._dir(v)}/segment=batch-{batch_id:012d}")
 
 
 def register_current_views(spark: SparkSession, tables: dict[str, ParquetTable]) -> list[str]:

@@ -180,3 +180,20 @@ def test_current_views_follow_replacements(spark, scratch_dir):
     t.replace(metrics.daily_metrics(edge_events(spark)).where(F.col("city") == "A"))
     register_current_views(spark, {"current_metrics": t})
     assert spark.sql("SELECT count(*) AS n FROM current_metrics").first().n == 2
+
+
+def test_dated_event_store_prunes_and_matches(spark, small, scratch_dir):
+    events = batch._table(spark, small, "trip_events")
+    wh = jobs.Warehouse(spark, scratch_dir)
+    dated = wh.events(by_date=True)
+    dated.append(events)
+    stored = dated.read()
+    assert same_rows(stored.select(*events.columns).collect(), events.collect())
+    window = stored.where(F.col("event_date").between("2026-04-01", "2026-04-07"))
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    plain = jobs.backfill_metrics(events, wh.metrics(seed=batch._table(spark, small, "trip_metrics")),
+                                  "2026-04-01", "2026-04-07").collect()
+    pruned = jobs.backfill_metrics(stored, jobs.Warehouse(spark, f"{scratch_dir}/b").metrics(
+        seed=batch._table(spark, small, "trip_metrics")), "2026-04-01", "2026-04-07").collect()
+    assert same_rows(plain, pruned)
