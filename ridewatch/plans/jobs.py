@@ -98,20 +98,9 @@ def clean_alerts(alerts: ParquetTable) -> DataFrame:
     return alerts.replace(first_detections(alerts.read()))
 
 
-def with_fresh_ids(rows: DataFrame, existing: DataFrame) -> DataFrame:
-    """Give new rows unique ids above every existing id, without a global sort.
-
-    ``monotonically_increasing_id`` is unique per row and deterministic for a
-    given input partitioning, so a retried task reproduces its ids.
-    """
-    top = existing.agg(F.coalesce(F.max("id"), F.lit(-1))).scalar()
-    return rows.withColumn("id", top + F.lit(1) + F.monotonically_increasing_id())
-
-
 def ingest_records(records: DataFrame, events: ParquetTable) -> DataFrame:
     """Parse every topic record and append it to the event table (no validation)."""
-    parsed = parse_records(records, keep=())
-    events.append(with_fresh_ids(parsed, events.read()).select("id", *EVENT_COLUMNS))
+    events.append_with_ids(parse_records(records, keep=()))
     return events.read()
 
 
@@ -124,7 +113,7 @@ def ingest_validated(records: DataFrame, events: ParquetTable, quarantine: Parqu
     classified = classify_records(records).persist()
     try:
         quarantine.append(rejected_records(classified))
-        events.append(with_fresh_ids(accepted_events(classified), events.read()))
+        events.append_with_ids(accepted_events(classified))
     finally:
         classified.unpersist()
     return quarantine.read()
@@ -166,7 +155,7 @@ def incremental_metrics(events: ParquetTable, metrics: ParquetTable, new_events:
     new_events = new_events.persist()
     try:
         if batch_id is None:
-            events.append(with_fresh_ids(new_events, events.read()))
+            events.append_with_ids(new_events)
         else:
             from ridewatch.streaming.ingest import batch_ids
             events.write_batch(batch_ids(new_events, batch_id).select("id", *EVENT_COLUMNS),

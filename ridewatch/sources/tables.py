@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -152,6 +152,38 @@ class ParquetTable:
         """Add rows to the current version as a new segment."""
         self._write(df, f"{self._dir(self.current_version())}/segment=append-{uuid.uuid4().hex}")
 
+    # -- id high-water mark -------------------------------------------------
+    def _high_water_path(self) -> str:
+        return f"{self.path}/_id_high_water"
+
+    def id_high_water(self) -> int | None:
+        """The largest id ever appended through ``append_with_ids``, if recorded."""
+        path = self._high_water_path()
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            return None
+        row = self.spark.read.parquet(path).first()
+        return None if row is None else row[0]
+
+    def append_with_ids(self, rows: DataFrame, id_column: str = "id") -> None:
+        """Append rows with fresh ids above every id in the table.
+
+        The next id comes from a recorded high-water mark; only the first
+        append scans the table for its largest id. The new mark is observed
+        while the rows are written, so they are not read twice. Ids come from
+        ``monotonically_increasing_id``: unique, and the same on a retried task
+        because the input is split the same way.
+        """
+        top = self.id_high_water()
+        base = F.lit(top) if top is not None else \
+            self.read().agg(F.coalesce(F.max(id_column), F.lit(-1))).scalar()
+        obs = Observation(f"high_water_{uuid.uuid4().hex}")
+        fresh = rows.withColumn(id_column, base + F.lit(1) + F.monotonically_increasing_id())
+        self.append(fresh.observe(obs, F.max(id_column).alias("top")))
+        written = obs.get.get("top")
+        if written is not None:
+            self.spark.createDataFrame([(int(written),)], "high_water long") \
+                .write.mode("overwrite").parquet(self._high_water_path())
+
     def write_batch(self, df: DataFrame, batch_id: int, version: int | None = None) -> None:
         """Idempotently write one micro-batch: a rerun of the batch replaces its files.
 

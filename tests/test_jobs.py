@@ -197,3 +197,16 @@ def test_dated_event_store_prunes_and_matches(spark, small, scratch_dir):
     pruned = jobs.backfill_metrics(stored, jobs.Warehouse(spark, f"{scratch_dir}/b").metrics(
         seed=batch._table(spark, small, "trip_metrics")), "2026-04-01", "2026-04-07").collect()
     assert same_rows(plain, pruned)
+
+
+def test_appends_use_the_id_high_water_mark(spark, scratch_dir):
+    seed = edge_events(spark)
+    t = ParquetTable(spark, f"{scratch_dir}/events", seed.schema, seed)
+    assert t.id_high_water() is None
+    new = seed.drop("id")
+    t.append_with_ids(new)
+    first = t.id_high_water()
+    t.append_with_ids(new)
+    ids = [r.id for r in t.read().select("id").collect()]
+    assert len(ids) == len(set(ids)) == 3 * seed.count()
+    assert max(ids) == t.id_high_water() > first > seed.agg(F.max("id")).first()[0]
