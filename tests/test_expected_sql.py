@@ -1,4 +1,4 @@
-"""Each query with reference SQL equals that SQL run by DuckDB over the same tables.
+"""Each query with expected-result SQL equals that SQL run by DuckDB over the same tables.
 
 Runs on the sf0.01 tables and on the small 'odd' tables (NULLs, repeated
 rows and repeated keys).
@@ -36,7 +36,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_expected_sql(spark, folder, name):
     got = getattr(batch, name)(spark, str(folder)).collect()
     want = _duck(folder).execute((SQL_DIR / f"{name}.sql").read_text()).fetchall()
     assert same_rows(got, want, ordered=name in ORDERED), first_difference(got, want)
