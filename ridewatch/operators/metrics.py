@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridewatch.functions.time import (
     epoch_seconds, local_date, utc_date, utc_hour_start, week_start,
@@ -62,7 +63,8 @@ def trip_measures(events: DataFrame, keys: dict[str, Column],
 
     ``keys`` maps output column names to expressions over a start row (its
     columns as stored, ``timestamp`` being the start time). Returns the key
-    columns plus total_trips, cancellations, duration_sum_s, timed_pairs.
+    columns plus start_rows, total_trips, cancellations, duration_sum_s and
+    timed_pairs, all additive over trips.
     """
     start_sec = epoch_seconds(F.col("timestamp"))
     names = list(keys)
@@ -79,7 +81,7 @@ def trip_measures(events: DataFrame, keys: dict[str, Column],
     matched = F.col("n_ends").isNotNull()
     c, k = F.col("n_starts"), F.col("n_timed_starts")
     per_trip = joined.select(
-        *names,
+        *names, c.alias("start_rows"),
         F.when(F.col("trip_id").isNull(), F.lit(0))
          .when(matched, c * F.col("n_ends")).otherwise(c).alias("total_trips"),
         F.when(matched, c * (F.col("n_ends") - F.col("n_timed_ends")))
@@ -88,12 +90,41 @@ def trip_measures(events: DataFrame, keys: dict[str, Column],
          .otherwise(F.lit(0)).alias("duration_sum_s"),
         F.when(matched, k * F.col("n_timed_ends")).otherwise(F.lit(0)).alias("timed_pairs"))
     return (per_trip.groupBy(*names)
-            .agg(F.sum("total_trips").alias("total_trips"),
+            .agg(F.sum("start_rows").alias("start_rows"),
+                 F.sum("total_trips").alias("total_trips"),
                  F.sum("cancellations").alias("cancellations"),
                  F.sum("duration_sum_s").alias("duration_sum_s"),
                  F.sum("timed_pairs").alias("timed_pairs")))
 
 
+# Additive daily sums from which the metrics table is derived exactly.
+METRIC_SUMS = T.StructType([
+    T.StructField("city", T.StringType()), T.StructField("event_date", T.DateType()),
+    T.StructField("start_rows", T.LongType()), T.StructField("total_trips", T.LongType()),
+    T.StructField("cancellations", T.LongType()), T.StructField("duration_sum_s", T.LongType()),
+    T.StructField("timed_pairs", T.LongType())])
+SUM_COLUMNS = ["start_rows", "total_trips", "cancellations", "duration_sum_s", "timed_pairs"]
+
+
+def daily_sums(events: DataFrame, ends: DataFrame | None = None) -> DataFrame:
+    """Additive daily sums per city and UTC start date (see ``METRIC_SUMS``)."""
+    sums = trip_measures(events, {"city": F.col("city"), "event_date": utc_date(F.col("timestamp"))}, ends)
+    return sums.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in METRIC_SUMS.fields])
+
+
+def fold_sums(sums: DataFrame, *changes: DataFrame, negate: DataFrame | None = None) -> DataFrame:
+    """Add (and with ``negate``, subtract) sum tables; groups left without starts vanish."""
+    parts = [sums.select(*[f.name for f in METRIC_SUMS.fields])]
+    parts += [c.select(*[f.name for f in METRIC_SUMS.fields]) for c in changes]
+    if negate is not None:
+        parts.append(negate.select("city", "event_date", *[(-F.col(m)).alias(m) for m in SUM_COLUMNS]))
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    return (merged.groupBy("city", "event_date").agg(*[F.sum(m).cast("bigint").alias(m) for m in SUM_COLUMNS])
+            .where(F.col("start_rows") > 0))
+
+
 def mean_minutes(duration_sum_s: Column, timed_pairs: Column) -> Column:
     """Mean duration in minutes, dividing the exact second sum once; NULL if no pair."""
     return F.try_divide(duration_sum_s.cast("double"), (timed_pairs * F.lit(60)).cast("double"))

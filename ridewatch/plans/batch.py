@@ -170,11 +170,11 @@ def incremental_metrics_refresh(spark, data_dir):
     touch.
     """
     wh = _warehouse(spark)
-    events_table = wh.events(seed=_table(spark, data_dir, "trip_events"))
-    metrics_table = wh.metrics()
-    jobs.rebuild_metrics(events_table.read(), metrics_table)
+    events_table = wh.events(seed=_table(spark, data_dir, "trip_events"), by_date=True)
+    metrics_table, sums_table = wh.metrics(), wh.metric_sums()
+    jobs.rebuild_metrics(events_table.read(), metrics_table, sums=sums_table)
     new = messages.parse_records(_table(spark, data_dir, "ride_messages"), keep=())
-    return jobs.incremental_metrics(events_table, metrics_table, new)
+    return jobs.incremental_metrics(events_table, sums_table, metrics_table, new)
 
 
 def city_hour_weekday_heatmap(spark, data_dir):

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ridewatch.functions.time import utc_date
 from ridewatch.operators.fraud import detect_fraud, first_detections, merge_alerts
 from ridewatch.operators.messages import accepted_events, classify_records, parse_records, rejected_records
-from ridewatch.operators.metrics import daily_metrics, end_statistics, end_summary, replace_date_range
-from ridewatch.operators.pairs import trip_ends, trip_starts
-from ridewatch.functions.time import utc_date
-from ridewatch.schemas import EVENT_COLUMNS, TRIP_ALERTS, TRIP_EVENTS, TRIP_METRICS
+from ridewatch.operators.metrics import (
+    METRIC_SUMS, daily_metrics, daily_sums, end_statistics, end_summary, finish, fold_sums,
+    replace_date_range,
+)
+from ridewatch.operators.pairs import trip_starts
+from ridewatch.schemas import TRIP_ALERTS, TRIP_EVENTS, TRIP_METRICS
 from ridewatch.sources.tables import ParquetTable
-from pyspark.sql import types as T
 
 STORED_ALERTS = T.StructType([T.StructField("id", T.LongType()), *TRIP_ALERTS.fields])
 # Stored events partitioned by the UTC date of their own timestamp.
@@ -46,6 +49,10 @@ class Warehouse:
     def metrics(self, seed: DataFrame | None = None) -> ParquetTable:
         return self.table("trip_metrics", TRIP_METRICS, seed)
 
+    def metric_sums(self) -> ParquetTable:
+        """Additive daily sums behind the metrics table, for incremental updates."""
+        return self.table("trip_metric_sums", METRIC_SUMS)
+
     def quarantine(self) -> ParquetTable:
         return self.table("quarantine", QUARANTINE)
 
@@ -61,9 +68,16 @@ def rebuild_alerts(events: DataFrame, alerts: ParquetTable, detected_at=None,
 
 
 def rebuild_metrics(events: DataFrame, metrics: ParquetTable,
-                    end_stats: DataFrame | None = None) -> DataFrame:
-    """Replace the metrics table with daily city metrics over the whole history."""
-    return metrics.replace(daily_metrics(events, end_stats))
+                    end_stats: DataFrame | None = None, sums: ParquetTable | None = None) -> DataFrame:
+    """Replace the metrics table with daily city metrics over the whole history.
+
+    With ``sums`` the additive daily sums are stored as well (and the metrics
+    derived from them), so later runs can fold in new events incrementally.
+    """
+    if sums is None:
+        return metrics.replace(daily_metrics(events, end_stats))
+    written = sums.replace(daily_sums(events, end_stats))
+    return metrics.replace(finish(written, ["city", "event_date"]))
 
 
 def refresh(events: DataFrame, alerts: ParquetTable, metrics: ParquetTable,
@@ -135,48 +149,26 @@ def backfill_metrics(events: DataFrame, metrics: ParquetTable, date_from, date_t
     return metrics.replace(replace_date_range(metrics.read(), fresh, date_from, date_to))
 
 
-def _start_groups(starts: DataFrame) -> DataFrame:
-    return starts.select("city", utc_date(F.col("timestamp")).alias("event_date"))
-
-
-def incremental_metrics(events: ParquetTable, metrics: ParquetTable, new_events: DataFrame,
-                        batch_id: int | None = None) -> DataFrame:
-    """Fold newly arrived events into the metrics, rewriting only touched groups.
+def incremental_metrics(events: ParquetTable, sums: ParquetTable, metrics: ParquetTable,
+                        new_events: DataFrame) -> DataFrame:
+    """Fold newly arrived events into the metrics without rescanning the history.
 
-    A group is touched when it holds a new start, or a start of a trip that
-    a new event names (a late end moves its trip out of the cancellations).
-    Those groups are recomputed from all their starts and all ends of those
-    starts' trips; the other stored groups are kept as they are.
-
-    With ``batch_id`` (a streaming micro-batch) the new events replace that
-    batch's files in the event table, so a replayed batch is stored once and
-    recomputing its touched groups gives the same table again.
+    Only trips named by the new events can change: their contribution to the
+    additive daily sums is computed from their stored events before the
+    append and from all their events after it, and the difference is added
+    to the stored sums (starts without a trip id add their cancellations
+    directly). The metrics table is derived from the new sums, so it equals a
+    full recompute; groups no new event touches keep their values.
     """
     new_events = new_events.persist()
     try:
-        if batch_id is None:
-            events.append_with_ids(new_events)
-        else:
-            from ridewatch.streaming.ingest import batch_ids
-            events.write_batch(batch_ids(new_events, batch_id).select("id", *EVENT_COLUMNS),
-                               batch_id)
-        return _recompute_touched(events.read(), metrics, new_events)
+        old_top = events.append_with_ids(new_events)
+        stored = events.read()
+        touched = new_events.where(F.col("trip_id").isNotNull()).select("trip_id").distinct()
+        before = stored.where(F.col("id") <= F.lit(old_top)).join(touched, "trip_id", "left_semi")
+        after = (stored.join(touched, "trip_id", "left_semi")
+                 .unionByName(stored.where((F.col("id") > F.lit(old_top)) & F.col("trip_id").isNull())))
+        folded = sums.replace(fold_sums(sums.read(), daily_sums(after), negate=daily_sums(before)))
+        return metrics.replace(finish(folded, ["city", "event_date"]))
     finally:
         new_events.unpersist()
-
-
-def _recompute_touched(everything: DataFrame, metrics: ParquetTable, new_events: DataFrame) -> DataFrame:
-    touched_trips = new_events.where(F.col("trip_id").isNotNull()).select("trip_id").distinct()
-    starts = trip_starts(everything)
-    touched = (_start_groups(starts.join(touched_trips, "trip_id", "left_semi"))
-               .unionByName(_start_groups(trip_starts(new_events)))
-               .distinct())
-    null_safe = (F.col("l.city").eqNullSafe(F.col("r.city"))
-                 & F.col("l.event_date").eqNullSafe(F.col("r.event_date")))
-    group_starts = (starts.withColumn("event_date", utc_date(F.col("timestamp"))).alias("l")
-                    .join(touched.alias("r"), null_safe, "left_semi").drop("event_date"))
-    group_trips = group_starts.where(F.col("trip_id").isNotNull()).select("trip_id").distinct()
-    group_ends = trip_ends(everything).join(group_trips, "trip_id", "left_semi")
-    fresh = daily_metrics(group_starts.unionByName(group_ends))
-    kept = metrics.read().alias("l").join(touched.alias("r"), null_safe, "left_anti")
-    return metrics.replace(kept.unionByName(fresh))

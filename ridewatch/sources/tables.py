@@ -164,25 +164,27 @@ class ParquetTable:
         row = self.spark.read.parquet(path).first()
         return None if row is None else row[0]
 
-    def append_with_ids(self, rows: DataFrame, id_column: str = "id") -> None:
+    def append_with_ids(self, rows: DataFrame, id_column: str = "id") -> int:
         """Append rows with fresh ids above every id in the table.
 
         The next id comes from a recorded high-water mark; only the first
         append scans the table for its largest id. The new mark is observed
         while the rows are written, so they are not read twice. Ids come from
         ``monotonically_increasing_id``: unique, and the same on a retried task
-        because the input is split the same way.
+        because the input is split the same way. Returns the largest id before
+        the append: every appended row has a larger one.
         """
         top = self.id_high_water()
-        base = F.lit(top) if top is not None else \
-            self.read().agg(F.coalesce(F.max(id_column), F.lit(-1))).scalar()
+        if top is None:
+            top = self.read().agg(F.coalesce(F.max(id_column), F.lit(-1))).first()[0]
         obs = Observation(f"high_water_{uuid.uuid4().hex}")
-        fresh = rows.withColumn(id_column, base + F.lit(1) + F.monotonically_increasing_id())
+        fresh = rows.withColumn(id_column, F.lit(top) + F.lit(1) + F.monotonically_increasing_id())
         self.append(fresh.observe(obs, F.max(id_column).alias("top")))
         written = obs.get.get("top")
         if written is not None:
             self.spark.createDataFrame([(int(written),)], "high_water long") \
                 .write.mode("overwrite").parquet(self._high_water_path())
+        return int(top)
 
     def write_batch(self, df: DataFrame, batch_id: int, version: int | None = None) -> None:
         """Idempotently write one micro-batch: a rerun of the batch replaces its files.

@@ -116,13 +116,19 @@ def test_incremental_equals_full_recompute(spark, small):
     assert same_rows(got, metrics.daily_metrics(union).collect())
 
 
-def test_replayed_stream_batch_is_stored_once(spark, small, scratch_dir):
+def test_incremental_twice_equals_full_recompute(spark, small, scratch_dir):
     wh = jobs.Warehouse(spark, scratch_dir)
-    new = parse_records(batch._table(spark, small, "ride_messages"), keep=())
-    for _ in range(2):
-        out = jobs.incremental_metrics(wh.events(), wh.metrics(), new, batch_id=0).collect()
-    assert wh.events().read().count() == new.count()
-    assert same_rows(out, metrics.daily_metrics(new).collect())
+    events = wh.events(seed=batch._table(spark, small, "trip_events"), by_date=True)
+    jobs.rebuild_metrics(events.read(), wh.metrics(), sums=wh.metric_sums())
+    records = batch._table(spark, small, "ride_messages")
+    first = records.where(F.col("offset") % 2 == 0)
+    second = records.where(F.col("offset") % 2 == 1)
+    for part in (first, second):
+        out = jobs.incremental_metrics(events, wh.metric_sums(), wh.metrics(),
+                                       parse_records(part, keep=()))
+    union = batch._table(spark, small, "trip_events").select(*EVENT_COLUMNS).unionByName(
+        parse_records(records, keep=()))
+    assert same_rows(out.collect(), metrics.daily_metrics(union).collect())
 
 
 def test_backfill_replaces_only_the_range(spark, small):

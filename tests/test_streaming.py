@@ -13,7 +13,8 @@ from ridewatch.sources.tables import ParquetTable, read_named
 from ridewatch.streaming.alerts import start_alerting
 from ridewatch.streaming.dedupe import start_dedupe
 from ridewatch.streaming.ingest import AUDIT, start_ingest, start_validated_ingest
-from ridewatch.streaming.metrics import SUMS, start_metrics_updates
+from ridewatch.operators.metrics import METRIC_SUMS
+from ridewatch.streaming.metrics import start_metrics_updates
 from ridewatch.streaming.monitor import start_live_counts, windowed_counts
 from ridewatch.streaming.sources import record_stream
 
@@ -90,7 +91,7 @@ def test_alerts(spark, records, scratch_dir):
 
 
 def test_daily_metrics(spark, records, scratch_dir):
-    sums = ParquetTable(spark, f"{scratch_dir}/sums", SUMS)
+    sums = ParquetTable(spark, f"{scratch_dir}/sums", METRIC_SUMS)
     table = ParquetTable(spark, f"{scratch_dir}/metrics", TRIP_METRICS)
     _run_twice(spark, records, scratch_dir,
                lambda s, c: start_metrics_updates(s, sums, table, c, available_now=True))
