@@ -30,8 +30,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     local = tempfile.mkdtemp(prefix="ridewatch-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set(CHECKPOINT_CONF, local)
-    return local
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
