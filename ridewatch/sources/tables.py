@@ -152,6 +152,12 @@ class ParquetTable:
         """Add rows to the current version as a new segment."""
         self._write(df, f"{self._dir(self.current_version())}/segment=append-{uuid.uuid4().hex}")
 
+    def drop_version(self, version: int) -> None:
+        """Delete one version folder; callers pass only versions they wrote in this run."""
+        fs, p = _fs(self.spark, self._dir(version))
+        if fs.exists(p):
+            fs.delete(p, True)
+
     # -- id high-water mark -------------------------------------------------
     def _high_water_path(self) -> str:
         return f"{self.path}/_id_high_water"

@@ -28,9 +28,20 @@ def windowed_counts(records: DataFrame, window: str = "5 minutes",
 
 def start_live_counts(records: DataFrame, table: ParquetTable, checkpoint: str,
                       available_now: bool = False, window: str = "5 minutes") -> StreamingQuery:
-    """Keep a table of exact counts, replaced with the updated totals each batch."""
+    """Keep a table of exact counts, replaced with the updated totals each batch.
+
+    Batch ``b`` writes version ``b + 1``; the running query removes versions
+    it wrote earlier than the last two.
+    """
+    written: list[int] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.replace(batch)
+        table.replace(batch, version=batch_id + 1)
+        if batch_id + 1 not in written:
+            written.append(batch_id + 1)
+        for old in written[:-2]:
+            table.drop_version(old)
+        del written[:-2]
 
     writer = (windowed_counts(records, window).writeStream.outputMode("complete")
               .foreachBatch(write).option("checkpointLocation", checkpoint))

@@ -125,3 +125,16 @@ def test_batch_ids_do_not_collide_across_batches(spark):
     rows = spark.range(0, 3000).repartition(300)
     ids = [r.id for b in range(3) for r in batch_ids(rows, b).select("id").collect()]
     assert len(ids) == len(set(ids)) == 9000
+
+
+def test_running_stream_keeps_two_versions(spark, records, scratch_dir):
+    landing, checkpoint = f"{scratch_dir}/landing", f"{scratch_dir}/checkpoint"
+    _land(records, landing, range(WAVES))
+    sums = ParquetTable(spark, f"{scratch_dir}/sums", METRIC_SUMS)
+    table = ParquetTable(spark, f"{scratch_dir}/metrics", TRIP_METRICS)
+    q = start_metrics_updates(record_stream(spark, landing, max_files_per_trigger=1), sums, table,
+                              checkpoint, available_now=True)
+    q.awaitTermination()
+    assert sums.versions() == table.versions() == [WAVES - 1, WAVES]
+    want = metrics.daily_metrics(parse_records(records, keep=())).collect()
+    assert same_rows(table.read().collect(), want)
