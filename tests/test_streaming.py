@@ -138,3 +138,10 @@ def test_running_stream_keeps_two_versions(spark, records, scratch_dir):
     assert sums.versions() == table.versions() == [WAVES - 1, WAVES]
     want = metrics.daily_metrics(parse_records(records, keep=())).collect()
     assert same_rows(table.read().collect(), want)
+
+
+def test_bounded_dedupe_runs(spark, records, scratch_dir):
+    sink = f"{scratch_dir}/payloads"
+    _run_twice(spark, records, scratch_dir,
+               lambda s, c: start_dedupe(s, sink, c, available_now=True, state_horizon="30 days"))
+    assert spark.read.parquet(sink).count() == records.select("value").distinct().count()
