@@ -137,3 +137,16 @@ def test_quarantine_matches_python(spark, data_root, folder):
     records = batch._table(spark, str(path), "ride_messages")
     got = {(r.partition, r.offset): r.reason for r in rejected_records(classify_records(records)).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_round_trip_keeps_every_stored_event(spark, data_root, folder):
+    from pyspark.sql import functions as F
+    from ridewatch.schemas import EVENT_COLUMNS
+    path = str(data_root / folder)
+    stored = batch._table(spark, path, "trip_events")
+    back = batch.publish_parse_roundtrip(spark, path)
+    joined = stored.alias("a").join(back.alias("b"), "id", "full_outer")
+    assert joined.count() == stored.count()
+    for c in EVENT_COLUMNS:
+        assert joined.where(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))).count() == 0, c

@@ -145,3 +145,15 @@ def test_bounded_dedupe_runs(spark, records, scratch_dir):
     _run_twice(spark, records, scratch_dir,
                lambda s, c: start_dedupe(s, sink, c, available_now=True, state_horizon="30 days"))
     assert spark.read.parquet(sink).count() == records.select("value").distinct().count()
+
+
+def test_watermarked_counts_never_overcount(spark, records, scratch_dir):
+    from ridewatch.streaming.monitor import start_final_counts
+    sink = f"{scratch_dir}/counts"
+    _run_twice(spark, records, scratch_dir,
+               lambda s, c: start_final_counts(s, sink, c, watermark="10 minutes", available_now=True))
+    exact = {(r.window_start, r.city, r.event_type): r.events for r in windowed_counts(records).collect()}
+    emitted = spark.read.parquet(sink).collect()
+    keys = [(r.window_start, r.city, r.event_type) for r in emitted]
+    assert len(keys) == len(set(keys))
+    assert all(r.events <= exact[(r.window_start, r.city, r.event_type)] for r in emitted)
