@@ -24,6 +24,8 @@ join.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,12 +77,34 @@ def sudden_jump_fires(start_lat, start_lon, end_lat, end_lon,
            (F.abs(end_lon - start_lon) > F.lit(max_degrees))
 
 
-def _alerts_from_hits(hits: DataFrame, detected_at) -> DataFrame:
+@dataclass(frozen=True)
+class FraudRule:
+    """A rule: its alert type, its description and a predicate over one pair.
+
+    ``fires`` receives the columns of ``pairs.completed_pairs`` (trip_id,
+    driver_id, start_ts, start_lat, start_lon, end_ts, end_lat, end_lon,
+    duration_s) and returns a boolean Column; NULL counts as not firing.
+    """
+    alert_type: str
+    description: str
+    fires: Callable[[DataFrame], Column]
+
+
+def default_rules(min_seconds: int = DEFAULT_MIN_SECONDS,
+                  max_degrees: float = DEFAULT_MAX_DEGREES) -> list[FraudRule]:
+    """The three standard rules with their thresholds as parameters."""
+    return [
+        FraudRule(*STATIC_GPS, lambda p: static_gps_fires(p.start_lat, p.start_lon, p.end_lat, p.end_lon)),
+        FraudRule(*SHORT_TRIP, lambda p: short_trip_fires(p.duration_s, min_seconds)),
+        FraudRule(*SUDDEN_JUMP, lambda p: sudden_jump_fires(p.start_lat, p.start_lon, p.end_lat,
+                                                            p.end_lon, max_degrees)),
+    ]
+
+
+def _alerts_from_hits(hits: DataFrame, detected_at, extra_labels=()) -> DataFrame:
     """(trip_id, alert_type, driver_id) candidate rows -> one alert per key."""
-    labels = F.create_map(
-        F.lit(STATIC_GPS[0]), F.lit(STATIC_GPS[1]),
-        F.lit(SHORT_TRIP[0]), F.lit(SHORT_TRIP[1]),
-        F.lit(SUDDEN_JUMP[0]), F.lit(SUDDEN_JUMP[1]))
+    pairs = [STATIC_GPS, SHORT_TRIP, SUDDEN_JUMP, *extra_labels]
+    labels = F.create_map(*[F.lit(x) for pair in pairs for x in pair])
     return (hits.groupBy("trip_id", "alert_type")
             .agg(F.min("driver_id").alias("driver_id"))
             .select("trip_id", "driver_id", "alert_type",
@@ -136,12 +160,15 @@ def detect_fraud(events: DataFrame, detected_at=None,
                  min_seconds: int = DEFAULT_MIN_SECONDS,
                  max_degrees: float = DEFAULT_MAX_DEGREES,
                  rules=("Static GPS", "Short Trip", "Sudden Jump"),
-                 extremes: DataFrame | None = None) -> DataFrame:
+                 extremes: DataFrame | None = None,
+                 extra_rules: tuple[FraudRule, ...] = ()) -> DataFrame:
     """All alerts: one row per (trip_id, alert_type) over the whole event history.
 
     Columns: trip_id, driver_id, alert_type, description, timestamp.
-    ``extremes`` may pass in a precomputed per-trip end summary (see
-    ``end_extremes``) shared with other jobs.
+    ``rules`` names the standard rules to apply; ``extra_rules`` adds custom
+    ``FraudRule``s, evaluated on the pair join. ``extremes`` may pass in a
+    precomputed per-trip end summary (see ``end_extremes``) shared with
+    other jobs.
     """
     parts = []
     if STATIC_GPS[0] in rules:
@@ -149,10 +176,19 @@ def detect_fraud(events: DataFrame, detected_at=None,
     if SHORT_TRIP[0] in rules or SUDDEN_JUMP[0] in rules:
         dj = _duration_and_jump_hits(events, min_seconds, max_degrees, extremes)
         parts.append(dj.where(F.col("alert_type").isin(list(rules))))
+    if extra_rules:
+        p = completed_pairs(events)
+        fired = F.filter(F.array(*[F.when(F.coalesce(r.fires(p), F.lit(False)), F.lit(r.alert_type))
+                                   for r in extra_rules]), lambda x: x.isNotNull())
+        parts.append(p.select("trip_id", "driver_id", F.explode(fired).alias("alert_type"))
+                     .select("trip_id", "alert_type", "driver_id"))
+    if not parts:
+        raise ValueError("no rule selected")
     hits = parts[0]
-    for p in parts[1:]:
-        hits = hits.unionByName(p)
-    return _alerts_from_hits(hits, detected_at)
+    for part in parts[1:]:
+        hits = hits.unionByName(part)
+    return _alerts_from_hits(hits, detected_at,
+                             [(r.alert_type, r.description) for r in extra_rules])
 
 
 def static_gps_alerts(events: DataFrame, detected_at=None) -> DataFrame:
@@ -173,23 +209,21 @@ def sudden_jump_alerts(events: DataFrame, detected_at=None,
 
 
 def rule_hit_counts(events: DataFrame, min_seconds: int = DEFAULT_MIN_SECONDS,
-                    max_degrees: float = DEFAULT_MAX_DEGREES) -> DataFrame:
+                    max_degrees: float = DEFAULT_MAX_DEGREES,
+                    rules: list[FraudRule] | None = None) -> DataFrame:
     """Pairs each rule fires on, before alerts are reduced to one per trip.
 
-    Always three rows; a rule with no hit counts 0. The counts are taken in
-    the same stage as the pair join, so pairs are never stored.
+    One row per rule (the three standard ones by default); a rule with no
+    hit counts 0. The counts are taken in the same stage as the pair join,
+    so pairs are never stored.
     """
+    rules = rules if rules is not None else default_rules(min_seconds, max_degrees)
     p = completed_pairs(events)
-    counts = p.agg(
-        F.count_if(F.coalesce(static_gps_fires(p.start_lat, p.start_lon, p.end_lat, p.end_lon),
-                              F.lit(False))).alias("s"),
-        F.count_if(F.coalesce(short_trip_fires(p.duration_s, min_seconds), F.lit(False))).alias("t"),
-        F.count_if(F.coalesce(sudden_jump_fires(p.start_lat, p.start_lon, p.end_lat, p.end_lon,
-                                                max_degrees), F.lit(False))).alias("j"))
-    return counts.select(F.inline(F.array(
-        F.struct(F.lit(STATIC_GPS[0]).alias("alert_type"), F.col("s").cast("bigint").alias("hits")),
-        F.struct(F.lit(SHORT_TRIP[0]).alias("alert_type"), F.col("t").cast("bigint").alias("hits")),
-        F.struct(F.lit(SUDDEN_JUMP[0]).alias("alert_type"), F.col("j").cast("bigint").alias("hits")))))
+    counts = p.agg(*[F.count_if(F.coalesce(r.fires(p), F.lit(False))).alias(f"r{i}")
+                     for i, r in enumerate(rules)])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(r.alert_type).alias("alert_type"), F.col(f"r{i}").cast("bigint").alias("hits"))
+        for i, r in enumerate(rules)])))
 
 
 def first_detections(alerts: DataFrame) -> DataFrame:

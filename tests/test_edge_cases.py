@@ -79,3 +79,16 @@ def test_kpi_rounding_half_even(spark):
 def test_kpi_zero_trips(spark):
     m = spark.createDataFrame([("A", D(2024, 1, 1), 0, None, 1)], TRIP_METRICS)
     assert tuple(reports.latest_kpis(m).first()) == (D(2024, 1, 1), 0, 0.0, 1)
+
+
+def test_custom_rule(spark):
+    # A made-up extra rule: trips whose end lies south of the start.
+    south = fraud.FraudRule("Heads South", "Ended south of the start", lambda p: p.end_lat < p.start_lat)
+    alerts = fraud.detect_fraud(edge_events(spark), rules=(), extra_rules=(south,)).collect()
+    assert {(r.trip_id, r.description) for r in alerts} == set()
+    north = fraud.FraudRule("Heads North", "Ended north of the start", lambda p: p.end_lat > p.start_lat)
+    got = {r.trip_id for r in fraud.detect_fraud(edge_events(spark), rules=(), extra_rules=(north,)).collect()}
+    assert got == {"normal", "s59", "s60", "deg1", "jump", "negative", "midnight", "dup"}
+    hits = {r.alert_type: r.hits for r in fraud.rule_hit_counts(
+        edge_events(spark), rules=[*fraud.default_rules(), north]).collect()}
+    assert hits["Static GPS"] == 3 and hits["Heads North"] == 11  # dup: 2 starts x 2 ends
