@@ -6,24 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridewatch.operators.fraud import (
-    DEFAULT_MAX_DEGREES, DEFAULT_MIN_SECONDS, short_trip_fires, static_gps_fires, sudden_jump_fires,
-)
+from ridewatch.operators.fraud import DEFAULT_MAX_DEGREES, DEFAULT_MIN_SECONDS, FraudRule, default_rules
 from ridewatch.operators.messages import parse_records
 from ridewatch.operators.pairs import duration_seconds, trip_ends, trip_starts
-from ridewatch.schemas import SHORT_TRIP, STATIC_GPS, SUDDEN_JUMP
 
 
 def streaming_alerts(records: DataFrame, min_seconds: int = DEFAULT_MIN_SECONDS,
                      max_degrees: float = DEFAULT_MAX_DEGREES,
-                     state_horizon: str | None = None) -> DataFrame:
+                     state_horizon: str | None = None,
+                     rules: list[FraudRule] | None = None) -> DataFrame:
     """Alerts raised by a stream-stream join of starts and ends on trip_id.
 
     Starts and ends are paired however late either arrives (no lateness
-    cut, so both join sides keep every event in state), the three rules run
-    on each new pair, and deduplication on (trip_id, alert_type) emits each
-    alert once. ``timestamp`` is the emission time; ``driver_id`` is the
-    driver of the first firing start seen.
+    cut, so both join sides keep every event in state), the rules (the
+    standard three by default) run on each new pair, and deduplication on
+    (trip_id, alert_type) emits each alert once. ``timestamp`` is the
+    emission time; ``driver_id`` is the driver of the first firing start.
 
     ``state_horizon`` (for example ``"2 days"``) bounds the state for long
     runs: events are watermarked by that delay, an end pairs only with starts
@@ -31,39 +29,34 @@ def streaming_alerts(records: DataFrame, min_seconds: int = DEFAULT_MIN_SECONDS,
     later than the horizon are then dropped, so this trades exactness for
     bounded state and is off by default.
     """
+    rules = rules if rules is not None else default_rules(min_seconds, max_degrees)
     events = parse_records(records, keep=())
     if state_horizon:
         events = events.where(F.col("timestamp").isNotNull()).withWatermark("timestamp", state_horizon)
     starts = trip_starts(events).where(F.col("trip_id").isNotNull()).select(
-        F.col("trip_id").alias("s_trip"), "driver_id", F.col("timestamp").alias("s_ts"),
-        F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"))
+        "trip_id", "driver_id", F.col("timestamp").alias("start_ts"),
+        F.col("lat").alias("start_lat"), F.col("lon").alias("start_lon"))
     ends = trip_ends(events).where(F.col("trip_id").isNotNull()).select(
-        F.col("trip_id").alias("e_trip"), F.col("timestamp").alias("e_ts"),
-        F.col("lat").alias("e_lat"), F.col("lon").alias("e_lon"))
-    condition = F.col("s_trip") == F.col("e_trip")
+        F.col("trip_id").alias("end_trip"), F.col("timestamp").alias("end_ts"),
+        F.col("lat").alias("end_lat"), F.col("lon").alias("end_lon"))
+    condition = F.col("trip_id") == F.col("end_trip")
     if state_horizon:
         span = F.expr(f"INTERVAL {state_horizon}")
-        condition = condition & F.col("e_ts").between(F.col("s_ts") - span, F.col("s_ts") + span)
-    pairs = starts.join(ends, condition, "inner")
-    s_lat, s_lon, e_lat, e_lon = (F.col(c) for c in ("s_lat", "s_lon", "e_lat", "e_lon"))
-    fired = F.filter(F.array(
-        F.when(F.coalesce(static_gps_fires(s_lat, s_lon, e_lat, e_lon), F.lit(False)),
-               F.struct(F.lit(STATIC_GPS[0]).alias("t"), F.lit(STATIC_GPS[1]).alias("d"))),
-        F.when(F.coalesce(short_trip_fires(duration_seconds(F.col("s_ts"), F.col("e_ts")), min_seconds),
-                          F.lit(False)),
-               F.struct(F.lit(SHORT_TRIP[0]).alias("t"), F.lit(SHORT_TRIP[1]).alias("d"))),
-        F.when(F.coalesce(sudden_jump_fires(s_lat, s_lon, e_lat, e_lon, max_degrees), F.lit(False)),
-               F.struct(F.lit(SUDDEN_JUMP[0]).alias("t"), F.lit(SUDDEN_JUMP[1]).alias("d")))),
-        lambda x: x.isNotNull())
-    hits = pairs.select(F.col("s_trip").alias("trip_id"), "driver_id", "s_ts",
-                        F.explode(fired).alias("h"))
-    alerts = hits.select("trip_id", "driver_id", "s_ts", F.col("h.t").alias("alert_type"),
+        condition = condition & F.col("end_ts").between(F.col("start_ts") - span, F.col("start_ts") + span)
+    pairs = starts.join(ends, condition, "inner").withColumn(
+        "duration_s", duration_seconds(F.col("start_ts"), F.col("end_ts")))
+    fired = F.filter(F.array(*[
+        F.when(F.coalesce(r.fires(pairs), F.lit(False)),
+               F.struct(F.lit(r.alert_type).alias("t"), F.lit(r.description).alias("d")))
+        for r in rules]), lambda x: x.isNotNull())
+    hits = pairs.select("trip_id", "driver_id", "start_ts", F.explode(fired).alias("h"))
+    alerts = hits.select("trip_id", "driver_id", "start_ts", F.col("h.t").alias("alert_type"),
                          F.col("h.d").alias("description"))
     if state_horizon:
         alerts = alerts.dropDuplicatesWithinWatermark(["trip_id", "alert_type"])
     else:
         alerts = alerts.dropDuplicates(["trip_id", "alert_type"])
-    return alerts.drop("s_ts").withColumn("timestamp", F.current_timestamp())
+    return alerts.drop("start_ts").withColumn("timestamp", F.current_timestamp())
 
 
 def start_alerting(records: DataFrame, sink_path: str, checkpoint: str,
