@@ -49,25 +49,23 @@ def event_type_profile(events: DataFrame) -> DataFrame:
 def copy_groups(events: DataFrame) -> DataFrame:
     """Events grouped by all eight value columns (NULL = NULL, NaN = NaN).
 
-    Columns: the eight values, ``copies`` (group size), ``min_id`` and
-    ``first`` (the stored row with the smallest id, unchanged).
+    Columns: the eight values, ``copies`` (group size) and ``min_id``. As
+    copies agree in every value column, the group key is the first stored
+    copy's values, so only ids are aggregated (a hash aggregation).
     """
     return events.groupBy(*EVENT_COLUMNS).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min("id").alias("min_id"),
-        F.min_by(F.struct("id", *EVENT_COLUMNS), F.col("id")).alias("first"))
+        F.count(F.lit(1)).alias("copies"), F.min("id").alias("min_id"))
 
 
 def duplicate_event_groups(events: DataFrame) -> DataFrame:
     """Groups of two or more stored events equal in every column but id."""
     return (copy_groups(events).where(F.col("copies") >= 2)
-            .select("min_id", *[F.col("first")[c].alias(c) for c in EVENT_COLUMNS],
-                    F.col("copies").cast("bigint").alias("copies")))
+            .select("min_id", *EVENT_COLUMNS, F.col("copies").cast("bigint").alias("copies")))
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
     """The event table with repeats removed, keeping each first stored copy."""
-    return copy_groups(events).select(*[F.col("first")[c].alias(c) for c in ["id", *EVENT_COLUMNS]])
+    return copy_groups(events).select(F.col("min_id").alias("id"), *EVENT_COLUMNS)
 
 
 def event_quality_daily(events: DataFrame) -> DataFrame:
