@@ -4,6 +4,8 @@
     python -m ridewatch daily_city_metrics /data/tables --show 20
     python -m ridewatch refresh_alerts_and_metrics /data/tables --cluster
     python -m ridewatch detect_fraud_alerts /data/tables --output /data/out/alerts
+    python -m ridewatch backfill_metrics_date_range /data/tables \
+        --param date_from=2026-04-01 --param date_to=2026-04-07
 
 The data folder holds the named input tables as Parquet. ``--output`` writes
 the result as Parquet (replacing that folder); otherwise rows are shown.
@@ -30,6 +32,25 @@ def available() -> dict:
     return found
 
 
+def _value(text: str):
+    for kind in (int, float):
+        try:
+            return kind(text)
+        except ValueError:
+            pass
+    return text
+
+
+def _params(pairs: list[str]) -> dict:
+    out = {}
+    for pair in pairs:
+        name, sep, value = pair.partition("=")
+        if not sep:
+            raise SystemExit(f"--param expects name=value, got {pair!r}")
+        out[name] = _value(value)
+    return out
+
+
 def main(argv: list[str] | None = None) -> int:
     jobs = available()
     parser = argparse.ArgumentParser(prog="python -m ridewatch", description=__doc__,
@@ -41,16 +62,20 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to show without --output")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     parser.add_argument("--cluster", action="store_true", help="use the large-cluster settings")
+    parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                        help="job parameter, e.g. date_from=2026-04-01 or k=20 (repeatable)")
     args = parser.parse_args(argv)
     if args.list:
         for name, fn in sorted(jobs.items()):
-            print(f"{name}: {(inspect.getdoc(fn) or '').splitlines()[0]}")
+            extra = [p for p in inspect.signature(fn).parameters if p not in ("spark", "data_dir")]
+            options = f" [{', '.join(extra)}]" if extra else ""
+            print(f"{name}{options}: {(inspect.getdoc(fn) or '').splitlines()[0]}")
         return 0
     if not args.query or not args.data_dir:
         parser.error("a query and a data folder are required")
     from ridewatch.session import build_session
     spark = build_session(f"ridewatch-{args.query}", args.master, cluster=args.cluster)
-    result = jobs[args.query](spark, args.data_dir)
+    result = jobs[args.query](spark, args.data_dir, **_params(args.param))
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -14,3 +14,11 @@ def test_runs_a_query_to_parquet(spark, data_root, scratch_dir):
     out = f"{scratch_dir}/metrics"
     assert main(["daily_city_metrics", str(data_root / "sf0.001"), "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_passes_parameters(spark, data_root, scratch_dir, capsys):
+    out = f"{scratch_dir}/top"
+    assert main(["top_drivers_by_alerts", str(data_root / "sf0.01"), "--param", "k=5", "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 5
+    main(["--list"])
+    assert "top_drivers_by_alerts [k]:" in capsys.readouterr().out
