@@ -164,7 +164,7 @@ def test_catalog_tables_declared_once(spark, scratch_dir):
     names = declare_catalog_tables(spark, scratch_dir, database="rides_test")
     assert len(names) == 3
     declare_catalog_tables(spark, scratch_dir, database="rides_test")
-    cols = [c.name for c in spark.catalog.listColumns("trip_metrics", "rides_test")]
+    cols = [c.name for c in spark.catalog.listColumns("rides_test.trip_metrics")]
     assert cols == ["city", "event_date", "total_trips", "avg_trip_duration", "cancellations"]
     assert spark.table("rides_test.trip_events").count() == 0
 
