@@ -64,3 +64,24 @@ def test_alerts_equal_pairs_under_a_hot_trip(spark):
     fast = {(r.trip_id, r.alert_type, r.driver_id) for r in fraud.detect_fraud(ev).collect()}
     assert fast == naive
     assert ("hot", "Sudden Jump", "d0") in fast
+
+
+def test_trip_with_four_hundred_million_pairs(spark):
+    # Made-up events: one trip with 20,000 starts and 20,000 ends, i.e. 4e8
+    # pairs, which the metrics and alerts must handle without pairing rows.
+    n = 20_000
+    base = F.lit("2026-03-01 10:00:00").cast("timestamp")
+    ids = spark.range(0, 2 * n)
+    events = ids.select(
+        F.col("id"),
+        F.when(F.col("id") < n, "trip_started").otherwise("trip_ended").alias("event_type"),
+        F.lit("hot").alias("trip_id"), F.lit("r").alias("rider_id"),
+        F.concat(F.lit("d"), (F.col("id") % 97).cast("string")).alias("driver_id"),
+        F.lit("Big").alias("city"),
+        F.when(F.col("id") < n, base).otherwise(base + F.expr("INTERVAL 30 SECONDS")).alias("timestamp"),
+        F.lit(10.0).alias("lat"), F.lit(20.0).alias("lon"))
+    (row,) = metrics.daily_metrics(events).collect()
+    assert (row.total_trips, row.cancellations) == (n * n, 0)
+    assert row.avg_trip_duration == 0.5
+    alerts = {(r.alert_type, r.driver_id) for r in fraud.detect_fraud(events).collect()}
+    assert alerts == {("Static GPS", "d0"), ("Short Trip", "d0")}
