@@ -4,7 +4,8 @@ Each reads its named input tables from ``data_dir`` (``trip_events``,
 ``trip_alerts``, ``trip_metrics``, ``ride_messages``, ``trip_requests``,
 ``cities``), runs the operators and returns a DataFrame. Jobs that maintain
 tables write them to a fresh warehouse folder under the session's
-checkpoint folder and return the table as written.
+checkpoint folder and return the table as written. Reading a table sets the
+session time zone to UTC, the zone of every stored time.
 """
 
 from __future__ import annotations
