@@ -157,3 +157,22 @@ def test_watermarked_counts_never_overcount(spark, records, scratch_dir):
     keys = [(r.window_start, r.city, r.event_type) for r in emitted]
     assert len(keys) == len(set(keys))
     assert all(r.events <= exact[(r.window_start, r.city, r.event_type)] for r in emitted)
+
+
+def test_metrics_with_a_wide_state_horizon_stay_exact(spark, records, scratch_dir):
+    sums = ParquetTable(spark, f"{scratch_dir}/sums", METRIC_SUMS)
+    table = ParquetTable(spark, f"{scratch_dir}/metrics", TRIP_METRICS)
+    _run_twice(spark, records, scratch_dir,
+               lambda s, c: start_metrics_updates(s, sums, table, c, available_now=True,
+                                                  state_horizon="3650 days"))
+    timed = parse_records(records, keep=()).where(F.col("timestamp").isNotNull())
+    assert same_rows(table.read().collect(), metrics.daily_metrics(timed).collect())
+
+
+def test_metrics_with_a_short_state_horizon_run(spark, records, scratch_dir):
+    sums = ParquetTable(spark, f"{scratch_dir}/sums", METRIC_SUMS)
+    table = ParquetTable(spark, f"{scratch_dir}/metrics", TRIP_METRICS)
+    _run_twice(spark, records, scratch_dir,
+               lambda s, c: start_metrics_updates(s, sums, table, c, available_now=True,
+                                                  state_horizon="10 minutes"))
+    assert table.read().count() > 0
