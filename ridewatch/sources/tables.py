@@ -234,3 +234,21 @@ def declare_catalog_tables(spark: SparkSession, root: str, database: str | None
                   f"LOCATION '{location}'")
         names.append(f"{prefix}`{name}`")
     return names
+
+
+def store_bucketed_events(events: DataFrame, table_name: str, buckets: int = 4096) -> DataFrame:
+    """Store events as a catalog table bucketed and sorted by trip_id; return it.
+
+    Jobs reading this table pair starts with ends and aggregate per trip
+    without shuffling: the daily metrics need one shuffle (the final per-group
+    sums) instead of four, the fraud rules three instead of six. Rows are
+    first grouped into one task per bucket so each bucket is one file per
+    write. A single trip holding a large share of all rows makes its bucket
+    a straggler; there the unbucketed layout, whose shuffles AQE can split,
+    is the better choice.
+    """
+    (events.repartition(buckets, "trip_id")
+     .write.mode("overwrite").format("parquet")
+     .bucketBy(buckets, "trip_id").sortBy("trip_id")
+     .saveAsTable(table_name))
+    return events.sparkSession.table(table_name)

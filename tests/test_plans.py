@@ -57,3 +57,18 @@ def test_hotspots_limit_per_city_before_shuffle(events):
     from ridewatch.operators.geo import pickup_hotspots
     plan = pickup_hotspots(events)._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_bucketed_events_pair_without_shuffles(spark, events):
+    from ridewatch.sources.tables import store_bucketed_events
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        bucketed = store_bucketed_events(events, "events_by_trip", buckets=8)
+        plain = metrics.daily_metrics(events)
+        fast = metrics.daily_metrics(bucketed)
+        assert sorted(map(tuple, fast.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+        final = fast._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert final.count("Exchange hashpartitioning") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
