@@ -340,7 +340,7 @@ def replay_trips_end_to_end(spark, data_dir, detected_at=DETECTED_AT):
     publish_values(encoded, target)
     events_table = wh.events()
     jobs.ingest_records(read_published(spark, target), events_table)
-    jobs.refresh(events_table.read(), wh.alerts(), wh.metrics(), detected_at).collect()
+    jobs.refresh(events_table.read(), wh.alerts(), wh.metrics(), detected_at)
     return wh.metrics().read()
 
 
