@@ -149,10 +149,11 @@ def _duration_and_jump_hits(events: DataFrame, min_seconds: int, max_degrees: fl
         | _beyond(F.col("min_end_lat") - F.col("s_lat"), max_degrees)
         | _beyond(F.col("max_end_lon") - F.col("s_lon"), max_degrees)
         | _beyond(F.col("min_end_lon") - F.col("s_lon"), max_degrees), F.lit(False))
-    fired = F.filter(F.array(F.when(short, F.lit(SHORT_TRIP[0])),
-                             F.when(jump, F.lit(SUDDEN_JUMP[0]))), lambda x: x.isNotNull())
+    # Explode then drop NULLs (rather than a lambda filter) to stay in generated code.
+    fired = F.array(F.when(short, F.lit(SHORT_TRIP[0])), F.when(jump, F.lit(SUDDEN_JUMP[0])))
     return (j.where(short | jump)
             .select("trip_id", "driver_id", F.explode(fired).alias("alert_type"))
+            .where(F.col("alert_type").isNotNull())
             .select("trip_id", "alert_type", "driver_id"))
 
 
@@ -178,9 +179,10 @@ def detect_fraud(events: DataFrame, detected_at=None,
         parts.append(dj.where(F.col("alert_type").isin(list(rules))))
     if extra_rules:
         p = completed_pairs(events)
-        fired = F.filter(F.array(*[F.when(F.coalesce(r.fires(p), F.lit(False)), F.lit(r.alert_type))
-                                   for r in extra_rules]), lambda x: x.isNotNull())
+        fired = F.array(*[F.when(F.coalesce(r.fires(p), F.lit(False)), F.lit(r.alert_type))
+                          for r in extra_rules])
         parts.append(p.select("trip_id", "driver_id", F.explode(fired).alias("alert_type"))
+                     .where(F.col("alert_type").isNotNull())
                      .select("trip_id", "alert_type", "driver_id"))
     if not parts:
         raise ValueError("no rule selected")

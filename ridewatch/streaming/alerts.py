@@ -45,11 +45,12 @@ def streaming_alerts(records: DataFrame, min_seconds: int = DEFAULT_MIN_SECONDS,
         condition = condition & F.col("end_ts").between(F.col("start_ts") - span, F.col("start_ts") + span)
     pairs = starts.join(ends, condition, "inner").withColumn(
         "duration_s", duration_seconds(F.col("start_ts"), F.col("end_ts")))
-    fired = F.filter(F.array(*[
+    fired = F.array(*[
         F.when(F.coalesce(r.fires(pairs), F.lit(False)),
                F.struct(F.lit(r.alert_type).alias("t"), F.lit(r.description).alias("d")))
-        for r in rules]), lambda x: x.isNotNull())
-    hits = pairs.select("trip_id", "driver_id", "start_ts", F.explode(fired).alias("h"))
+        for r in rules])
+    hits = (pairs.select("trip_id", "driver_id", "start_ts", F.explode(fired).alias("h"))
+            .where(F.col("h").isNotNull()))
     alerts = hits.select("trip_id", "driver_id", "start_ts", F.col("h.t").alias("alert_type"),
                          F.col("h.d").alias("description"))
     if state_horizon:
