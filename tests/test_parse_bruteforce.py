@@ -7,6 +7,8 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from ridewatch.plans import batch
 
@@ -150,3 +152,33 @@ def test_round_trip_keeps_every_stored_event(spark, data_root, folder):
     assert joined.count() == stored.count()
     for c in EVENT_COLUMNS:
         assert joined.where(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))).count() == 0, c
+
+
+# Made-up wire objects: random text, numbers and nulls in every field,
+# missing keys, extra keys and a variety of timestamp spellings.
+_any_text = st.one_of(st.none(), st.text(max_size=12), st.integers(-10**6, 10**6))
+_any_stamp = st.one_of(
+    st.none(), st.text(max_size=10),
+    st.tuples(st.integers(2000, 2030), st.integers(1, 12), st.integers(1, 28), st.integers(0, 23),
+              st.integers(0, 59), st.integers(0, 59), st.sampled_from(["", ".5", ".123456", ".1234567"]),
+              st.sampled_from(["", "Z", "+02:00", "-05:30"]), st.sampled_from(["T", " "]))
+    .map(lambda t: f"{t[0]:04d}-{t[1]:02d}-{t[2]:02d}{t[8]}{t[3]:02d}:{t[4]:02d}:{t[5]:02d}{t[6]}{t[7]}"))
+_any_coord = st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=False, width=64), st.text(max_size=4))
+_any_wire = st.fixed_dictionaries(
+    {}, optional={"event_type": _any_text, "trip_id": _any_text, "rider_id": _any_text, "driver_id": _any_text,
+                  "city": _any_text, "timestamp": _any_stamp, "extra": _any_text,
+                  "location": st.one_of(st.none(), st.fixed_dictionaries({}, optional={"lat": _any_coord,
+                                                                                      "lon": _any_coord}))})
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_any_wire, min_size=1, max_size=20))
+def test_random_messages_parse_like_python(spark, objects):
+    from ridewatch.schemas import TOPIC_RECORD
+    payloads = [json.dumps(o, ensure_ascii=bool(i % 2)).encode() for i, o in enumerate(objects)]
+    rows = [(None, p, "t", 0, i, dt.datetime(2026, 5, 1, tzinfo=UTC), 0) for i, p in enumerate(payloads)]
+    from ridewatch.operators.messages import parse_records
+    got = {r.offset: tuple(r)[2:] for r in parse_records(spark.createDataFrame(rows, TOPIC_RECORD)).collect()}
+    for i, p in enumerate(payloads):
+        want = decode(p)
+        assert all(_same(a, b) for a, b in zip(got[i], want)), (p, got[i], want)
