@@ -128,3 +128,24 @@ def test_encode_parse_round_trip(spark, events):
     for r in df.collect():
         for a, b in zip(tuple(r)[1:], back[r.id]):
             assert a == b or (isinstance(a, float) and math.isnan(a) and math.isnan(b)), EVENT_COLUMNS
+
+
+# Made-up events with arbitrary text and extreme doubles.
+wild = st.tuples(
+    st.one_of(st.none(), st.text(max_size=10)), st.one_of(st.none(), st.text(max_size=10)),
+    st.one_of(st.none(), st.text(max_size=10)),
+    st.one_of(st.none(), st.integers(min_value=-10**9, max_value=4 * 10**9).map(
+        lambda s: dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(microseconds=s * 1_000_003))),
+    st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=True)),
+    st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=True)))
+
+
+@SETTINGS
+@given(st.lists(wild, min_size=1, max_size=10))
+def test_round_trip_of_arbitrary_values(spark, values):
+    rows = [(i, t, trip, "r", "d", city, ts, lat, lon) for i, (t, trip, city, ts, lat, lon) in enumerate(values)]
+    df = spark.createDataFrame(rows, TRIP_EVENTS)
+    back = {r.id: tuple(r)[1:] for r in ev.decode_events(ev.encode_events(df)).collect()}
+    for r in df.collect():
+        for a, b in zip(tuple(r)[1:], back[r.id]):
+            assert a == b or (isinstance(a, float) and math.isnan(a) and math.isnan(b)), (r, back[r.id])
