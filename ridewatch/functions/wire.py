@@ -26,6 +26,23 @@ def is_json_object(text: Column) -> Column:
     return F.json_object_keys(F.regexp_replace(text, _NON_FINITE_LITERAL, "0")).isNotNull()
 
 
+# A non-finite literal written as a bare JSON token (not inside quotes).
+_BARE_NON_FINITE = {"NaN": r":\s*NaN\b", "Infinity": r":\s*\+?Infinity\b",
+                    "-Infinity": r":\s*-Infinity\b"}
+
+
+def _number_only(value: Column, text: Column) -> Column:
+    """Keep a parsed coordinate only if it was a JSON number.
+
+    The JSON reader also turns the quoted strings "NaN" and "Infinity" into
+    doubles; those are NULL here unless the payload holds the bare literal.
+    """
+    nan = F.isnan(value) & ~text.rlike(_BARE_NON_FINITE["NaN"])
+    pos = (value == F.lit(float("inf"))) & ~text.rlike(_BARE_NON_FINITE["Infinity"])
+    neg = (value == F.lit(float("-inf"))) & ~text.rlike(_BARE_NON_FINITE["-Infinity"])
+    return F.when(F.coalesce(nan | pos | neg, F.lit(False)), F.lit(None).cast("double")).otherwise(value)
+
+
 def parse_wire_event(text: Column) -> Column:
     """Parse JSON text into a struct of the eight flat event columns.
 
@@ -44,8 +61,8 @@ def parse_wire_event(text: Column) -> Column:
         data["driver_id"].alias("driver_id"),
         data["city"].alias("city"),
         parse_iso_timestamp(data["timestamp"]).alias("timestamp"),
-        data["location"]["lat"].alias("lat"),
-        data["location"]["lon"].alias("lon"),
+        _number_only(data["location"]["lat"], text).alias("lat"),
+        _number_only(data["location"]["lon"], text).alias("lon"),
     ]
     null_event = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in [
         *WIRE_EVENT.fields[:5]]],
@@ -67,11 +84,13 @@ def with_wire_event(df: DataFrame, text: Column, keep=(), event: str = "_event")
                            F.from_json(F.col("_wire_text"), WIRE_EVENT, {"mode": "PERMISSIVE"})
                            .alias("_wire_data"))
     d = F.col("_wire_data")
+    text_col = F.col("_wire_text")
     fields = F.struct(
         d["event_type"].alias("event_type"), d["trip_id"].alias("trip_id"),
         d["rider_id"].alias("rider_id"), d["driver_id"].alias("driver_id"), d["city"].alias("city"),
         parse_iso_timestamp(d["timestamp"]).alias("timestamp"),
-        d["location"]["lat"].alias("lat"), d["location"]["lon"].alias("lon"))
+        _number_only(d["location"]["lat"], text_col).alias("lat"),
+        _number_only(d["location"]["lon"], text_col).alias("lon"))
     return parsed.select(*keep, "_wire_text",
                          F.when(F.col("_wire_object"), fields).alias(event))
 

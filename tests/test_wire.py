@@ -39,7 +39,10 @@ def test_variants_keep_other_fields(spark):
                 GOOD.replace('"trip_id":"t1"', '"trip_id":7'),
                 GOOD.replace('"city":"A"', '"city":"A","extra":"x"'),
                 GOOD.replace("2024-03-01T10:00:00.123456", "1709287200"),
-                GOOD.replace("2024-03-01T10:00:00.123456", "2024-03-01 10:00:00Z")]
+                GOOD.replace("2024-03-01T10:00:00.123456", "2024-03-01 10:00:00Z"),
+                GOOD.replace('"lat":10.5', '"lat":"NaN"'),
+                GOOD.replace('"lat":10.5', '"lat":Infinity'),
+                GOOD.replace('"lon":20.25', '"lon":"-Infinity"')]
     rows = _parse(spark, variants)
     assert rows[0][5] == dt.datetime(2024, 3, 1, 10)
     assert rows[1][5] == dt.datetime(2024, 3, 1, 8)
@@ -51,6 +54,9 @@ def test_variants_keep_other_fields(spark):
     assert rows[7][4] == "A"
     assert rows[8][5] is None
     assert rows[9][5] == dt.datetime(2024, 3, 1, 10)
+    assert rows[10][6] is None and rows[10][7] == 20.25
+    assert rows[11][6] == float("inf")
+    assert rows[12][7] is None and rows[12][6] == 10.5
 
 
 def test_malformed_gives_all_null(spark):
