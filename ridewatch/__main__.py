@@ -1,6 +1,7 @@
 """Run one query or job from the command line.
 
     python -m ridewatch --list
+    python -m ridewatch daily_city_metrics /data/tables --explain
     python -m ridewatch daily_city_metrics /data/tables --show 20
     python -m ridewatch refresh_alerts_and_metrics /data/tables --cluster
     python -m ridewatch detect_fraud_alerts /data/tables --output /data/out/alerts
@@ -62,6 +63,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to show without --output")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     parser.add_argument("--cluster", action="store_true", help="use the large-cluster settings")
+    parser.add_argument("--explain", action="store_true",
+                        help="print the formatted physical plan of the result instead of its rows")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
                         help="job parameter, e.g. date_from=2026-04-01 or k=20 (repeatable)")
     args = parser.parse_args(argv)
@@ -76,7 +79,9 @@ def main(argv: list[str] | None = None) -> int:
     from ridewatch.session import build_session
     spark = build_session(f"ridewatch-{args.query}", args.master, cluster=args.cluster)
     result = jobs[args.query](spark, args.data_dir, **_params(args.param))
-    if args.output:
+    if args.explain:
+        result.explain("formatted")
+    elif args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:
         result.show(args.show, truncate=False)

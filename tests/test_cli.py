@@ -22,3 +22,8 @@ def test_passes_parameters(spark, data_root, scratch_dir, capsys):
     assert spark.read.parquet(out).count() == 5
     main(["--list"])
     assert "top_drivers_by_alerts [k]:" in capsys.readouterr().out
+
+
+def test_explains_a_plan(data_root, capsys):
+    assert main(["daily_city_metrics", str(data_root / "sf0.001"), "--explain"]) == 0
+    assert "Physical Plan" in capsys.readouterr().out
