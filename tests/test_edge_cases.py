@@ -92,3 +92,9 @@ def test_custom_rule(spark):
     hits = {r.alert_type: r.hits for r in fraud.rule_hit_counts(
         edge_events(spark), rules=[*fraud.default_rules(), north]).collect()}
     assert hits["Static GPS"] == 3 and hits["Heads North"] == 11  # dup: 2 starts x 2 ends
+
+
+def test_kpi_ignores_nan_means(spark):
+    m = spark.createDataFrame([("A", D(2024, 1, 1), 2, float("nan"), 0), ("B", D(2024, 1, 1), 2, 3.0, 1)],
+                              TRIP_METRICS)
+    assert tuple(reports.latest_kpis(m).first()) == (D(2024, 1, 1), 4, 1.5, 1)
