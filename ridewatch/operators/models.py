@@ -127,8 +127,13 @@ def _features(trips: DataFrame, medians: DataFrame, overall: Column) -> DataFram
         "*", F.coalesce(F.col("_median"), overall).alias("_city"),
         (F.pmod(F.unix_seconds(ts), F.lit(86400)) / F.lit(3600.0)).alias("_hour"),
         F.weekday(ts).cast("double").alias("_weekday"),
-        F.coalesce(F.when(~F.isnan("start_lat"), F.col("start_lat")), F.lit(0.0)).alias("_lat"),
-        F.coalesce(F.when(~F.isnan("start_lon"), F.col("start_lon")), F.lit(0.0)).alias("_lon"))
+        _finite_or_zero(F.col("start_lat")).alias("_lat"),
+        _finite_or_zero(F.col("start_lon")).alias("_lon"))
+
+
+def _finite_or_zero(c: Column) -> Column:
+    # NULL, NaN and infinite positions become 0 so the trees see finite features.
+    return F.coalesce(F.when(F.abs(c) < F.lit(float("inf")), c), F.lit(0.0))
 
 
 def _fit_trees(train: DataFrame, seed: int, iterations: int) -> TreeModel:
