@@ -9,7 +9,8 @@
         --param date_from=2026-04-01 --param date_to=2026-04-07
 
 The data folder holds the named input tables as Parquet. ``--output`` writes
-the result as Parquet (replacing that folder); otherwise rows are shown.
+the result as Parquet to a folder that must not exist yet; otherwise rows
+are shown.
 Scheduling (for example a refresh every five minutes) is left to the
 platform's scheduler, which runs this command.
 """
@@ -59,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("query", nargs="?", choices=sorted(jobs), metavar="query")
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("--list", action="store_true", help="list the queries and exit")
-    parser.add_argument("--output", help="write the result as Parquet to this folder")
+    parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show without --output")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     parser.add_argument("--cluster", action="store_true", help="use the large-cluster settings")
@@ -82,7 +83,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.explain:
         result.explain("formatted")
     elif args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     return 0

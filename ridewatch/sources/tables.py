@@ -52,13 +52,18 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 class ParquetTable:
     """A table stored as committed ``version=N`` Parquet folders under ``path``.
 
-    Every write goes to its own segment folder inside a version:
-    ``segment=base`` for a replace, ``segment=append-<id>`` for an append
-    and ``segment=batch-<id>`` for a streaming micro-batch (replaced if the
-    batch is replayed). With ``partition_by`` the files are further split
-    into ``column=value`` folders, so filters on those columns prune files;
-    ``derived`` computes partition columns (such as the event date) that the
-    written rows lack.
+    Nothing is ever overwritten. Every write lands in a new segment folder
+    inside a version: ``segment=base-<id>`` for a replace,
+    ``segment=append-<id>`` for an append and ``segment=batch-<n>-<id>`` for
+    streaming micro-batch ``n``. Readers take only segments whose write
+    committed (Spark's ``_SUCCESS`` marker), so a failed write leaves
+    nothing visible, and a replayed micro-batch or version whose earlier
+    attempt already committed is skipped. A version counts once its base
+    segment committed; version 0 is the table before any replace.
+
+    With ``partition_by`` the files are further split into ``column=value``
+    folders, so filters on those columns prune files; ``derived`` computes
+    partition columns (such as the event date) that the written rows lack.
 
     One job at a time may replace a table (as one scheduled refresh at a
     time does); readers may run alongside and always see a whole version.
@@ -74,18 +79,32 @@ class ParquetTable:
         self.derived = dict(derived or {})
         self.seed = self._prepare(seed) if seed is not None else None
 
+    # -- listing ----------------------------------------------------------
+    def _list(self, path: str) -> list:
+        fs, p = _fs(self.spark, path)
+        return list(fs.listStatus(p)) if fs.exists(p) else []
+
+    def _committed(self, folder) -> bool:
+        fs, _ = _fs(self.spark, self.path)
+        return bool(fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")))
+
+    def _segments(self, version: int, prefix: str = "") -> list[str]:
+        """Committed segment folders of a version whose name starts with ``prefix``."""
+        out = []
+        for status in self._list(self._dir(version)):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("segment=" + prefix) \
+                    and self._committed(status.getPath()):
+                out.append(status.getPath().toString())
+        return sorted(out)
+
     # -- versions ---------------------------------------------------------
     def versions(self) -> list[int]:
         """Committed version numbers (those whose base segment committed), oldest first."""
-        fs, p = _fs(self.spark, self.path)
-        if not fs.exists(p):
-            return []
-        jvm_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         found = []
-        for status in fs.listStatus(p):
+        for status in self._list(self.path):
             m = _VERSION.match(status.getPath().getName())
-            if m and status.isDirectory() and fs.exists(
-                    jvm_path(status.getPath(), "segment=base/_SUCCESS")):
+            if m and status.isDirectory() and self._segments(int(m.group(1)), "base-"):
                 found.append(int(m.group(1)))
         return sorted(found)
 
@@ -97,12 +116,15 @@ class ParquetTable:
     def _dir(self, version: int) -> str:
         return f"{self.path}/version={version:08d}"
 
-    def _read_dir(self, path: str) -> DataFrame:
-        reader = self.spark.read.option("basePath", path)
+    def _read_version(self, version: int) -> DataFrame | None:
+        segments = self._segments(version)
+        if not segments:
+            return None
+        reader = self.spark.read.option("basePath", self._dir(version))
         if self.schema is not None:
             reader = reader.schema(T.StructType(
                 [*self.schema.fields, T.StructField("segment", T.StringType())]))
-        df = reader.parquet(path)
+        df = reader.parquet(*segments)
         names = [f.name for f in self.schema.fields] if self.schema is not None else \
             [c for c in df.columns if c != "segment"]
         return df.select(*names)
@@ -111,15 +133,14 @@ class ParquetTable:
     def read(self, at_most: int | None = None) -> DataFrame:
         """The current contents: the latest committed version (not above ``at_most``)."""
         version = self.current_version(at_most)
-        own = self._dir(version)
-        has_own = path_exists(self.spark, own)
+        own = self._read_version(version)
         if version == 0 and self.seed is not None:
-            return self.seed.unionByName(self._read_dir(own)) if has_own else self.seed
-        if not has_own:
+            return self.seed.unionByName(own) if own is not None else self.seed
+        if own is None:
             if self.schema is None:
                 raise FileNotFoundError(f"table at {self.path} has no data and no schema")
             return self.spark.createDataFrame([], self.schema)
-        return self._read_dir(own)
+        return own
 
     # -- writing ----------------------------------------------------------
     def _prepare(self, df: DataFrame) -> DataFrame:
@@ -130,27 +151,28 @@ class ParquetTable:
             self.schema = df.schema
         return conform(df, self.schema)
 
-    def _write(self, df: DataFrame, target: str) -> None:
-        writer = self._prepare(df).write.mode("overwrite")
+    def _write(self, df: DataFrame, version: int, segment: str) -> None:
+        writer = self._prepare(df).write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(target)
+        writer.parquet(f"{self._dir(version)}/segment={segment}-{uuid.uuid4().hex}")
 
     def replace(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Write ``df`` as a new version; it becomes current once committed.
 
         Writes happen even when ``df`` is empty, so an empty result clears
-        the table. The previous version stays on disk until removed. An
-        explicit ``version`` (such as a micro-batch id + 1) makes a re-run
-        overwrite the same version instead of adding one.
+        the table. Earlier versions stay on disk. With an explicit
+        ``version`` (such as a micro-batch id + 1) a version that already
+        committed is left as it is, so a replayed batch writes nothing twice.
         """
         v = self.current_version() + 1 if version is None else version
-        self._write(df, f"{self._dir(v)}/segment=base")
+        if version is None or not self._segments(v, "base-"):
+            self._write(df, v, "base")
         return self.read()
 
     def append(self, df: DataFrame) -> None:
         """Add rows to the current version as a new segment."""
-        self._write(df, f"{self._dir(self.current_version())}/segment=append-{uuid.uuid4().hex}")
+        self._write(df, self.current_version(), "append")
 
     def drop_version(self, version: int) -> None:
         """Delete one version folder; callers pass only versions they wrote in this run."""
@@ -164,21 +186,22 @@ class ParquetTable:
 
     def id_high_water(self) -> int | None:
         """The largest id ever appended through ``append_with_ids``, if recorded."""
-        path = self._high_water_path()
-        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+        marks = [s.getPath().toString() for s in self._list(self._high_water_path())
+                 if s.isDirectory() and self._committed(s.getPath())]
+        if not marks:
             return None
-        row = self.spark.read.parquet(path).first()
-        return None if row is None else row[0]
+        return self.spark.read.parquet(*marks).agg(F.max("high_water")).first()[0]
 
     def append_with_ids(self, rows: DataFrame, id_column: str = "id") -> int:
         """Append rows with fresh ids above every id in the table.
 
         The next id comes from a recorded high-water mark; only the first
         append scans the table for its largest id. The new mark is observed
-        while the rows are written, so they are not read twice. Ids come from
-        ``monotonically_increasing_id``: unique, and the same on a retried task
-        because the input is split the same way. Returns the largest id before
-        the append: every appended row has a larger one.
+        while the rows are written, so they are not read twice, and recorded
+        in a new small file. Ids come from ``monotonically_increasing_id``:
+        unique, and the same on a retried task because the input is split
+        the same way. Returns the largest id before the append: every
+        appended row has a larger one.
         """
         top = self.id_high_water()
         if top is None:
@@ -189,18 +212,19 @@ class ParquetTable:
         written = obs.get.get("top")
         if written is not None:
             self.spark.createDataFrame([(int(written),)], "high_water long") \
-                .write.mode("overwrite").parquet(self._high_water_path())
+                .write.mode("errorifexists").parquet(f"{self._high_water_path()}/mark={uuid.uuid4().hex}")
         return int(top)
 
     def write_batch(self, df: DataFrame, batch_id: int, version: int | None = None) -> None:
-        """Idempotently write one micro-batch: a rerun of the batch replaces its files.
+        """Write one micro-batch once: a replay after a committed attempt writes nothing.
 
         Batches go to the current version. A stream appending to a table
         and a job replacing it must not run at the same time: a batch
         replayed after the replace would land in the new version again.
         """
         v = self.current_version() if version is None else version
-        self._write(df, f"{self._dir(v)}/segment=batch-{batch_id:012d}")
+        if not self._segments(v, f"batch-{batch_id:012d}-"):
+            self._write(df, v, f"batch-{batch_id:012d}")
 
 
 def register_current_views(spark: SparkSession, tables: dict[str, ParquetTable]) -> list[str]:
@@ -237,7 +261,7 @@ def declare_catalog_tables(spark: SparkSession, root: str, database: str | None
 
 
 def store_bucketed_events(events: DataFrame, table_name: str, buckets: int = 4096) -> DataFrame:
-    """Store events as a catalog table bucketed and sorted by trip_id; return it.
+    """Store events as a new catalog table bucketed and sorted by trip_id; return it.
 
     Jobs reading this table pair starts with ends and aggregate per trip
     without shuffling: the daily metrics need one shuffle (the final per-group
@@ -248,7 +272,7 @@ def store_bucketed_events(events: DataFrame, table_name: str, buckets: int = 409
     is the better choice.
     """
     (events.repartition(buckets, "trip_id")
-     .write.mode("overwrite").format("parquet")
+     .write.mode("errorifexists").format("parquet")
      .bucketBy(buckets, "trip_id").sortBy("trip_id")
      .saveAsTable(table_name))
     return events.sparkSession.table(table_name)
