@@ -216,3 +216,21 @@ def test_appends_use_the_id_high_water_mark(spark, scratch_dir):
     ids = [r.id for r in t.read().select("id").collect()]
     assert len(ids) == len(set(ids)) == 3 * seed.count()
     assert max(ids) == t.id_high_water() > first > seed.agg(F.max("id")).first()[0]
+
+
+def test_replays_and_failed_writes_are_invisible(spark, scratch_dir):
+    rows = metrics.daily_metrics(edge_events(spark))
+    t = ParquetTable(spark, f"{scratch_dir}/t", TRIP_METRICS)
+    t.write_batch(rows, 7)
+    t.write_batch(rows, 7)
+    assert t.read().count() == 4
+    # A write that never committed: files without the _SUCCESS marker.
+    rows.write.parquet(f"{scratch_dir}/partial")
+    import glob
+    import shutil
+    target = f"{scratch_dir}/t/version=00000000/segment=batch-000000000008-broken"
+    shutil.copytree(f"{scratch_dir}/partial", target, ignore=shutil.ignore_patterns("_SUCCESS"))
+    assert glob.glob(f"{target}/*.parquet") and t.read().count() == 4
+    t.replace(rows.where(F.col("city") == "A"), version=3)
+    t.replace(rows, version=3)
+    assert t.versions() == [3] and t.read().count() == 2
