@@ -53,9 +53,9 @@ class ParquetTable:
     """A table stored as committed ``version=N`` Parquet folders under ``path``.
 
     Nothing is ever overwritten. Every write lands in a new segment folder
-    inside a version: ``segment=base-<id>`` for a replace,
-    ``segment=append-<id>`` for an append and ``segment=batch-<n>-<id>`` for
-    streaming micro-batch ``n``. Readers take only segments whose write
+    inside a version: ``segment=base`` for a replace, ``segment=append-<id>``
+    for an append and ``segment=batch-<n>`` for streaming micro-batch ``n``
+    (a retry after a crashed attempt adds ``-<id>`` to the name). Readers take only segments whose write
     committed (Spark's ``_SUCCESS`` marker), so a failed write leaves
     nothing visible, and a replayed micro-batch or version whose earlier
     attempt already committed is skipped. A version counts once its base
@@ -80,32 +80,31 @@ class ParquetTable:
         self.seed = self._prepare(seed) if seed is not None else None
 
     # -- listing ----------------------------------------------------------
-    def _list(self, path: str) -> list:
-        fs, p = _fs(self.spark, path)
-        return list(fs.listStatus(p)) if fs.exists(p) else []
+    def _glob(self, pattern: str) -> list:
+        fs, p = _fs(self.spark, pattern)
+        found = fs.globStatus(p)
+        return list(found) if found is not None else []
 
-    def _committed(self, folder) -> bool:
-        fs, _ = _fs(self.spark, self.path)
-        return bool(fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")))
+    def _exists(self, path: str) -> bool:
+        fs, p = _fs(self.spark, path)
+        return bool(fs.exists(p))
 
     def _segments(self, version: int, prefix: str = "") -> list[str]:
-        """Committed segment folders of a version whose name starts with ``prefix``."""
-        out = []
-        for status in self._list(self._dir(version)):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("segment=" + prefix) \
-                    and self._committed(status.getPath()):
-                out.append(status.getPath().toString())
-        return sorted(out)
+        """Committed segment folders of a version whose name starts with ``prefix``.
+
+        One glob for the commit markers, however many segments exist.
+        """
+        markers = self._glob(f"{self._dir(version)}/segment={prefix}*/_SUCCESS")
+        return sorted(m.getPath().getParent().toString() for m in markers)
 
     # -- versions ---------------------------------------------------------
     def versions(self) -> list[int]:
         """Committed version numbers (those whose base segment committed), oldest first."""
-        found = []
-        for status in self._list(self.path):
-            m = _VERSION.match(status.getPath().getName())
-            if m and status.isDirectory() and self._segments(int(m.group(1)), "base-"):
-                found.append(int(m.group(1)))
+        found = set()
+        for marker in self._glob(f"{self.path}/version=*/segment=base*/_SUCCESS"):
+            m = _VERSION.match(marker.getPath().getParent().getParent().getName())
+            if m:
+                found.add(int(m.group(1)))
         return sorted(found)
 
     def current_version(self, at_most: int | None = None) -> int:
@@ -151,11 +150,22 @@ class ParquetTable:
             self.schema = df.schema
         return conform(df, self.schema)
 
-    def _write(self, df: DataFrame, version: int, segment: str) -> None:
+    def _write(self, df: DataFrame, version: int, segment: str, unique: bool = True) -> None:
+        """Write one segment into a folder that does not exist yet."""
+        folder = f"{self._dir(version)}/segment={segment}"
+        if unique or self._exists(folder):
+            folder = f"{folder}-{uuid.uuid4().hex}"
         writer = self._prepare(df).write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(f"{self._dir(version)}/segment={segment}-{uuid.uuid4().hex}")
+        writer.parquet(folder)
+
+    def _has_committed(self, version: int, segment: str) -> bool:
+        """Whether some attempt of a named segment committed (first attempt checked directly)."""
+        first = f"{self._dir(version)}/segment={segment}"
+        if self._exists(f"{first}/_SUCCESS"):
+            return True
+        return self._exists(first) and bool(self._segments(version, f"{segment}-"))
 
     def replace(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Write ``df`` as a new version; it becomes current once committed.
@@ -166,10 +176,18 @@ class ParquetTable:
         committed is left as it is, so a replayed batch writes nothing twice.
         """
         v = self.current_version() + 1 if version is None else version
-        if version is None or not self._segments(v, "base-"):
-            self._write(df, v, "base")
+        if version is None or not self._has_committed(v, "base"):
+            self._write(df, v, "base", unique=False)
         return self.read()
 
+    def compact(self) -> DataFrame:
+        """Rewrite the current contents as a new version of one segment.
+
+        Tables fed by many micro-batches or appends gather many small
+        segments; compacting keeps reads fast. The old version stays on disk.
+        """
+        return self.replace(self.read())
+
     def append(self, df: DataFrame) -> None:
         """Add rows to the current version as a new segment."""
         self._write(df, self.current_version(), "append")
@@ -186,8 +204,8 @@ class ParquetTable:
 
     def id_high_water(self) -> int | None:
         """The largest id ever appended through ``append_with_ids``, if recorded."""
-        marks = [s.getPath().toString() for s in self._list(self._high_water_path())
-                 if s.isDirectory() and self._committed(s.getPath())]
+        marks = [m.getPath().getParent().toString()
+                 for m in self._glob(f"{self._high_water_path()}/mark=*/_SUCCESS")]
         if not marks:
             return None
         return self.spark.read.parquet(*marks).agg(F.max("high_water")).first()[0]
@@ -223,8 +241,9 @@ class ParquetTable:
         replayed after the replace would land in the new version again.
         """
         v = self.current_version() if version is None else version
-        if not self._segments(v, f"batch-{batch_id:012d}-"):
-            self._write(df, v, f"batch-{batch_id:012d}")
+        name = f"batch-{batch_id:012d}"
+        if not self._has_committed(v, name):
+            self._write(df, v, name, unique=False)
 
 
 def register_current_views(spark: SparkSession, tables: dict[str, ParquetTable]) -> list[str]:

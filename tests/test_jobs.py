@@ -234,3 +234,14 @@ def test_replays_and_failed_writes_are_invisible(spark, scratch_dir):
     t.replace(rows.where(F.col("city") == "A"), version=3)
     t.replace(rows, version=3)
     assert t.versions() == [3] and t.read().count() == 2
+
+
+def test_compact_merges_segments(spark, scratch_dir):
+    rows = metrics.daily_metrics(edge_events(spark))
+    t = ParquetTable(spark, f"{scratch_dir}/t", TRIP_METRICS)
+    for b in range(5):
+        t.write_batch(rows, b)
+    before = sorted(map(tuple, t.read().collect()), key=repr)
+    t.compact()
+    assert t.versions() == [1] and len(t._segments(1)) == 1
+    assert sorted(map(tuple, t.read().collect()), key=repr) == before
