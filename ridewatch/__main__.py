@@ -73,7 +73,8 @@ def main(argv: list[str] | None = None) -> int:
         for name, fn in sorted(jobs.items()):
             extra = [p for p in inspect.signature(fn).parameters if p not in ("spark", "data_dir")]
             options = f" [{', '.join(extra)}]" if extra else ""
-            print(f"{name}{options}: {(inspect.getdoc(fn) or '').splitlines()[0]}")
+            summary = " ".join((inspect.getdoc(fn) or "").split("\n\n")[0].split())
+            print(f"{name}{options}: {summary}")
         return 0
     if not args.query or not args.data_dir:
         parser.error("a query and a data folder are required")
