@@ -40,40 +40,42 @@ def _warehouse(spark: SparkSession) -> jobs.Warehouse:
 
 # -- pairing and fraud ------------------------------------------------------
 
-def trip_pairs_completed(spark, data_dir):
+def trip_pairs_completed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every start paired with every end of the same trip (m x n), with both positions and the
     whole-second duration, as the fraud rules see them.
     """
     return pairs.completed_pairs(_table(spark, data_dir, "trip_events"))
 
 
-def trip_pairs_all(spark, data_dir):
+def trip_pairs_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every start with each end of its trip, or alone with a NULL end; city, UTC start date
     and duration in minutes.
     """
     return pairs.all_pairs(_table(spark, data_dir, "trip_events"))
 
 
-def fraud_static_gps(spark, data_dir, detected_at=DETECTED_AT):
+def fraud_static_gps(spark: SparkSession, data_dir: str, detected_at=DETECTED_AT) -> DataFrame:
     """One 'Static GPS' alert per trip whose end position equals a start position exactly."""
     return fraud.static_gps_alerts(_table(spark, data_dir, "trip_events"), detected_at)
 
 
-def fraud_short_trip(spark, data_dir, detected_at=DETECTED_AT, min_seconds=60):
+def fraud_short_trip(spark: SparkSession, data_dir: str,
+                     detected_at=DETECTED_AT, min_seconds=60) -> DataFrame:
     """One 'Short Trip' alert per trip with a pair under ``min_seconds`` whole seconds (zero
     and negative included).
     """
     return fraud.short_trip_alerts(_table(spark, data_dir, "trip_events"), detected_at, min_seconds)
 
 
-def fraud_sudden_jump(spark, data_dir, detected_at=DETECTED_AT, max_degrees=1.0):
+def fraud_sudden_jump(spark: SparkSession, data_dir: str,
+                      detected_at=DETECTED_AT, max_degrees=1.0) -> DataFrame:
     """One 'Sudden Jump' alert per trip with a pair moving more than ``max_degrees`` on either
     axis.
     """
     return fraud.sudden_jump_alerts(_table(spark, data_dir, "trip_events"), detected_at, max_degrees)
 
 
-def detect_fraud_alerts(spark, data_dir, detected_at=DETECTED_AT):
+def detect_fraud_alerts(spark: SparkSession, data_dir: str, detected_at=DETECTED_AT) -> DataFrame:
     """The fraud job: all three rules over the whole history, replacing the alert table
     (written even when empty).
     """
@@ -81,12 +83,13 @@ def detect_fraud_alerts(spark, data_dir, detected_at=DETECTED_AT):
     return jobs.rebuild_alerts(events, _warehouse(spark).alerts(), detected_at)
 
 
-def fraud_rule_hits(spark, data_dir):
+def fraud_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs each rule fires on before alerts are reduced to one per trip; always three rows."""
     return fraud.rule_hit_counts(_table(spark, data_dir, "trip_events"))
 
 
-def refresh_alerts_and_metrics(spark, data_dir, detected_at=DETECTED_AT):
+def refresh_alerts_and_metrics(spark: SparkSession, data_dir: str,
+                               detected_at=DETECTED_AT) -> DataFrame:
     """The scheduled refresh: rebuild alerts, then daily metrics, from one read of the events;
     returns rows written per table.
     """
@@ -95,7 +98,7 @@ def refresh_alerts_and_metrics(spark, data_dir, detected_at=DETECTED_AT):
     return jobs.refresh(events, wh.alerts(), wh.metrics(), detected_at)
 
 
-def merge_new_alerts(spark, data_dir, detected_at=DETECTED_AT):
+def merge_new_alerts(spark: SparkSession, data_dir: str, detected_at=DETECTED_AT) -> DataFrame:
     """Upsert this run's detections into the stored alerts, keeping the first detection of
     every known (trip, type).
     """
@@ -106,7 +109,7 @@ def merge_new_alerts(spark, data_dir, detected_at=DETECTED_AT):
     return merged.select("trip_id", "driver_id", "alert_type", "description", "timestamp")
 
 
-def dedupe_stored_alerts(spark, data_dir):
+def dedupe_stored_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the stored alerts with one row per (trip, type): earliest timestamp, then
     smallest id.
     """
@@ -116,7 +119,7 @@ def dedupe_stored_alerts(spark, data_dir):
 
 # -- metrics -----------------------------------------------------------------
 
-def daily_city_metrics(spark, data_dir):
+def daily_city_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics job: trips, mean minutes and cancellations per city and UTC start date,
     replacing the metrics table.
     """
@@ -124,40 +127,41 @@ def daily_city_metrics(spark, data_dir):
     return jobs.rebuild_metrics(events, _warehouse(spark).metrics())
 
 
-def daily_city_metrics_local_date(spark, data_dir):
+def daily_city_metrics_local_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily city metrics dated in each registry city's own time zone (UTC for unknown cities)."""
     return metrics.daily_metrics_local_date(_table(spark, data_dir, "trip_events"),
                                             _table(spark, data_dir, "cities"))
 
 
-def hourly_city_metrics(spark, data_dir):
+def hourly_city_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, mean minutes and cancellations per city and UTC start hour."""
     return metrics.hourly_metrics(_table(spark, data_dir, "trip_events"))
 
 
-def weekly_city_metrics(spark, data_dir):
+def weekly_city_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, mean minutes and cancellations per city and ISO week (recomputed from seconds,
     not from daily means).
     """
     return metrics.weekly_metrics(_table(spark, data_dir, "trip_events"))
 
 
-def metrics_rollup(spark, data_dir):
+def metrics_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics per city and date, per city, per date and overall, told apart by ``level``."""
     return metrics.metrics_rollup(_table(spark, data_dir, "trip_events"))
 
 
-def city_cancellation_rate_7d(spark, data_dir):
+def city_cancellation_rate_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing seven-day trips, cancellations and cancellation rate per city and day."""
     return metrics.rolling_cancellation_rate(metrics.daily_metrics(_table(spark, data_dir, "trip_events")))
 
 
-def metrics_day_over_day(spark, data_dir):
+def metrics_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's trips against its previous recorded day."""
     return metrics.day_over_day(metrics.daily_metrics(_table(spark, data_dir, "trip_events")))
 
 
-def backfill_metrics_date_range(spark, data_dir, date_from="2026-04-01", date_to="2026-04-07"):
+def backfill_metrics_date_range(spark: SparkSession, data_dir: str,
+                                date_from="2026-04-01", date_to="2026-04-07") -> DataFrame:
     """Recompute metrics for start dates in [date_from, date_to] and replace only those dates
     in the stored metrics.
     """
@@ -166,7 +170,7 @@ def backfill_metrics_date_range(spark, data_dir, date_from="2026-04-01", date_to
     return jobs.backfill_metrics(events, table, date_from, date_to)
 
 
-def incremental_metrics_refresh(spark, data_dir):
+def incremental_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append newly arrived topic records to the events and rewrite only the metric groups they
     touch.
     """
@@ -178,70 +182,76 @@ def incremental_metrics_refresh(spark, data_dir):
     return jobs.incremental_metrics(events_table, sums_table, metrics_table, new)
 
 
-def city_hour_weekday_heatmap(spark, data_dir):
+def city_hour_weekday_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip starts per city, ISO weekday and UTC hour, for demand heat maps."""
     return ev.start_heatmap(_table(spark, data_dir, "trip_events"))
 
 
 # -- dashboard ---------------------------------------------------------------
 
-def metrics_report_ordered(spark, data_dir):
+def metrics_report_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored metrics ordered by date, then city (NULLs last)."""
     return reports.metrics_ordered(_table(spark, data_dir, "trip_metrics"))
 
 
-def metrics_filtered(spark, data_dir, date_from=None, date_to=None, city=None):
+def metrics_filtered(spark: SparkSession, data_dir: str,
+                     date_from=None, date_to=None, city=None) -> DataFrame:
     """Stored metrics within a date range (default: all dated rows) and optionally one exact
     city.
     """
     return reports.filter_metrics(_table(spark, data_dir, "trip_metrics"), date_from, date_to, city)
 
 
-def metrics_series(spark, data_dir, date_from=None, date_to=None, city=None):
+def metrics_series(spark: SparkSession, data_dir: str,
+                   date_from=None, date_to=None, city=None) -> DataFrame:
     """The dashboard time series: one point per filtered metrics row, city dropped, nothing
     summed.
     """
     return reports.metric_series(metrics_filtered(spark, data_dir, date_from, date_to, city))
 
 
-def latest_day_kpis(spark, data_dir, date_from=None, date_to=None, city=None):
+def latest_day_kpis(spark: SparkSession, data_dir: str,
+                    date_from=None, date_to=None, city=None) -> DataFrame:
     """Totals for the latest filtered date: trips, trip-weighted mean minutes (half-even, two
     decimals), cancellations.
     """
     return reports.latest_kpis(metrics_filtered(spark, data_dir, date_from, date_to, city))
 
 
-def metrics_date_bounds(spark, data_dir):
+def metrics_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last stored metric date, the defaults of the date filter."""
     return reports.date_bounds(_table(spark, data_dir, "trip_metrics"))
 
 
-def city_values(spark, data_dir):
+def city_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct stored cities in code point order, for the city filter."""
     return reports.city_values(_table(spark, data_dir, "trip_metrics"))
 
 
-def recent_alerts(spark, data_dir, n=reports.DEFAULT_RECENT_ALERTS):
+def recent_alerts(spark: SparkSession, data_dir: str, n=reports.DEFAULT_RECENT_ALERTS) -> DataFrame:
     """The ``n`` newest stored alerts with detection time as UTC wall-clock time."""
     return reports.recent_alerts(_table(spark, data_dir, "trip_alerts"), n)
 
 
-def recent_alerts_by_type(spark, data_dir, n=reports.DEFAULT_RECENT_ALERTS, alert_type=None):
+def recent_alerts_by_type(spark: SparkSession, data_dir: str,
+                          n=reports.DEFAULT_RECENT_ALERTS, alert_type=None) -> DataFrame:
     """The newest-``n`` listing, then optionally one alert type (the cut comes first)."""
     return reports.recent_alerts_by_type(_table(spark, data_dir, "trip_alerts"), n, alert_type)
 
 
-def alert_type_values(spark, data_dir, n=reports.DEFAULT_RECENT_ALERTS):
+def alert_type_values(spark: SparkSession, data_dir: str,
+                      n=reports.DEFAULT_RECENT_ALERTS) -> DataFrame:
     """Distinct alert types among the newest ``n`` alerts, sorted, for the type filter."""
     return reports.alert_type_values(_table(spark, data_dir, "trip_alerts"), n)
 
 
-def alert_type_counts(spark, data_dir, n=reports.DEFAULT_RECENT_ALERTS, alert_type=None):
+def alert_type_counts(spark: SparkSession, data_dir: str,
+                      n=reports.DEFAULT_RECENT_ALERTS, alert_type=None) -> DataFrame:
     """Listed alerts in total and per type, largest first."""
     return reports.alert_type_counts(_table(spark, data_dir, "trip_alerts"), n, alert_type)
 
 
-def alert_run_summary(spark, data_dir):
+def alert_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per detector run (distinct detection time) in the stored alerts: alerts, trips and
     counts by type.
     """
@@ -250,14 +260,14 @@ def alert_run_summary(spark, data_dir):
 
 # -- topic records -----------------------------------------------------------
 
-def parse_wire_messages(spark, data_dir):
+def parse_wire_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic record decoded and flattened to the eight event columns, keeping its
     partition and offset.
     """
     return messages.parse_records(_table(spark, data_dir, "ride_messages"))
 
 
-def ingest_ride_messages(spark, data_dir):
+def ingest_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch ingest: append every parsed topic record to the event table with fresh ids;
     returns the table.
     """
@@ -266,7 +276,7 @@ def ingest_ride_messages(spark, data_dir):
     return out.select("id", *EVENT_COLUMNS)
 
 
-def quarantine_bad_messages(spark, data_dir):
+def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate records: accepted events are appended to the event table, rejected ones go to
     the quarantine table with their first failed check; returns the quarantine.
     """
@@ -275,27 +285,29 @@ def quarantine_bad_messages(spark, data_dir):
     return jobs.ingest_validated(_table(spark, data_dir, "ride_messages"), table, wh.quarantine())
 
 
-def dedupe_redelivered_messages(spark, data_dir):
+def dedupe_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct payload: its first delivery and how many copies were sent."""
     return messages.first_deliveries(_table(spark, data_dir, "ride_messages"))
 
 
-def offset_gap_report(spark, data_dir):
+def offset_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing offset ranges between present offsets of each topic partition."""
     return messages.offset_gaps(_table(spark, data_dir, "ride_messages"))
 
 
-def late_messages_by_city(spark, data_dir, late_after_seconds=15 * 60):
+def late_messages_by_city(spark: SparkSession, data_dir: str,
+                          late_after_seconds=15 * 60) -> DataFrame:
     """Per city: records, records later than the allowance, and the worst delivery lag."""
     return messages.lateness_by_city(_table(spark, data_dir, "ride_messages"), late_after_seconds)
 
 
-def message_lag_quantiles(spark, data_dir):
+def message_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC record hour: record count and approximate delivery-lag percentiles."""
     return messages.lag_quantiles_by_hour(_table(spark, data_dir, "ride_messages"))
 
 
-def scan_events_by_id_range(spark, data_dir, n=8, lower=0, upper=None):
+def scan_events_by_id_range(spark: SparkSession, data_dir: str,
+                            n=8, lower=0, upper=None) -> DataFrame:
     """The whole event table read as ``n`` parallel id-range scans; every row exactly once."""
     events = _table(spark, data_dir, "trip_events")
     if upper is None:
@@ -305,22 +317,22 @@ def scan_events_by_id_range(spark, data_dir, n=8, lower=0, upper=None):
 
 # -- wire encoding -----------------------------------------------------------
 
-def trips_to_events(spark, data_dir):
+def trips_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip request expanded into its start event and its end event."""
     return ev.trips_to_events(_table(spark, data_dir, "trip_requests"))
 
 
-def encode_trip_events(spark, data_dir):
+def encode_trip_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored event encoded as wire JSON (nested location, zone-less UTC time)."""
     return ev.encode_events(_table(spark, data_dir, "trip_events"))
 
 
-def publish_parse_roundtrip(spark, data_dir):
+def publish_parse_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored event encoded to wire JSON and parsed back; equal to the stored columns."""
     return ev.decode_events(ev.encode_events(_table(spark, data_dir, "trip_events")))
 
 
-def publish_trip_requests(spark, data_dir, kafka_servers=None):
+def publish_trip_requests(spark: SparkSession, data_dir: str, kafka_servers=None) -> DataFrame:
     """Publish trips as wire records (two per trip) to Kafka or a text folder; returns the
     published values.
     """
@@ -330,7 +342,8 @@ def publish_trip_requests(spark, data_dir, kafka_servers=None):
     return read_published(spark, target).select(F.col("value").cast("string").alias("value"))
 
 
-def replay_trips_end_to_end(spark, data_dir, detected_at=DETECTED_AT):
+def replay_trips_end_to_end(spark: SparkSession, data_dir: str,
+                            detected_at=DETECTED_AT) -> DataFrame:
     """Publish trip requests, ingest them into an empty event table and refresh; returns the
     metrics table.
     """
@@ -346,47 +359,47 @@ def replay_trips_end_to_end(spark, data_dir, detected_at=DETECTED_AT):
 
 # -- event quality -----------------------------------------------------------
 
-def event_type_profile(spark, data_dir):
+def event_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per exact stored event_type and whether the jobs recognise it."""
     return ev.event_type_profile(_table(spark, data_dir, "trip_events"))
 
 
-def event_quality_daily(spark, data_dir):
+def event_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC event date: rows, unknown types, missing ids and cities, bad positions and
     repeated rows.
     """
     return ev.event_quality_daily(_table(spark, data_dir, "trip_events"))
 
 
-def duplicate_event_groups(spark, data_dir):
+def duplicate_event_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of stored events equal in every column but id, with their size and smallest id."""
     return ev.duplicate_event_groups(_table(spark, data_dir, "trip_events"))
 
 
-def dedupe_trip_events(spark, data_dir):
+def dedupe_trip_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the event table keeping the first stored copy of each repeated event."""
     table = _warehouse(spark).events(seed=_table(spark, data_dir, "trip_events"))
     return table.replace(ev.dedupe_events(table.read()))
 
 
-def orphan_end_events(spark, data_dir):
+def orphan_end_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """End events whose trip never started in the stored history."""
     return ev.orphan_end_events(_table(spark, data_dir, "trip_events"))
 
 
-def open_trips_as_of(spark, data_dir, as_of=None):
+def open_trips_as_of(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Trips started but not ended by ``as_of`` (default: the latest event time) and for how
     many minutes.
     """
     return ev.open_trips_as_of(_table(spark, data_dir, "trip_events"), as_of)
 
 
-def trip_multiplicity(spark, data_dir):
+def trip_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips with more than one start or end, and how many pairs they produce."""
     return ev.trip_multiplicity(_table(spark, data_dir, "trip_events"))
 
 
-def trip_summary_table(spark, data_dir):
+def trip_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the trip table: one row per trip with status, first start and end, driver, city,
     duration and row counts.
     """
@@ -396,16 +409,16 @@ def trip_summary_table(spark, data_dir):
 
 # -- drivers, riders, cities -------------------------------------------------
 
-def driver_daily_activity(spark, data_dir):
+def driver_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per start driver and UTC day: trip pairs, cancellations and minutes driven."""
     return drivers.driver_daily_activity(_table(spark, data_dir, "trip_events"))
 
 
-def _alerts(spark, data_dir):
+def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud.detect_fraud(_table(spark, data_dir, "trip_events"), DETECTED_AT)
 
 
-def _events_alerts_and_ends(spark, data_dir):
+def _events_alerts_and_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     # One per-trip end statistics table feeds both the rules and the
     # completed-trip test, so the end events are scanned once.
     events = _table(spark, data_dir, "trip_events")
@@ -413,23 +426,23 @@ def _events_alerts_and_ends(spark, data_dir):
     return events, fraud.detect_fraud(events, DETECTED_AT, extremes=stats), stats
 
 
-def driver_alert_summary(spark, data_dir):
+def driver_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per driver: alerts of each type and distinct alerted trips."""
     return drivers.driver_alert_summary(_alerts(spark, data_dir))
 
 
-def top_drivers_by_alerts(spark, data_dir, k=100):
+def top_drivers_by_alerts(spark: SparkSession, data_dir: str, k=100) -> DataFrame:
     """The ``k`` drivers with most alerted trips, ranked."""
     return drivers.top_drivers(drivers.driver_alert_summary(_alerts(spark, data_dir)), k)
 
 
-def driver_alert_rate(spark, data_dir):
+def driver_alert_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per driver: completed trips, alerted trips and the share alerted."""
     events, alerts, stats = _events_alerts_and_ends(spark, data_dir)
     return drivers.driver_alert_rate(events, alerts, stats)
 
 
-def city_fraud_rate_daily(spark, data_dir):
+def city_fraud_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city and day of each completed trip's earliest start: completed trips and alerted
     trips by type.
     """
@@ -437,35 +450,35 @@ def city_fraud_rate_daily(spark, data_dir):
     return drivers.city_fraud_rate_daily(events, alerts, stats)
 
 
-def rider_driver_pair_counts(spark, data_dir, min_trips=3):
+def rider_driver_pair_counts(spark: SparkSession, data_dir: str, min_trips=3) -> DataFrame:
     """Rider-driver pairs sharing at least ``min_trips`` distinct trips, a collusion signal."""
     return drivers.rider_driver_pairs(_table(spark, data_dir, "trip_events"), min_trips)
 
 
-def active_drivers_per_city_day(spark, data_dir):
+def active_drivers_per_city_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct drivers, riders and trips starting per city and UTC day."""
     return drivers.active_people_per_city_day(_table(spark, data_dir, "trip_events"))
 
 
-def approx_active_drivers_per_city_day(spark, data_dir):
+def approx_active_drivers_per_city_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based distinct drivers and riders per city and UTC day, for the whole history in
     one pass.
     """
     return drivers.approx_active_people_per_city_day(_table(spark, data_dir, "trip_events"))
 
 
-def normalize_city_names(spark, data_dir):
+def normalize_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored city spelling with the registry city it denotes (by normal form), or NULL."""
     return geo.normalize_city_names(_table(spark, data_dir, "trip_events"),
                                     _table(spark, data_dir, "cities"))
 
 
-def events_outside_city_area(spark, data_dir):
+def events_outside_city_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events of a registry city positioned outside its service box."""
     return geo.events_outside_city_area(_table(spark, data_dir, "trip_events"),
                                         _table(spark, data_dir, "cities"))
 
 
-def pickup_hotspots_grid(spark, data_dir, k=10):
+def pickup_hotspots_grid(spark: SparkSession, data_dir: str, k=10) -> DataFrame:
     """Per city, the ``k`` busiest 0.01-degree pickup cells."""
     return geo.pickup_hotspots(_table(spark, data_dir, "trip_events"), k)
