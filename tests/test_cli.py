@@ -6,7 +6,7 @@ from ridewatch.__main__ import available, main
 def test_lists_every_query(capsys):
     assert main(["--list"]) == 0
     out = capsys.readouterr().out
-    assert "daily_city_metrics:" in out and "stream_daily_metrics:" in out
+    assert "daily_city_metrics:" in out and "stream_daily_metrics [state_horizon]:" in out
     assert len(available()) == 77
 
 
