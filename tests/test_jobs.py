@@ -245,3 +245,17 @@ def test_compact_merges_segments(spark, scratch_dir):
     t.compact()
     assert t.versions() == [1] and len(t._segments(1)) == 1
     assert sorted(map(tuple, t.read().collect()), key=repr) == before
+
+
+def test_caller_named_outputs_are_never_overwritten(spark, data_root, scratch_dir):
+    from ridewatch.__main__ import main
+    from ridewatch.sources.topic import publish_values
+    values = spark.createDataFrame([("x",)], "value string")
+    publish_values(values, f"{scratch_dir}/out")
+    with pytest.raises(Exception):
+        publish_values(values, f"{scratch_dir}/out")
+    assert spark.read.text(f"{scratch_dir}/out").count() == 1
+    assert main(["metrics_date_bounds", str(data_root / "sf0.001"), "--output", f"{scratch_dir}/b"]) == 0
+    with pytest.raises(Exception, match="(?i)already exists"):
+        main(["metrics_date_bounds", str(data_root / "sf0.001"), "--output", f"{scratch_dir}/out"])
+    assert spark.read.text(f"{scratch_dir}/out").count() == 1
