@@ -25,6 +25,7 @@ from ridewatch.plans import batch, models, streams
 
 
 def available() -> dict:
+    """Every runnable query and job, by name."""
     found = {}
     for module in (batch, models, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -54,6 +55,7 @@ def _params(pairs: list[str]) -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one query or job and show, explain or save it."""
     jobs = available()
     parser = argparse.ArgumentParser(prog="python -m ridewatch", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)

@@ -11,4 +11,5 @@ from pyspark import cloudpickle
 
 
 def ship_by_value(module_name: str) -> None:
+    """Pickle the named module's functions by value when tasks are shipped."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

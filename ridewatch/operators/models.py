@@ -68,6 +68,7 @@ class MedianModel:
     shrinkage: float
 
     def predict(self, trips: DataFrame) -> DataFrame:
+        """Add predicted_minutes to trips with a city column."""
         j = trips.join(self.city_medians, "city", "left")
         n = F.coalesce(F.col("_n"), F.lit(0)).cast("double")
         city = F.coalesce(F.col("_median"), self.overall_median)
@@ -89,6 +90,7 @@ class TreeModel:
     overall_median: Column
 
     def predict(self, trips: DataFrame) -> DataFrame:
+        """Add predicted_minutes to trips with city, first_start and start position."""
         out = self.pipeline.transform(_features(trips, self.city_medians, self.overall_median))
         return out.withColumnRenamed("prediction", "predicted_minutes").drop(
             "features", "_city", "_hour", "_weekday", "_lat", "_lon", "_median", "_n")
@@ -101,6 +103,7 @@ class DurationModel:
     validation_mae: dict
 
     def predict(self, trips: DataFrame) -> DataFrame:
+        """Predict with the chosen candidate."""
         return self.chosen.predict(trips)
 
 

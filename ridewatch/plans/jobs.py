@@ -33,6 +33,7 @@ class Warehouse:
         self.root = root.rstrip("/")
 
     def table(self, name: str, schema=None, seed: DataFrame | None = None) -> ParquetTable:
+        """A versioned table under the warehouse root."""
         return ParquetTable(self.spark, f"{self.root}/{name}", schema, seed)
 
     def events(self, seed: DataFrame | None = None, by_date: bool = False) -> ParquetTable:
@@ -44,9 +45,11 @@ class Warehouse:
         return self.table("trip_events", TRIP_EVENTS, seed)
 
     def alerts(self, seed: DataFrame | None = None, with_id: bool = False) -> ParquetTable:
+        """The alert table (with the stored id column when ``with_id``)."""
         return self.table("trip_alerts", STORED_ALERTS if with_id else TRIP_ALERTS, seed)
 
     def metrics(self, seed: DataFrame | None = None) -> ParquetTable:
+        """The daily city metrics table."""
         return self.table("trip_metrics", TRIP_METRICS, seed)
 
     def metric_sums(self) -> ParquetTable:
@@ -54,6 +57,7 @@ class Warehouse:
         return self.table("trip_metric_sums", METRIC_SUMS)
 
     def quarantine(self) -> ParquetTable:
+        """Rejected topic records with their reason."""
         return self.table("quarantine", QUARANTINE)
 
 

@@ -28,6 +28,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system Spark uses for it."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
