@@ -7,10 +7,11 @@ test) is a private folder created and registered.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -28,6 +29,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    master = spark.conf.get("spark.master", "")
+    if not re.match(r"local(\[[^]]*\])?$", master):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors of {master} share")
     local = tempfile.mkdtemp(prefix="ridewatch-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
@@ -38,6 +42,13 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark)}/ridewatch/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table once and read it back: later steps neither recompute it nor lose it with an executor."""
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Settings for large clusters: start with many shuffle partitions and let AQE
 # coalesce them to ~256 MB each, split skewed join partitions, read files in
 # 256 MB splits, and keep streaming state in RocksDB with changelog

@@ -33,3 +33,18 @@ def test_components_on_hard_graphs(spark):
     got = {r.node: r.component for r in connected_components(df).collect()}
     want = _union_find([(a, b) for a, b in edges if a != b])
     assert got == want
+
+
+def test_components_of_many_small_random_graphs(spark):
+    """Each graph by itself: a loop that stops too early is hidden when graphs are mixed."""
+    rng = random.Random(11)
+    for _ in range(6):
+        n = rng.randint(2, 7)
+        edges = [(f"r{rng.randrange(n)}", f"d{rng.randrange(n)}") for _ in range(rng.randint(1, 9))]
+        df = spark.createDataFrame(edges, "a string, b string")
+        assert {r.node: r.component for r in connected_components(df).collect()} == _union_find(edges)
+
+
+def test_chain_of_links_is_one_component(spark):
+    df = spark.createDataFrame([("r1", "d1"), ("r1", "d3"), ("r2", "d3"), ("r2", "d2")], "a string, b string")
+    assert {r.component for r in connected_components(df).collect()} == {"d1"}
