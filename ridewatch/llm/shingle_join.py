@@ -236,8 +236,10 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     classes = stored(full.groupBy(*same).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
                      .drop("n"), "shingles")
     copies = stored(full.select("id", *same).join(classes, same).where(F.col("id") != F.col("first"))
-                    .select("id", "first", *same), "shingles")
-    single = full.join(copies.select("id", *same), ["id", *same], "left_anti")
+                    .select("id", "first", F.xxhash64("id", *same).alias("name")), "shingles")
+    # One number for each copy: signatures only move once these no longer fit a broadcast.
+    names = stored(copies.select("name"), "shingles")
+    single = full.withColumn("name", F.xxhash64("id", *same)).join(names, "name", "left_anti")
 
     # Buckets of equal signatures with more than one member.
     bucket = Window.partitionBy("signature").orderBy("id")
