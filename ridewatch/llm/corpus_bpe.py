@@ -1,11 +1,15 @@
 """Byte-level BPE for a whole corpus: every distinct word is encoded once.
 
-1. Texts are cut into pre-tokens. A block of texts becomes one row with the
-   position of every pre-token in the block's word list, and one row of
-   distinct words for each bucket of the word hash.
+1. Texts are cut into pre-tokens. A block of texts gives one row of distinct
+   words for each bucket of the word hash.
 2. A shuffle by bucket brings equal words of all blocks together; each is
    encoded once and its ids go back to the blocks that hold it.
-3. A shuffle by block joins ids and positions to the ids of every text.
+3. A second pass over the texts gives every pre-token's position in its block's
+   word list. A shuffle by block joins ids and positions to the ids of each text.
+
+A block is named by its contents, so both passes must see the same rows in the
+same order, as those of a stored table; otherwise the job fails. Blocks that are
+equal in all columns share their ids.
 
 Rows are packed arrays, so what moves is a fraction of the text. A block is
 bounded by its bytes (a longer text is a block of its own), so no task gathers
@@ -15,11 +19,11 @@ tokenizer file bounds.
 
 from __future__ import annotations
 
+import hashlib
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -49,52 +53,52 @@ def unpack(packed: bytes) -> np.ndarray:
     return out.view("<u4").ravel().astype(np.int64)
 
 
-def _rows(rows: list[dict]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([r.get(n) for r in rows], t) for n, t in zip(_NAMES, _TYPES)], _NAMES)
+def _stream(batch: pa.RecordBatch, compression: str | None = None) -> pa.Buffer:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression=compression)) as stream:
+        stream.write_batch(batch)
+    return out.getvalue()
 
 
-def _place(block: int) -> int:
-    return (block * 0x9E3779B97F4A7C15 >> 7) % (1 << 62)
+def _rows(rows: list[dict]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([r.get(n) for r in rows], t) for n, t in zip(_NAMES, _TYPES)], _NAMES)
 
 
-def _cut(shared, text: str, keep: list[str], buckets: int):
-    """Blocks of texts as one row of positions and a row of distinct words for each bucket."""
+def _cut(shared, text: str, keep: list[str], buckets: int, words: bool):
+    """Blocks of texts as a row of distinct words for each bucket, or as one row of positions."""
     def run(batches):
         classes = shared.value[1]
-        block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch, text, BLOCK_BYTES):
-                block += 1
                 data, offsets = text_buffer(part.column(text))
                 starts = split(data, offsets, classes)
                 sizes = np.append(starts[1:], len(data))[:len(starts)] - starts
-                hashes, first, inverse, times = np.unique(span_hashes(data, starts, starts + sizes), return_index=True,
-                                                          return_inverse=True, return_counts=True)
-                common = np.argsort(-times, kind="stable")
-                number = np.empty(len(common), np.int64)
-                number[common] = np.arange(len(common))
+                tokens = span_hashes(data, starts, starts + sizes)
+                hashes, first, inverse, times = np.unique(tokens, return_index=True, return_inverse=True, return_counts=True)
+                block = int.from_bytes(hashlib.blake2b(_stream(part), digest_size=8).digest(), "little", signed=True)
+                common = np.lexsort((hashes, -times))
                 bucket = (hashes[common] % np.uint64(buckets)).astype(np.int64)
-                rest = pa.BufferOutputStream()
-                with pa.ipc.new_stream(rest, (own := part.select(keep)).schema,
-                                       options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-                    stream.write_batch(own)
-                yield _rows([{"place": _place(block), "block": block, "bucket": -1, "words": pack(bucket),
-                              "places": pack(number[inverse]), "rest": rest.getvalue().to_pybytes(),
+                if words:
+                    order = np.argsort(bucket, kind="stable")
+                    word = first[common][order]
+                    length = sizes[word]
+                    spelt = gather(data, starts[word], length)
+                    edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=buckets))
+                    at = np.append(0, np.cumsum(length))
+                    yield _rows([{"place": int(bucket[order[a]]), "block": block, "bucket": int(bucket[order[a]]),
+                                  "words": pack(spelt[at[a]:at[b]]), "sizes": pack(length[a:b])}
+                                 for a, b in zip(edges[:-1], edges[1:])])
+                    continue
+                place = np.empty(len(common), np.int64)
+                place[common] = np.arange(len(common))
+                yield _rows([{"place": block, "block": block, "bucket": -1, "words": pack(bucket),
+                              "places": pack(place[inverse]), "rest": _stream(part.select(keep), "zstd").to_pybytes(),
                               "texts": pack(np.diff(np.searchsorted(starts, offsets)))}])
-                order = np.argsort(bucket, kind="stable")
-                word = first[common][order]
-                length = sizes[word]
-                spelt = gather(data, starts[word], length).tobytes()
-                edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=buckets))
-                at = np.append(0, np.cumsum(length))
-                yield _rows([{"place": int(bucket[order[a]]), "block": block, "bucket": int(bucket[order[a]]),
-                              "words": pack(np.frombuffer(spelt[at[a]:at[b]], np.uint8)), "sizes": pack(length[a:b])}
-                             for a, b in zip(edges[:-1], edges[1:])])
     return run
 
 
 def _encode(shared):
-    """Words to ids, each distinct word once; rows of positions pass through."""
+    """Words to ids, each distinct word once."""
     def send(known: Known, rows: list[dict]) -> pa.RecordBatch:
         words = [unpack(r["words"]).astype(np.uint8) for r in rows]
         sizes = [unpack(r["sizes"]) for r in rows]
@@ -106,7 +110,7 @@ def _encode(shared):
         out, at = [], 0
         for r, own in zip(rows, sizes):
             c, s = counts[at:at + len(own)], starts[at:at + len(own)]
-            out.append({"place": _place(r["block"]), "block": r["block"], "bucket": r["bucket"], "sizes": pack(c),
+            out.append({"place": r["block"], "block": r["block"], "bucket": r["bucket"], "sizes": pack(c),
                         "words": pack(gather(known.flat, s, c))})
             at += len(own)
         return _rows(out)
@@ -114,10 +118,7 @@ def _encode(shared):
     def run(batches):
         known = Known(Merges.load(shared.value[0]), ids=True)
         waiting, held = [], 0
-        for batch in batches:
-            is_words = pa.compute.greater_equal(batch.column("bucket"), 0)
-            yield batch.filter(pa.compute.invert(is_words))
-            words = batch.filter(is_words)
+        for words in batches:
             for i in range(words.num_rows):
                 waiting.append({n: words.column(n)[i].as_py() for n in ("block", "bucket", "words", "sizes")})
                 held += 3 * len(waiting[-1]["words"])
@@ -133,24 +134,26 @@ def _join(output: str):
     """Ids and positions of one block to the ids of its texts."""
     def run(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        own = next(r for r in rows if r["bucket"] < 0)
-        bucket, places = unpack(own["words"]), unpack(own["places"])
+        owns = [r for r in rows if r["bucket"] < 0]
+        found = {r["bucket"]: r for r in rows if r["bucket"] >= 0}
+        if not owns:
+            raise RuntimeError("the texts changed between two reads; store them first")
+        bucket, places = unpack(owns[0]["words"]), unpack(owns[0]["places"])
         counts, starts = np.zeros(len(bucket), np.int64), np.zeros(len(bucket), np.int64)
         flat, at = [np.zeros(0, np.int64)], 0
-        for r in rows:
-            if r["bucket"] >= 0:
-                c = unpack(r["sizes"])
-                mine = bucket == r["bucket"]
-                counts[mine], starts[mine] = c, at + np.cumsum(c) - c
-                flat.append(unpack(r["words"]))
-                at += len(flat[-1])
+        for r in found.values():
+            c = unpack(r["sizes"])
+            mine = bucket == r["bucket"]
+            counts[mine], starts[mine] = c, at + np.cumsum(c) - c
+            flat.append(unpack(r["words"]))
+            at += len(flat[-1])
         if len(counts) and not counts.min():
-            raise RuntimeError("words of a block came back without ids")
+            raise RuntimeError("the texts changed between two reads; store them first")
         size = counts[places]
         ids = gather(np.concatenate(flat).astype(np.int32), starts[places], size)
-        ends = np.append(0, np.cumsum(size))[np.append(0, np.cumsum(unpack(own["texts"])))]
-        rest = pa.ipc.open_stream(own["rest"]).read_all()
-        return rest.append_column(output, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)))
+        ends = np.append(0, np.cumsum(size))[np.append(0, np.cumsum(unpack(owns[0]["texts"])))]
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+        return pa.concat_tables(pa.ipc.open_stream(own["rest"]).read_all().append_column(output, lists) for own in owns)
     return run
 
 
@@ -168,10 +171,12 @@ def encode_corpus(docs: DataFrame, ranks: str | Path, text: str = "text", output
     keep = [f for f in docs.schema.fields if f.name not in (text, output)]
     names = [f.name for f in keep]
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cut = docs.select(text, *names).mapInArrow(_cut(shared, text, names, buckets), PACKED)
-    encoded = cut.repartition("place").mapInArrow(_encode(shared), PACKED)
+    texts = docs.select(text, *names)
+    words = texts.mapInArrow(_cut(shared, text, names, buckets, words=True), PACKED)
+    ids = words.repartition("place").mapInArrow(_encode(shared), PACKED)
+    places = texts.mapInArrow(_cut(shared, text, names, buckets, words=False), PACKED)
     schema = T.StructType([*keep, T.StructField(output, T.ArrayType(T.IntegerType()))])
-    return encoded.groupBy("place", "block").applyInArrow(_join(output), schema)
+    return ids.unionByName(places).groupBy("block").applyInArrow(_join(output), schema)
 
 
 def decode_corpus(encoded: DataFrame, ranks: str | Path, ids: str = "token_ids", output: str = "decoded") -> DataFrame:
