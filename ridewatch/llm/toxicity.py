@@ -137,11 +137,10 @@ def train_words(sentences: list[tuple[bool, str]], seed: int = 0) -> tuple[np.nd
     others = common[:5000] + [common[i] for i in sorted(random.permutation(len(common))[:25_000]) if i >= 5000]
     half = LANDMARKS // 2
     landmarks = insults[:half] + [others[i] for i in random.permutation(len(others))[:half]]
-    tables = [word_weights(w) for w in landmarks]
     words = insults + others
     data = _joined(words)
-    to_landmarks = np.stack([word_scores(*data, t) for t in tables], axis=1)
-    among = np.stack([word_scores(*_joined(landmarks), t) for t in tables], axis=1).astype(float)
+    to_landmarks = np.stack([word_scores(*data, word_weights(w)) for w in landmarks], axis=1)
+    among = np.stack([word_scores(*_joined(landmarks), word_weights(w)) for w in landmarks], axis=1).astype(float)
     value, vector = np.linalg.eigh((among + among.T) / 2)
     good = value > 1e-4 * value.max()
     project = vector[:, good] / np.sqrt(value[good])
@@ -149,7 +148,10 @@ def train_words(sentences: list[tuple[bool, str]], seed: int = 0) -> tuple[np.nd
     importance = np.where(y > 0, 1 / len(insults), 4 / len(others))
     w = _svm(to_landmarks @ project, y, importance)
     beta = project @ w[:-1]
-    return sum(b * t for b, t in zip(beta, tables)).astype(np.float32), float(w[-1])
+    weights = np.zeros(1 << 18, np.float32)
+    for b, landmark in zip(beta, landmarks):
+        weights += np.float32(b) * word_weights(landmark)
+    return weights, float(w[-1])
 
 
 def _text_features(column: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
