@@ -23,23 +23,26 @@ def is_json_object(text: Column) -> Column:
     for 0 before the structural check, which leaves strings valid and
     anything malformed still malformed.
     """
-    return F.json_object_keys(F.regexp_replace(text, _NON_FINITE_LITERAL, "0")).isNotNull()
+    finite = F.regexp_replace(text, _NON_FINITE_LITERAL, "0")
+    # The key reader stops after the first value; as the only item of a list, nothing may follow it.
+    alone = F.json_array_length(F.concat(F.lit("["), finite, F.lit("]"))) == 1
+    return F.json_object_keys(finite).isNotNull() & F.coalesce(alone, F.lit(False)) & finite.rlike(r"\}\s*$")
 
 
 # A non-finite literal written as a bare JSON token (not inside quotes).
-_BARE_NON_FINITE = {"NaN": r":\s*NaN\b", "Infinity": r":\s*\+?Infinity\b",
-                    "-Infinity": r":\s*-Infinity\b"}
+_BARE_NON_FINITE = {"NaN": r"NaN\b", "Infinity": r"\+?Infinity\b", "-Infinity": r"-Infinity\b"}
 
 
-def _number_only(value: Column, text: Column) -> Column:
+def _number_only(value: Column, text: Column, field: str) -> Column:
     """Keep a parsed coordinate only if it was a JSON number.
 
     The JSON reader also turns the quoted strings "NaN" and "Infinity" into
-    doubles; those are NULL here unless the payload holds the bare literal.
+    doubles; those are NULL here unless the field holds the bare literal.
     """
-    nan = F.isnan(value) & ~text.rlike(_BARE_NON_FINITE["NaN"])
-    pos = (value == F.lit(float("inf"))) & ~text.rlike(_BARE_NON_FINITE["Infinity"])
-    neg = (value == F.lit(float("-inf"))) & ~text.rlike(_BARE_NON_FINITE["-Infinity"])
+    bare = rf'"{field}"\s*:\s*'
+    nan = F.isnan(value) & ~text.rlike(bare + _BARE_NON_FINITE["NaN"])
+    pos = (value == F.lit(float("inf"))) & ~text.rlike(bare + _BARE_NON_FINITE["Infinity"])
+    neg = (value == F.lit(float("-inf"))) & ~text.rlike(bare + _BARE_NON_FINITE["-Infinity"])
     return F.when(F.coalesce(nan | pos | neg, F.lit(False)), F.lit(None).cast("double")).otherwise(value)
 
 
@@ -61,8 +64,8 @@ def parse_wire_event(text: Column) -> Column:
         data["driver_id"].alias("driver_id"),
         data["city"].alias("city"),
         parse_iso_timestamp(data["timestamp"]).alias("timestamp"),
-        _number_only(data["location"]["lat"], text).alias("lat"),
-        _number_only(data["location"]["lon"], text).alias("lon"),
+        _number_only(data["location"]["lat"], text, "lat").alias("lat"),
+        _number_only(data["location"]["lon"], text, "lon").alias("lon"),
     ]
     null_event = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in [
         *WIRE_EVENT.fields[:5]]],
@@ -89,8 +92,8 @@ def with_wire_event(df: DataFrame, text: Column, keep=(), event: str = "_event")
         d["event_type"].alias("event_type"), d["trip_id"].alias("trip_id"),
         d["rider_id"].alias("rider_id"), d["driver_id"].alias("driver_id"), d["city"].alias("city"),
         parse_iso_timestamp(d["timestamp"]).alias("timestamp"),
-        _number_only(d["location"]["lat"], text_col).alias("lat"),
-        _number_only(d["location"]["lon"], text_col).alias("lon"))
+        _number_only(d["location"]["lat"], text_col, "lat").alias("lat"),
+        _number_only(d["location"]["lon"], text_col, "lon").alias("lon"))
     return parsed.select(*keep, "_wire_text",
                          F.when(F.col("_wire_object"), fields).alias(event))
 

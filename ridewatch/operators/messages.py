@@ -99,7 +99,8 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     before_gap = present.join(shifted_down, keys, "left_anti").withColumn("edge", F.lit("a"))
     after_gap = present.join(shifted_up, keys, "left_anti").withColumn("edge", F.lit("b"))
     edges = before_gap.unionByName(after_gap)
-    w = Window.partitionBy("topic", "partition").orderBy("offset", "edge")
+    # A lone offset ends one gap (b) before it starts the next (a).
+    w = Window.partitionBy("topic", "partition").orderBy("offset", F.desc("edge"))
     nxt = edges.select("topic", "partition", "offset", "edge",
                        F.lead("offset").over(w).alias("next_offset"),
                        F.lead("edge").over(w).alias("next_edge"))

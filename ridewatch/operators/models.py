@@ -206,6 +206,12 @@ def predict_held_out(events: DataFrame, is_test: Column) -> DataFrame:
 
 # -- anomaly scores -----------------------------------------------------------
 
+def _join_city(rows: DataFrame, per_city: DataFrame) -> DataFrame:
+    """Add each city's statistics; rows without a city are a group of their own."""
+    stats = per_city.withColumnRenamed("city", "_city")
+    return rows.join(stats, rows["city"].eqNullSafe(stats["_city"]), "left").drop("_city")
+
+
 def trip_anomaly_scores(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Robust z-scores of duration and displacement per city, combined.
 
@@ -221,11 +227,11 @@ def trip_anomaly_scores(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     measures = ["duration_s", "displacement_km"]
     centre = facts.groupBy("city").agg(*[
         F.percentile_approx(F.col(m).cast("double"), 0.5, accuracy).alias(f"{m}_med") for m in measures])
-    dev = facts.join(centre, "city", "left")
+    dev = _join_city(facts, centre)
     spread = dev.groupBy("city").agg(*[
         F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}_med")), 0.5, accuracy).alias(f"{m}_mad")
         for m in measures])
-    scored = dev.join(spread, "city", "left")
+    scored = _join_city(dev, spread)
 
     def z(m):
         mad = F.col(f"{m}_mad")

@@ -54,14 +54,17 @@ def latest_kpis(filtered: DataFrame) -> DataFrame:
     the numerator but stay in the divisor. It is 0.0 when there are no trips,
     and rounded half to even at two decimals. The products are summed
     exactly (as decimals) so the result does not depend on row order, which
-    matters next to rounding ties; a NaN product adds nothing.
+    matters next to rounding ties; products too large for that are summed as
+    doubles, and a NaN product adds nothing.
     """
     latest = filtered.agg(F.max("event_date").alias("_latest"))
     rows = filtered.join(F.broadcast(latest), F.col("event_date") == F.col("_latest"), "left_semi")
+    product = F.col("avg_trip_duration") * F.col("total_trips")
+    exact = product.try_cast("decimal(38,18)")
     sums = rows.groupBy("event_date").agg(
         F.sum("total_trips").alias("total_trips"),
-        F.sum((F.col("avg_trip_duration") * F.col("total_trips")).try_cast("decimal(38,18)"))
-        .cast("double").alias("_weighted"),
+        (F.coalesce(F.sum(exact).cast("double"), F.lit(0.0))
+         + F.coalesce(F.sum(F.when(exact.isNull() & ~F.isnan(product), product)), F.lit(0.0))).alias("_weighted"),
         F.sum("cancellations").alias("cancellations"))
     mean = F.when(F.col("total_trips") == 0, F.lit(0.0)).otherwise(
         round_half_even(F.coalesce(F.col("_weighted"), F.lit(0.0)) / F.col("total_trips")))

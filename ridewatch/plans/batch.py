@@ -307,11 +307,16 @@ def message_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_events_by_id_range(spark: SparkSession, data_dir: str,
-                            n=8, lower=0, upper=None) -> DataFrame:
-    """The whole event table read as ``n`` parallel id-range scans; every row exactly once."""
+                            n=8, lower=None, upper=None) -> DataFrame:
+    """The whole event table read as ``n`` parallel id-range scans; every row exactly once.
+
+    The ranges split the table's own smallest to largest id unless bounds are given.
+    """
     events = _table(spark, data_dir, "trip_events")
-    if upper is None:
-        upper = lower + 1_000_000
+    if lower is None or upper is None:
+        least, most = events.agg(F.min("id"), F.max("id")).first()
+        lower = (least or 0) if lower is None else lower
+        upper = (most or 0) + 1 if upper is None else upper
     return scan_by_id_ranges(events, n, lower, upper)
 
 

@@ -104,3 +104,23 @@ def test_encoded_shape(spark):
     assert '"location":{"lat":10.0,"lon":20.0}' in values[0]
     no_fraction = ev.encode_events(edge_events(spark).where(F.col("trip_id") == "normal")).first().value
     assert '"timestamp":"2024-03-01T10:00:00"' in no_fraction
+
+
+def test_only_one_whole_object_is_an_event(spark):
+    """Made-up payloads: text after the object, two objects, and a quoted NaN beside a bare one."""
+    from pyspark.sql import functions as F
+
+    from ridewatch.functions.wire import with_wire_event
+    good = '{"event_type":"a","location":{"lat":"NaN","lon":NaN}}'
+    rows = [(0, good), (1, good + "x"), (2, good + good), (3, good + " "), (4, good + ",1"), (5, good + "]")]
+    df = with_wire_event(spark.createDataFrame(rows, "i int, t string"), F.col("t"), keep=["i"])
+    got = {r["i"]: r["_event"] for r in df.collect()}
+    assert [i for i in range(6) if got[i] and got[i]["event_type"] == "a"] == [0, 3]
+    assert got[0]["lat"] is None and got[0]["lon"] != got[0]["lon"]
+
+
+def test_gaps_beside_lone_offsets(spark):
+    from ridewatch.operators.messages import offset_gaps
+    rows = [("t", 0, o) for o in (1, 3, 4, 7, 10, 11)]
+    got = offset_gaps(spark.createDataFrame(rows, "topic string, partition int, offset long"))
+    assert sorted((r.first_missing, r.last_missing) for r in got.collect()) == [(2, 2), (5, 6), (8, 9)]
