@@ -29,7 +29,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    master = spark.conf.get("spark.master", "")
+    master = spark.sparkContext.master
     if not re.match(r"local(\[[^]]*\])?$", master):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors of {master} share")
     local = tempfile.mkdtemp(prefix="ridewatch-checkpoints-")

@@ -1,5 +1,7 @@
 """Checkpoint folder resolution."""
 
+import pytest
+
 from ridewatch.session import checkpoint_dir
 
 
@@ -15,8 +17,9 @@ class _Conf:
 
 
 class _Context:
-    def __init__(self, current=None):
+    def __init__(self, current=None, master="local[4]"):
         self.current = current
+        self.master = master
 
     def getCheckpointDir(self):
         return self.current
@@ -26,9 +29,9 @@ class _Context:
 
 
 class _Session:
-    def __init__(self, conf=None, current=None):
+    def __init__(self, conf=None, current=None, master="local[4]"):
         self.conf = _Conf(conf)
-        self.sparkContext = _Context(current)
+        self.sparkContext = _Context(current, master)
 
 
 def test_uses_the_configured_folder():
@@ -43,3 +46,9 @@ def test_creates_a_private_folder_only_when_unset():
     session = _Session()
     first = checkpoint_dir(session)
     assert first.startswith("file:") and checkpoint_dir(session) == first
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_needs_a_shared_folder(master):
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_dir(_Session(master=master))
