@@ -10,6 +10,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +51,19 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def stored_for_now(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``stored``, for a large table that is deleted once the block that uses it ends.
+
+    Whatever is derived from the table has to be written within the block.
+    """
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    yield df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 # Settings for large clusters: start with many shuffle partitions and let AQE
 # coalesce them to ~256 MB each, split skewed join partitions, read files in
 # 256 MB splits, and keep streaming state in RocksDB with changelog
