@@ -12,7 +12,8 @@ equal size and sign for their own band and the one below.
 2. Equal signatures meet in a shuffle. Within a bucket a text first pairs with
    the smallest member and with its neighbour, never with all members.
 3. The parity sketches bound the difference of two sets from below and drop
-   pairs that cannot be similar; the others are compared by their whole sets.
+   pairs that cannot be similar, first by a short sketch and then by one that
+   grows with the set; the others are compared by their whole sets.
 4. Pairs within one component need no comparison. Every other pair of a bucket
    is then compared too, so no link between components is lost.
 """
@@ -28,7 +29,7 @@ from pyspark.sql import types as T
 from ridewatch.functions.shipping import ship_by_value
 from ridewatch.llm.pieces import mix, slices, span_hashes, text_buffer
 from ridewatch.operators.graph import connected_components
-from ridewatch.session import stored
+from ridewatch.session import stored, stored_for_now
 
 SKETCH_WORDS = 8
 _WHITE = np.zeros(256, bool)
@@ -177,16 +178,27 @@ def _sign(text: str, keep: list[str], words: int, least: int):
     return run
 
 
+def _long_sketches(shingle: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Parity sketches of at least four bits for each element, a power of two of 64-bit words long."""
+    length = 2 ** np.ceil(np.log2(np.maximum(sizes, 16) / 16)).astype(np.int64)
+    ends = np.append(0, np.cumsum(length))
+    bit = (mix(shingle ^ np.uint64(99)) % (64 * length[owner]).astype(np.uint64)).astype(np.int64)
+    parity = np.bincount(64 * ends[owner] + bit, minlength=64 * ends[-1]) & 1
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.packbits(parity.astype(bool)).view(np.int64)))
+
+
 def _whole_sets(text: str, words: int):
     def run(batches):
         for batch in batches:
             for rows in slices(batch, text):
                 shingle, owner = shingle_sets(rows.column(text), words)
+                sizes = np.bincount(owner, minlength=rows.num_rows)
                 order = np.argsort(owner, kind="stable")
-                ends = np.append(0, np.cumsum(np.bincount(owner, minlength=rows.num_rows)))
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shingle[order].view(np.int64)))],
-                    ["id", "shingles"])
+                sets = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()),
+                                                pa.array(shingle[order].view(np.int64)))
+                yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(sizes, pa.int64()),
+                                                  _long_sketches(shingle, owner, sizes), sets],
+                                                 ["id", "n", "sketch", "shingles"])
     return run
 
 
@@ -201,8 +213,26 @@ def _distance() -> Column:
     return sum(F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in _PARITY)
 
 
+def _differ(x: Column, y: Column) -> Column:
+    """Bits in which two long sketches differ, the longer one folded to the length of the other.
+
+    0 where one is over twice as long, which sets that are half alike never are.
+    """
+    def folded(sketch: Column, length: Column) -> Column:
+        halves = F.zip_with(F.slice(sketch, 1, length), F.slice(sketch, length + 1, length), lambda p, q: p.bitwiseXOR(q))
+        return F.when(F.size(sketch) == length, sketch).otherwise(halves)
+
+    length = F.least(F.size(x), F.size(y))
+    bits = F.zip_with(folded(x, length), folded(y, length), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    return F.when(F.greatest(F.size(x), F.size(y)) > 2 * length, 0).otherwise(F.aggregate(bits, F.lit(0), lambda p, q: p + q))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
+    x, y = sets.select("id", "n", "sketch").alias("x"), sets.select("id", "n", "sketch").alias("y")
+    pairs = (pairs.join(x, F.col("a") == F.col("x.id")).join(y, F.col("b") == F.col("y.id"))
+             .where(_differ(F.col("x.sketch"), F.col("y.sketch")) * (100 + least) <= (F.col("x.n") + F.col("y.n")) * (100 - least))
+             .select("a", "b").distinct())
     shared = F.size(F.array_intersect("s", "t"))
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("s")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("t")), "b"))
@@ -228,29 +258,31 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     id_type = keyed.schema["id"]
     schema = T.StructType([id_type, *[T.StructField(c, T.LongType()) for c in ("n_shingles", "print1", "print2", *_PARITY)],
                            T.StructField("signatures", T.ArrayType(T.LongType()))])
-    signed = stored(keyed.mapInArrow(_sign("text", ["id"], words, least), schema), "shingles")
-    full = signed.where((F.col("n_shingles") > 0) & F.col("id").isNotNull())
-
-    # Equal sets: only the smallest key of a class goes on.
-    same = ["n_shingles", "print1", "print2"]
-    classes = stored(full.groupBy(*same).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-                     .drop("n"), "shingles")
-    copies = stored(full.select("id", *same).join(classes, same).where(F.col("id") != F.col("first"))
-                    .select("id", "first", F.xxhash64("id", *same).alias("name")), "shingles")
-    # One number for each copy: signatures only move once these no longer fit a broadcast.
-    names = stored(copies.select("name"), "shingles")
-    single = full.withColumn("name", F.xxhash64("id", *same)).join(names, "name", "left_anti")
-
-    # Buckets of equal signatures with more than one member.
-    bucket = Window.partitionBy("signature").orderBy("id")
-    members = single.select(F.explode("signatures").alias("signature"), "id")
-    members = stored(members.withColumn("before", F.lag("id").over(bucket)).withColumn("after", F.lead("id").over(bucket))
-                     .withColumn("first", F.first("id").over(bucket.rowsBetween(Window.unboundedPreceding, 0)))
-                     .where(F.col("before").isNotNull() | F.col("after").isNotNull()).drop("after"), "shingles")
-    ids = stored(members.select("id").distinct(), "shingles")
-    sketches = stored(single.select("id", F.col("n_shingles").alias("n"), *_PARITY).join(ids, "id", "left_semi"), "shingles")
+    with stored_for_now(keyed.mapInArrow(_sign("text", ["id"], words, least), schema), "shingles") as signed:
+        sizes = stored(signed.select("id", "n_shingles"), "shingles")
+        full = signed.where((F.col("n_shingles") > 0) & F.col("id").isNotNull())
+
+        # Equal sets: only the smallest key of a class goes on.
+        same = ["n_shingles", "print1", "print2"]
+        classes = stored(full.groupBy(*same).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+                         .drop("n"), "shingles")
+        copies = stored(full.select("id", *same).join(classes, same).where(F.col("id") != F.col("first"))
+                        .select("id", "first", F.xxhash64("id", *same).alias("name")), "shingles")
+        # One number for each copy: signatures only move once these no longer fit a broadcast.
+        names = stored(copies.select("name"), "shingles")
+        single = full.withColumn("name", F.xxhash64("id", *same)).join(names, "name", "left_anti")
+
+        # Buckets of equal signatures with more than one member.
+        bucket = Window.partitionBy("signature").orderBy("id")
+        members = single.select(F.explode("signatures").alias("signature"), "id")
+        members = stored(members.withColumn("before", F.lag("id").over(bucket)).withColumn("after", F.lead("id").over(bucket))
+                         .withColumn("first", F.first("id").over(bucket.rowsBetween(Window.unboundedPreceding, 0)))
+                         .where(F.col("before").isNotNull() | F.col("after").isNotNull()).drop("after"), "shingles")
+        ids = stored(members.select("id").distinct(), "shingles")
+        sketches = stored(single.select("id", F.col("n_shingles").alias("n"), *_PARITY).join(ids, "id", "left_semi"), "shingles")
     sets = stored(keyed.join(ids, "id", "left_semi").mapInArrow(
-        _whole_sets("text", words), T.StructType([id_type, T.StructField("shingles", T.ArrayType(T.LongType()))])), "shingles")
+        _whole_sets("text", words), T.StructType([id_type, T.StructField("n", T.LongType()), *[
+            T.StructField(c, T.ArrayType(T.LongType())) for c in ("sketch", "shingles")]])), "shingles")
 
     pool = (members.select(F.col("id").alias("a"), F.explode(F.array("before", "first")).alias("b"))
             .where(F.col("b") < F.col("a")).distinct())
@@ -280,7 +312,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     found = stored(_linked(rest, sets, least), "shingles")
     if not found.isEmpty():
         components = stored(connected_components(links.unionByName(found)), "shingles")
-    return (_with_component(signed.select("id", "n_shingles"), components, "id", "component")
+    return (_with_component(sizes, components, "id", "component")
             .select(F.col("id").alias(key), "n_shingles", "component"))
 
 
