@@ -21,6 +21,7 @@ from ridewatch.functions.shipping import ship_by_value
 LETTER, NUMBER, OTHER, SPACE = 0, 1, 2, 3
 NO_RANK = np.iinfo(np.int32).max
 SLICE_BYTES = 4 << 20
+HASH_BYTES = 1 << 18
 LONG_SEQUENCE = 2048
 _PRIME = 0x9E3779B97F4A7C15
 
@@ -36,7 +37,7 @@ class _Powers:
     def reach(self, n: int) -> None:
         if len(self.up) < n:
             for name, base in (("up", _PRIME), ("down", pow(_PRIME, -1, 1 << 64))):
-                table = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+                table = np.full(max(2 * HASH_BYTES, 1 << n.bit_length()), base, np.uint64)
                 table[0] = 1
                 setattr(self, name, np.multiply.accumulate(table))
 
@@ -126,13 +127,15 @@ def split(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> np.ndar
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit polynomial hash of each byte span."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    _powers.reach(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers.up[:len(data)], out=sums[1:])
-    h = (sums[ends] - sums[starts]) * _powers.down[starts]
+    """64-bit polynomial hash of each byte span, from running sums over a stretch of the data at a time."""
+    h = np.zeros(len(starts), np.uint64)
+    cuts = np.append(np.flatnonzero(np.diff(starts // HASH_BYTES, prepend=-1)), len(starts))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        low, high = int(starts[a:b].min()), int(ends[a:b].max())
+        _powers.reach(high - low + 1)
+        sums = np.zeros(high - low + 1, np.uint64)
+        np.cumsum((data[low:high].astype(np.uint64) + np.uint64(1)) * _powers.up[:high - low], out=sums[1:])
+        h[a:b] = (sums[ends[a:b] - low] - sums[starts[a:b] - low]) * _powers.down[starts[a:b] - low]
     return mix(h)
 
 
