@@ -16,11 +16,11 @@ def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 # Accepted wire timestamp text: ISO-8601 date and time with 'T' or a space,
-# an optional fraction and an optional 'Z' or +hh:mm / -hh:mm offset.
+# optional seconds with a fraction, and an optional 'Z' or offset of hours or hours and minutes.
 ISO_TIMESTAMP_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$"
+    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 )
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:?\d{2})$"
+_ZONE_SUFFIX = r":\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def epoch_seconds(ts: Column) -> Column:
@@ -114,4 +114,4 @@ def parse_iso_timestamp(text: Column) -> Column:
     text = _c(text)
     valid = text.rlike(ISO_TIMESTAMP_PATTERN)
     zoned = F.when(text.rlike(_ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(valid, F.try_to_timestamp(zoned))
+    return F.when(valid, F.try_to_timestamp(F.regexp_replace(zoned, r"([+-]\d{2})$", "$1:00")))

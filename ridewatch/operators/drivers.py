@@ -104,25 +104,17 @@ def active_people_per_city_day(events: DataFrame) -> DataFrame:
         F.count_distinct("trip_id").cast("bigint").alias("trips"))
 
 
-# Below this estimate HyperLogLog++ counts by empty registers (linear
-# counting), where the only error is an undercount from register collisions.
-_SMALL_COUNT = 1000
-
-
 def approx_distinct(c, rsd: float = 0.014):
     """Distinct count from two HyperLogLog++ sketches over differently salted values.
 
-    Small counts take the larger estimate: a collision in one sketch rarely
-    repeats in the other, so tiny groups come out exact. Large counts take
-    the mean, whose error is the sketch's ``rsd`` over the square root of 2.
-    Two sketches at ``rsd=0.014`` (8192 registers each) weigh as much as one
-    at 0.01 and are more accurate.
+    The larger estimate counts: a collision that hides a value in one sketch
+    rarely repeats in the other, so tiny groups come out exact. Two sketches at
+    ``rsd=0.014`` (8192 registers each) weigh as much as one at 0.01.
     """
     col = F.col(c) if isinstance(c, str) else c
     a = F.approx_count_distinct(col, rsd)
     b = F.approx_count_distinct(F.concat(F.lit("\u0001"), col), rsd)
-    return F.when(F.greatest(a, b) < F.lit(_SMALL_COUNT), F.greatest(a, b).cast("double")) \
-        .otherwise((a + b) / F.lit(2.0))
+    return F.greatest(a, b).cast("double")
 
 
 def approx_active_people_per_city_day(events: DataFrame, rsd: float = 0.014) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridewatch.functions.time import utc_date, utc_hour, weekday_iso
 from ridewatch.functions.wire import encode_event_json, with_wire_event
+from ridewatch.operators.joins import with_spread
 from ridewatch.operators.pairs import trip_ends, trip_starts
 from ridewatch.schemas import EVENT_COLUMNS, TRIP_ENDED, TRIP_STARTED
 
@@ -96,9 +97,9 @@ def event_quality_daily(events: DataFrame) -> DataFrame:
 
 def orphan_end_events(events: DataFrame) -> DataFrame:
     """End rows whose trip_id never appears on a start row."""
-    starts = trip_starts(events).where(F.col("trip_id").isNotNull()).select("trip_id")
+    starts = trip_starts(events).where(F.col("trip_id").isNotNull()).select("trip_id").distinct()
     ends = trip_ends(events).where(F.col("trip_id").isNotNull())
-    return (ends.join(starts, "trip_id", "left_anti")
+    return (with_spread(ends, "trip_id").join(with_spread(starts, "trip_id"), ["trip_id", "spread"], "left_anti")
             .select("id", "trip_id", "driver_id", "city", "timestamp"))
 
 
@@ -130,7 +131,7 @@ def open_trips_as_of(events: DataFrame, as_of=None) -> DataFrame:
                    F.min_by("city", F.struct("timestamp", "id")).alias("city")))
     ended = (trip_ends(events)
              .where(F.col("trip_id").isNotNull() & (F.col("timestamp") <= cutoff))
-             .select("trip_id"))
+             .select("trip_id").distinct())
     open_ = starts.join(ended, "trip_id", "left_anti")
     minutes = F.floor((F.unix_micros(cutoff) - F.unix_micros(F.col("first_start")))
                       / F.lit(60_000_000)).cast("bigint")

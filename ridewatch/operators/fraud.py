@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewatch.functions.time import epoch_seconds, parse_iso_timestamp
+from ridewatch.operators.joins import with_spread
 from ridewatch.operators.pairs import completed_pairs, trip_ends, trip_starts
 from ridewatch.schemas import SHORT_TRIP, STATIC_GPS, SUDDEN_JUMP
 
@@ -141,7 +142,7 @@ def _duration_and_jump_hits(events: DataFrame, min_seconds: int, max_degrees: fl
     starts = trip_starts(events).where(F.col("trip_id").isNotNull()).select(
         "trip_id", "driver_id", epoch_seconds(F.col("timestamp")).alias("start_sec"),
         F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"))
-    j = starts.join(ext, on="trip_id", how="inner")
+    j = with_spread(starts, "trip_id").join(with_spread(ext, "trip_id"), on=["trip_id", "spread"], how="inner")
     # Some end is short iff the earliest end is; some end jumps iff an extreme does.
     short = F.coalesce(F.col("min_end_sec") - F.col("start_sec") < F.lit(min_seconds), F.lit(False))
     jump = F.coalesce(
@@ -238,9 +239,11 @@ def first_detections(alerts: DataFrame) -> DataFrame:
 def merge_alerts(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Stored alerts (deduplicated, unchanged) plus fresh alerts for new keys only.
 
-    Known alerts keep their first detection time; nothing is ever deleted.
+    Known alerts keep their id and first detection time; nothing is ever
+    deleted. New alerts get ids above all stored ones.
     """
     kept = first_detections(stored).select(
-        "trip_id", "driver_id", "alert_type", "description", "timestamp")
+        "id", "trip_id", "driver_id", "alert_type", "description", "timestamp")
     new = fresh.join(kept.select("trip_id", "alert_type"), ["trip_id", "alert_type"], "left_anti")
-    return kept.unionByName(new.select(*kept.columns))
+    top = stored.agg(F.coalesce(F.max("id"), F.lit(-1))).scalar()
+    return kept.unionByName(new.withColumn("id", top + 1 + F.monotonically_increasing_id()).select(*kept.columns))

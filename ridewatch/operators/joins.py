@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
+def with_spread(df: DataFrame, key: str) -> DataFrame:
+    """Add ``spread``, a number that follows from the key, to join by both.
+
+    A side that was grouped by the key alone is then dealt out anew for the
+    join. Adaptive execution splits a hot key only between two such shuffles.
+    """
+    return df.withColumn("spread", F.crc32(F.col(key).cast("binary")))
+
+
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark a lookup table for broadcast, but only after checking its size.
 

@@ -339,11 +339,13 @@ def publish_parse_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_trip_requests(spark: SparkSession, data_dir: str, kafka_servers=None) -> DataFrame:
     """Publish trips as wire records (two per trip) to Kafka or a text folder; returns the
-    published values.
+    values, read back from the folder.
     """
     target = f"{run_dir(spark, 'published')}/trip-events"
     encoded = ev.encode_events(ev.trips_to_events(_table(spark, data_dir, "trip_requests")), keep=())
     publish_values(encoded, target, kafka_servers)
+    if kafka_servers:
+        return encoded
     return read_published(spark, target).select(F.col("value").cast("string").alias("value"))
 
 

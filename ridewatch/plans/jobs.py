@@ -15,6 +15,7 @@ from ridewatch.operators.metrics import (
 )
 from ridewatch.operators.pairs import trip_starts
 from ridewatch.schemas import TRIP_ALERTS, TRIP_EVENTS, TRIP_METRICS
+from ridewatch.session import stored
 from ridewatch.sources.tables import ParquetTable
 
 STORED_ALERTS = T.StructType([T.StructField("id", T.LongType()), *TRIP_ALERTS.fields])
@@ -92,14 +93,17 @@ def refresh(events: DataFrame, alerts: ParquetTable, metrics: ParquetTable,
     when it is created, so they see one consistent snapshot. The per-trip
     end statistics both need are computed once and cached for the two
     writes (recomputed from the events if an executor holding them is lost).
+    Both results are complete before either table changes, so a failure in
+    one leaves both as they were.
     Returns (table_name, rows) for the two tables as written.
     """
     stats = end_statistics(events).persist()
     try:
-        new_alerts = rebuild_alerts(events, alerts, detected_at, stats)
-        new_metrics = rebuild_metrics(events, metrics, stats)
+        found = stored(detect_fraud(events, detected_at, extremes=stats), "refresh")
+        measured = stored(daily_metrics(events, stats), "refresh")
     finally:
         stats.unpersist()
+    new_alerts, new_metrics = alerts.replace(found), metrics.replace(measured)
     return (new_alerts.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("trip_alerts").alias("table_name"), "rows")
             .unionByName(new_metrics.agg(F.count(F.lit(1)).alias("rows"))
                          .select(F.lit("trip_metrics").alias("table_name"), "rows")))
@@ -107,8 +111,7 @@ def refresh(events: DataFrame, alerts: ParquetTable, metrics: ParquetTable,
 
 def merge_detections(events: DataFrame, alerts: ParquetTable, detected_at=None) -> DataFrame:
     """Upsert this run's detections; stored alerts keep their first detection."""
-    stored = alerts.read()
-    return alerts.replace(merge_alerts(stored, detect_fraud(events, detected_at)))
+    return alerts.replace(merge_alerts(alerts.read(), detect_fraud(events, detected_at)))
 
 
 def clean_alerts(alerts: ParquetTable) -> DataFrame:

@@ -156,7 +156,10 @@ class ParquetTable:
         folder = f"{self._dir(version)}/segment={segment}"
         if unique or self._exists(folder):
             folder = f"{folder}-{uuid.uuid4().hex}"
-        writer = self._prepare(df).write.mode("errorifexists")
+        rows = self._prepare(df)
+        if self.partition_by:  # a few files for each folder, not one from every task
+            rows = rows.hint("rebalance", *[F.col(c) for c in self.partition_by])
+        writer = rows.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(folder)
@@ -204,12 +207,18 @@ class ParquetTable:
         return f"{self.path}/_id_high_water"
 
     def id_high_water(self) -> int | None:
-        """The largest id ever appended through ``append_with_ids``, if recorded."""
-        marks = [m.getPath().getParent().toString()
-                 for m in self._glob(f"{self._high_water_path()}/mark=*/_SUCCESS")]
-        if not marks:
-            return None
-        return self.spark.read.parquet(*marks).agg(F.max("high_water")).first()[0]
+        """The largest id ever given to appended rows or micro-batches, if recorded."""
+        marks = self._glob(f"{self._high_water_path()}/mark=*")
+        return max((int(m.getPath().getName()[5:].split("_")[0]) for m in marks), default=None)
+
+    def _record_high_water(self, top: int | None) -> None:
+        if top is not None:
+            fs, p = _fs(self.spark, f"{self._high_water_path()}/mark={top}_{uuid.uuid4().hex}")
+            fs.create(p).close()
+
+    def _top_id(self, id_column: str) -> int:
+        top = self.id_high_water()
+        return self.read().agg(F.coalesce(F.max(id_column), F.lit(-1))).first()[0] if top is None else top
 
     def append_with_ids(self, rows: DataFrame, id_column: str = "id") -> int:
         """Append rows with fresh ids above every id in the table.
@@ -217,23 +226,36 @@ class ParquetTable:
         The next id comes from a recorded high-water mark; only the first
         append scans the table for its largest id. The new mark is observed
         while the rows are written, so they are not read twice, and recorded
-        in a new small file. Ids come from ``monotonically_increasing_id``:
+        in the name of an empty file. Ids come from ``monotonically_increasing_id``:
         unique, and the same on a retried task because the input is split
         the same way. Returns the largest id before the append: every
         appended row has a larger one.
         """
-        top = self.id_high_water()
-        if top is None:
-            top = self.read().agg(F.coalesce(F.max(id_column), F.lit(-1))).first()[0]
+        top = self._top_id(id_column)
         obs = Observation(f"high_water_{uuid.uuid4().hex}")
         fresh = rows.withColumn(id_column, F.lit(top) + F.lit(1) + F.monotonically_increasing_id())
         self.append(fresh.observe(obs, F.max(id_column).alias("top")))
-        written = obs.get.get("top")
-        if written is not None:
-            self.spark.createDataFrame([(int(written),)], "high_water long") \
-                .write.mode("errorifexists").parquet(f"{self._high_water_path()}/mark={uuid.uuid4().hex}")
+        self._record_high_water(obs.get.get("top"))
         return int(top)
 
+    def write_batch_with_ids(self, rows: DataFrame, batch_id: int, id_column: str = "id") -> int:
+        """Write one micro-batch once, with fresh ids like ``append_with_ids``; return its number of rows.
+
+        A replay after a committed attempt writes nothing: it takes the number
+        of rows and the largest id from what that attempt stored.
+        """
+        version, name = self.current_version(), f"batch-{batch_id:012d}"
+        found = [F.count(F.lit(1)).alias("rows"), F.max(id_column).alias("top")]
+        if self._has_committed(version, name):
+            written = self.spark.read.schema(self.schema).parquet(*self._segments(version, name)).agg(*found).first().asDict()
+        else:
+            obs = Observation(f"batch_{uuid.uuid4().hex}")
+            fresh = rows.withColumn(id_column, F.lit(self._top_id(id_column)) + F.lit(1) + F.monotonically_increasing_id())
+            self._write(fresh.observe(obs, *found), version, name, unique=False)
+            written = obs.get
+        self._record_high_water(written.get("top"))
+        return int(written.get("rows", 0))
+
     def write_batch(self, df: DataFrame, batch_id: int, version: int | None = None) -> None:
         """Write one micro-batch once: a replay after a committed attempt writes nothing.
 

@@ -4,42 +4,18 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pyspark.sql import types as T
 
 from ridewatch.operators.messages import accepted_events, classify_records, parse_records, rejected_records
-from ridewatch.schemas import EVENT_COLUMNS
 from ridewatch.sources.tables import ParquetTable
 
 AUDIT = T.StructType([
     T.StructField("batch_id", T.LongType()), T.StructField("rows", T.LongType()),
     T.StructField("seconds", T.DoubleType())])
 
-# Id layout of rows written by a micro-batch: batch id in the high bits,
-# then the task's partition (up to 4096 per batch), then the row's position
-# in that partition (up to 2^28 rows per task).
-_ROW_BITS = 28
-_PARTITION_BITS = 12
-_ROW_MASK = (1 << _ROW_BITS) - 1
-
-
-def batch_ids(rows: DataFrame, batch_id: int, base: int = 0) -> DataFrame:
-    """Add ids unique across micro-batches, deterministic for a replayed batch.
-
-    A batch over the bit budget fails instead of reusing ids.
-    """
-    part = F.spark_partition_id().cast("long")
-    pos = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    too_big = (part >= F.lit(1 << _PARTITION_BITS)) | (pos > F.lit(_ROW_MASK))
-    ident = (F.lit(base + (batch_id << (_ROW_BITS + _PARTITION_BITS)))
-             + F.shiftleft(part, _ROW_BITS) + pos)
-    return rows.withColumn("id", F.when(too_big, F.raise_error(F.lit(
-        "micro-batch exceeds 4096 partitions or 2^28 rows per partition"))).otherwise(ident)
-        .cast("long"))
-
 
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
@@ -51,24 +27,19 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 def start_ingest(records: DataFrame, events: ParquetTable, checkpoint: str,
                  audit: ParquetTable | None = None, available_now: bool = False,
-                 interval: str | None = None, id_base: int = 0) -> StreamingQuery:
+                 interval: str | None = None) -> StreamingQuery:
     """Append every parsed record to the event table, one micro-batch at a time.
 
     Nothing is validated or dropped: malformed records become all-NULL rows
     and never stop the stream. Each batch's files are replaced if the batch
     is replayed after a failure, so no record is lost or written twice. With
     an ``audit`` table, one row per batch records its id, the rows written
-    (counted by an observation during the write, not a second pass) and the
-    wall time.
+    (after a crash, those that the first attempt stored) and the wall time.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         t0 = time.monotonic()
-        obs = Observation(f"ingest_batch_{batch_id}")
-        parsed = parse_records(batch, keep=()).observe(obs, F.count(F.lit(1)).alias("rows"))
-        events.write_batch(batch_ids(parsed, batch_id, id_base).select("id", *EVENT_COLUMNS),
-                           batch_id)
+        rows = events.write_batch_with_ids(parse_records(batch, keep=()), batch_id)
         if audit is not None:
-            rows = int(obs.get.get("rows", 0))
             seconds = time.monotonic() - t0
             row = batch.sparkSession.createDataFrame([(int(batch_id), rows, float(seconds))], AUDIT)
             audit.write_batch(row, batch_id)
@@ -90,8 +61,7 @@ def start_validated_ingest(records: DataFrame, events: ParquetTable, quarantine:
         classified = classify_records(batch).persist()
         try:
             quarantine.write_batch(rejected_records(classified), batch_id)
-            events.write_batch(batch_ids(accepted_events(classified), batch_id).select("id", *EVENT_COLUMNS),
-                               batch_id)
+            events.write_batch_with_ids(accepted_events(classified), batch_id)
         finally:
             classified.unpersist()
 

@@ -85,3 +85,27 @@ def test_trip_with_four_hundred_million_pairs(spark):
     assert row.avg_trip_duration == 0.5
     alerts = {(r.alert_type, r.driver_id) for r in fraud.detect_fraud(events).collect()}
     assert alerts == {("Static GPS", "d0"), ("Short Trip", "d0")}
+
+
+def test_a_hot_trip_is_split_in_the_fraud_join(spark):
+    # Made-up events: a third of all starts are of one trip, each with another driver.
+    n = F.col("id")
+    hot = n % 3 == 0
+    trip = F.when(hot, "hot").otherwise(F.concat(F.lit("t"), (n % 5000).cast("string")))
+    rows = spark.range(0, 60000, 1, 16).select(
+        "id", F.when((n % 6 == 5) | (n == 0), "trip_ended").otherwise("trip_started").alias("event_type"), trip.alias("trip_id"),
+        F.lit("r").alias("rider_id"), F.sha2(n.cast("string"), 256).alias("driver_id"), F.lit("c").alias("city"),
+        F.timestamp_seconds(n).alias("timestamp"), n.cast("double").alias("lat"), n.cast("double").alias("lon"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        alerts = fraud.short_trip_alerts(rows)
+        alerts.collect()
+        assert "skew=true" in alerts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

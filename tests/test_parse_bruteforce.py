@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from ridewatch.plans import batch
 
 FIELDS = ["event_type", "trip_id", "rider_id", "driver_id", "city"]
-ISO = re.compile(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$")
+ISO = re.compile(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$")
 UTC = dt.timezone.utc
 
 

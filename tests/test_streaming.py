@@ -120,11 +120,37 @@ def test_dedupe_with_rocksdb_state(spark, records, scratch_dir):
         spark.conf.set(key, before)
 
 
-def test_batch_ids_do_not_collide_across_batches(spark):
-    from ridewatch.streaming.ingest import batch_ids
-    rows = spark.range(0, 3000).repartition(300)
-    ids = [r.id for b in range(3) for r in batch_ids(rows, b).select("id").collect()]
-    assert len(ids) == len(set(ids)) == 9000
+def test_batches_of_many_partitions_get_ids_above_stored_ones(spark, scratch_dir):
+    seed = spark.range(0, 100).withColumn("day", F.lit(1))
+    table = ParquetTable(spark, f"{scratch_dir}/rows", seed.schema, seed, partition_by=("day",))
+    rows = spark.range(0, 6000, 1, 5000).select(F.lit(2).alias("day"))
+    assert table.write_batch_with_ids(rows, 0) == 6000
+    assert len(table.read().where("id > 99").inputFiles()) < 20
+    assert table.write_batch_with_ids(rows, 0) == 6000  # replayed: counted, not written
+    table.append_with_ids(seed.limit(10))
+    assert table.write_batch_with_ids(seed.limit(20), 1) == 20
+    ids = [r.id for r in table.read().select("id").collect()]
+    assert len(ids) == len(set(ids)) == 6130
+
+
+def test_audit_survives_a_crash_before_its_write(spark, records, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    _land(records, landing, range(WAVES))
+    events = ParquetTable(spark, f"{scratch_dir}/events", TRIP_EVENTS)
+    audit = ParquetTable(spark, f"{scratch_dir}/audit", AUDIT)
+
+    class Crashed(ParquetTable):
+        def write_batch(self, *args, **kwargs):
+            raise OSError("made-up crash between the two writes")
+
+    def run(target):
+        start_ingest(record_stream(spark, landing), events, f"{scratch_dir}/checkpoint", target,
+                     available_now=True).awaitTermination()
+
+    with pytest.raises(Exception, match="made-up crash"):
+        run(Crashed(spark, f"{scratch_dir}/audit", AUDIT))
+    run(audit)
+    assert events.read().count() == records.count() == audit.read().agg(F.sum("rows")).first()[0]
 
 
 def test_running_stream_keeps_two_versions(spark, records, scratch_dir):
