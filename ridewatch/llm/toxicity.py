@@ -104,22 +104,30 @@ def _svm(x: np.ndarray, y: np.ndarray, importance: np.ndarray, penalty: float =
     return w
 
 
-def insult_words(toxic: dict[bytes, int], clean: dict[bytes, int], rate: float) -> list[bytes]:
-    """Words whose sentences are toxic more often than chance explains, given the share of toxic sentences."""
+def insult_words(toxic: dict[bytes, int], clean: dict[bytes, int], rate: float, clean_weight: float = 1.0) -> list[bytes]:
+    """Words whose sentences are toxic more often than chance explains, given the share of toxic sentences.
+
+    Each clean sentence stands for ``clean_weight`` times as many as a toxic one. This
+    counts for how toxic a word is, but not as evidence, which only sentences seen give.
+    """
     often = []
+    least = max(0.9, rate / (rate + (1 - rate) * clean_weight))
     for word, a in toxic.items():
         b = clean.get(word, 0)
         n = a + b
         share = a / n
-        if share > max(0.9, rate):
+        if a / (a + b * clean_weight) > least:
             evidence = n * (share * np.log(share / rate) + ((1 - share) * np.log((1 - share) / (1 - rate)) if share < 1 else 0))
             if evidence > np.log(20 * len(toxic)):
                 often.append((evidence, word))
     return [w for _, w in sorted(often, reverse=True)]
 
 
-def train_words(sentences: list[tuple[bool, str]], seed: int = 0) -> tuple[np.ndarray, float]:
-    """Subsequence weights and bias learnt from labelled sentences; without insults, nothing is toxic."""
+def train_words(sentences: list[tuple[bool, str]], seed: int = 0, clean_weight: float = 1.0) -> tuple[np.ndarray, float]:
+    """Subsequence weights and bias learnt from labelled sentences; without insults, nothing is toxic.
+
+    ``clean_weight`` is how many times more sentences a clean one stands for than a toxic one.
+    """
     counts: tuple[dict, dict] = ({}, {})
     totals = [0, 0]
     for label, sentence in sentences:
@@ -129,7 +137,7 @@ def train_words(sentences: list[tuple[bool, str]], seed: int = 0) -> tuple[np.nd
             word = word.strip(b".,;:!?\"'()")
             if word:
                 own[word] = own.get(word, 0) + 1
-    insults = insult_words(counts[1], counts[0], totals[1] / max(1, sum(totals))) if min(totals) else []
+    insults = insult_words(counts[1], counts[0], totals[1] / sum(totals), clean_weight) if min(totals) else []
     if not insults:
         return np.zeros(1 << 18, np.float32), -1.0
     random = np.random.default_rng(seed)
@@ -179,21 +187,29 @@ def _text_features(column: pa.Array, weights: np.ndarray, bias: float) -> np.nda
     return out
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+def _logistic(x: np.ndarray, y: np.ndarray, importance: np.ndarray) -> np.ndarray:
+    """Logistic regression; the last weight is the bias. Only the ratios of ``importance`` matter."""
+    c = importance / importance.mean()
     x = np.hstack([x, np.ones((len(x), 1))])
     w = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(w)), x.T @ (y - p) - 1e-2 * w)
+        step = np.linalg.solve((x * (c * p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(w)), x.T @ (c * (y - p)) - 1e-2 * w)
         w = w + step
         if np.abs(step).max() < 1e-6:
             break
     return w
 
 
-def _share(df: DataFrame, key: str, most: int, n: int, salt: int) -> Column:
-    """Keep each row with the probability that leaves about ``most`` of ``n``, by its key."""
-    return F.pmod(F.xxhash64(F.col(key), F.lit(salt)), F.lit(1 << 30)) < int((1 << 30) * min(1.0, most / max(n, 1)))
+def _rate(most: int, n: int) -> float:
+    """The sampling rate that leaves about ``most`` of ``n``."""
+    return min(1.0, most / max(n, 1))
+
+
+def _sampled(rates: dict[bool, float], *key: Column | str) -> Column:
+    """Keep each row with the probability of its class, by a hash of its key."""
+    limit = F.when(F.col("toxic"), int((1 << 30) * rates[True])).otherwise(int((1 << 30) * rates[False]))
+    return F.pmod(F.xxhash64(*key), F.lit(1 << 30)) < limit
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic") -> dict:
@@ -201,24 +217,24 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 
     At most about MAX_TOXIC_SENTENCES and MAX_CLEAN_SENTENCES sentences and
     MAX_TEXTS texts reach the driver's memory, whatever the size of the tables.
+    Where a class is sampled, each of its texts and sentences counts for those left
+    out, so that probabilities are those of the whole table.
     """
-    known = labels.where(F.col(toxic).isNotNull()).select(key, (F.col(toxic) == 1).alias("toxic"))
-    texts = docs.where(F.col(text).isNotNull()).select(key, F.col(text).alias("text")).join(known, key)
+    known = labels.where(F.col(toxic).isNotNull() & F.col(key).isNotNull()).select(key, (F.col(toxic) == 1).alias("toxic"))
     n = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    some = texts.where(F.when(F.col("toxic"), _share(texts, key, MAX_TEXTS // 2, n.get(True, 0), 1))
-                       .otherwise(_share(texts, key, MAX_TEXTS, n.get(False, 0), 1)))
-    some = some.persist()
+    text_rates = {True: _rate(MAX_TEXTS // 2, n.get(True, 0)), False: _rate(MAX_TEXTS, n.get(False, 0))}
+    chosen = F.broadcast(known.where(_sampled(text_rates, key, F.lit(-1))))  # few rows, so that texts need not be shuffled
+    some = docs.where(F.col(text).isNotNull()).select(key, F.col(text).alias("text")).join(chosen, key).persist()
     pieces = some.select(key, "toxic", F.posexplode(F.split("text", r"(?<=[.!?])\s+|\n")))
     sizes = {r.toxic: r.n for r in pieces.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    kept = F.pmod(F.xxhash64(key, "pos"), F.lit(1 << 30))
-    limit = F.when(F.col("toxic"), int((1 << 30) * min(1.0, MAX_TOXIC_SENTENCES / max(1, sizes.get(True, 0))))) \
-        .otherwise(int((1 << 30) * min(1.0, MAX_CLEAN_SENTENCES / max(1, sizes.get(False, 0)))))
-    sentences = pieces.where(kept < limit).select("toxic", F.substring("col", 1, 2000)).toArrow()
-    weights, bias = train_words(list(zip(sentences[0].to_pylist(), sentences[1].to_pylist())))
+    rates = {True: _rate(MAX_TOXIC_SENTENCES, sizes.get(True, 0)), False: _rate(MAX_CLEAN_SENTENCES, sizes.get(False, 0))}
+    sentences = pieces.where(_sampled(rates, key, "pos")).select("toxic", F.substring("col", 1, 2000)).toArrow()
+    weights, bias = train_words(list(zip(sentences[0].to_pylist(), sentences[1].to_pylist())),
+                                clean_weight=text_rates[True] * rates[True] / (text_rates[False] * rates[False]))
     rows = _features(some.select("toxic", "text"), "text", weights, bias, [some.schema["toxic"]]).toPandas()
     some.unpersist()
     x, y = rows[["highest", "share", "hits"]].to_numpy(float), rows["toxic"].to_numpy(float)
-    final = _logistic(x, y) if len(set(y)) == 2 else np.array([0.0, 0.0, 0.0, -5.0])
+    final = _logistic(x, y, np.where(y > 0, 1 / text_rates[True], 1 / text_rates[False])) if len(set(y)) == 2 else np.array([0.0, 0.0, 0.0, -5.0])
     return {"weights": weights, "bias": bias, "final": final}
 
 

@@ -176,3 +176,27 @@ def test_toxicity_learns_and_tolerates_inserted_characters(spark):
     got = {r.doc_id: r.score for r in toxicity.toxicity(df, toxicity.train(df, labels)).collect()}
     assert len(got) == 405 and all((got[i] >= 0.7) == (i % 4 == 0) for i in range(300, 400))
     assert min(got[1000], got[1001]) > 0.7 > max(got[1002], got[1003], got[1004])
+
+
+def test_toxicity_does_not_depend_on_sampling_rates(spark, monkeypatch):
+    """Texts of invented words: ``grobnik`` is an insult, ``varlop`` is in toxic and clean texts alike."""
+    rng = random.Random(2)
+    words = ["".join(rng.choice("aeioulnrst") for _ in range(rng.randint(2, 8))) for _ in range(300)]
+    rows = []
+    for i in range(6000):
+        toxic = i % 10 == 0
+        w = [rng.choice(words) for _ in range(20)]
+        if rng.random() < (0.9 if toxic else 0.06):
+            w[3] = "grobnik"
+        rows.append((i, " ".join(w), int(toxic)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(4).persist()
+    assert toxicity.insult_words({b"varlop": 80}, {b"varlop": 5}, 0.3) == [b"varlop"]
+    assert toxicity.insult_words({b"varlop": 80}, {b"varlop": 5}, 0.3, clean_weight=4.0) == []
+    monkeypatch.setattr(toxicity, "train_words", lambda *_, **__: (toxicity.word_weights(b"grobnik"), -0.9))
+    scores = []
+    for most in (100_000, 1000):
+        monkeypatch.setattr(toxicity, "MAX_TEXTS", most)
+        model = toxicity.train(df.select("doc_id", "text"), df.select("doc_id", "toxic"))
+        one = spark.createDataFrame([(rows[0][1].replace("grobnik", "tes") + " grobnik",)], "text string")
+        scores.append(toxicity.toxicity(one, model).first().score)
+    assert abs(scores[0] - scores[1]) < 0.08
