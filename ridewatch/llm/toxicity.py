@@ -5,9 +5,9 @@ less the further it is spread, so ``id-iot`` and ``idxiot`` stay close to
 ``idiot``. The kernel is divided by a norm that depends on a word's length only.
 
 Training takes a bounded sample of labelled sentences. A sentence has the label
-of its text; words that toxic sentences hold far more often than chance allows
-are taken as insults. An SVM separates them from other words in the space that a
-set of landmark words spans (Nyström). Its decision is linear in the
+of its text, and long ones are learnt from in pieces; words that toxic sentences
+hold far more often than chance allows are taken as insults. An SVM separates
+them from other words in the space that a set of landmark words spans (Nyström). Its decision is linear in the
 subsequences, so the landmarks fold into one table of weights, and scoring a
 word means adding up table entries. A logistic model over each text's highest
 and typical word scores gives the probability.
@@ -26,6 +26,8 @@ from ridewatch.llm.pieces import gather, slices, span_hashes, text_buffer
 
 DECAY, REACH = 0.6, 6
 LANDMARKS = 128
+#: Up to 2000 characters of a sentence that end with a word; only longer words are cut. Blank sentences are one piece.
+_PIECE = r"(?s)\S.{0,1999}(?!\S)|\S{2000}|^\s*$"
 MAX_TOXIC_SENTENCES, MAX_CLEAN_SENTENCES, MAX_TEXTS = 30_000, 120_000, 4_000
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, 9, 10, 11, 12, 13]] = True
@@ -225,10 +227,11 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     text_rates = {True: _rate(MAX_TEXTS // 2, n.get(True, 0)), False: _rate(MAX_TEXTS, n.get(False, 0))}
     chosen = F.broadcast(known.where(_sampled(text_rates, key, F.lit(-1))))  # few rows, so that texts need not be shuffled
     some = docs.where(F.col(text).isNotNull()).select(key, F.col(text).alias("text")).join(chosen, key).persist()
-    pieces = some.select(key, "toxic", F.posexplode(F.split("text", r"(?<=[.!?])\s+|\n")))
+    parts = F.transform(F.split("text", r"(?<=[.!?])\s+|\n"), lambda s: F.regexp_extract_all(s, F.lit(_PIECE), F.lit(0)))
+    pieces = some.select(key, "toxic", F.posexplode(F.flatten(parts)))
     sizes = {r.toxic: r.n for r in pieces.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     rates = {True: _rate(MAX_TOXIC_SENTENCES, sizes.get(True, 0)), False: _rate(MAX_CLEAN_SENTENCES, sizes.get(False, 0))}
-    sentences = pieces.where(_sampled(rates, key, "pos")).select("toxic", F.substring("col", 1, 2000)).toArrow()
+    sentences = pieces.where(_sampled(rates, key, "pos")).select("toxic", "col").toArrow()
     weights, bias = train_words(list(zip(sentences[0].to_pylist(), sentences[1].to_pylist())),
                                 clean_weight=text_rates[True] * rates[True] / (text_rates[False] * rates[False]))
     rows = _features(some.select("toxic", "text"), "text", weights, bias, [some.schema["toxic"]]).toPandas()

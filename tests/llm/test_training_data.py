@@ -200,3 +200,16 @@ def test_toxicity_does_not_depend_on_sampling_rates(spark, monkeypatch):
         one = spark.createDataFrame([(rows[0][1].replace("grobnik", "tes") + " grobnik",)], "text string")
         scores.append(toxicity.toxicity(one, model).first().score)
     assert abs(scores[0] - scores[1]) < 0.08
+
+
+def test_toxicity_learns_from_the_end_of_long_sentences(spark, monkeypatch):
+    """Texts of invented words without full stops."""
+    long = " ".join(f"word{i}" for i in range(900)) + " grobnik"
+    texts = [long, "x" * 4500 + " end", "", "one. two\n\n three"]
+    df = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    seen = []
+    monkeypatch.setattr(toxicity, "train_words", lambda s, **_: seen.extend(s) or (np.zeros(1 << 18, np.float32), -1.0))
+    toxicity.train(df.select("doc_id", "text"), df.select("doc_id", "toxic"))
+    pieces = [s for _, s in seen]
+    assert sorted(" ".join(pieces).split()) == sorted(long.split() + ["x" * 2000, "x" * 2000, "x" * 500, "end", "one.", "two", "three"])
+    assert max(map(len, pieces)) <= 2000 and pieces.count("") == 2
