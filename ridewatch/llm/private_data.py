@@ -3,10 +3,12 @@
 Patterns give the base spans: e-mail addresses, IPv4 addresses, card and phone
 numbers. The field runs over the words that hold a digit or an at sign. Words
 next to each other are linked, and so are words of a text that repeat the same
-number or address, however far apart. Base spans are fixed; messages passed
-along the links label other mentions alike, such as a phone number that is
-repeated without its country code. Potentials are learnt by pseudo-likelihood
-from the base spans of a bounded sample of texts.
+number or address, however far apart. Digit groups that repeat the number of a
+base span are one word, whatever stands between them. Base spans are fixed;
+messages passed along the links label other mentions alike, such as a phone
+number that is repeated without its country code. Potentials are learnt by
+pseudo-likelihood from the base spans of a bounded sample of texts, which leaves
+out mentions that only their links can label.
 """
 
 from __future__ import annotations
@@ -29,11 +31,15 @@ TRAINING_TEXTS = 3000
 SHAPES = 4096
 CERTAIN = 0.9
 ROUNDS = 8
+#: Potential of equal labels along a link before anything is learnt; more than the look of a word can weigh.
+AGREEMENT = 20.0
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+_DIGITS = re.compile(r"[0-9]+")
+_GROUPS = re.compile(r"[0-9]+(?:[\s()./-]{1,3}[0-9]+)*")
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, 9, 10, 11, 12, 13]] = True
 _MARK = np.zeros(256, bool)
@@ -94,6 +100,65 @@ def _same_as(word: str) -> str | None:
     return digits[-7:] if len(digits) >= 7 else None
 
 
+def _repeats(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Start and end of other mentions of the card and phone numbers in base spans, however their digits are grouped.
+
+    A mention ends with the same seven digits, and reaches back as far as its groups
+    agree with the number (but for leading zeros) or no white space parts them.
+    """
+    known: dict[str, set[str]] = {}
+    for kind, start, end in base:
+        if kind >= 2:
+            digits = "".join(_DIGITS.findall(text[start:end]))
+            known.setdefault(digits[-7:], set()).add(digits)
+    found, at = [], 0
+    for start, end in sorted((s, e) for _, s, e in base) + [(len(text), len(text))] if known else ():
+        for run in _GROUPS.finditer(text, at, start) if start > at else ():
+            groups, free = [g.span() for g in _DIGITS.finditer(text, *run.span())], 0
+
+            def joined(i: int) -> bool:
+                return not any(c.isspace() for c in text[groups[i][1]:groups[i + 1][0]])
+
+            for j, (_, last) in enumerate(groups):
+                if j + 1 < len(groups) and joined(j):
+                    continue
+                i, digits = j, text[slice(*groups[j])]
+                while i > free and len(digits) < 7:
+                    i -= 1
+                    digits = text[slice(*groups[i])] + digits
+                if not (numbers := known.get(digits[-7:])):
+                    continue
+                while i > free:
+                    longer = text[slice(*groups[i - 1])] + digits
+                    if not joined(i - 1) and not any(len(longer) < len(n) + 3 and n.endswith(longer.lstrip("0")) for n in numbers):
+                        break
+                    i, digits = i - 1, longer
+                first = groups[i][0]
+                if first > at and (text[first - 1] == "+" or text[first - 1] == "(" and ")" in text[first:last].partition("(")[0]):
+                    first -= 1
+                found.append((first, last))
+                free = j + 1
+        at = max(at, end)
+    return found
+
+
+def _with_repeats(text: str, words: list[tuple[int, int]], base: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """The words, with those that are part of a repeated number replaced by all of it."""
+    repeats = _repeats(text, base)
+    if not repeats:
+        return words
+    taken, k = [], 0
+    kept = sorted((s, e) for _, s, e in base)
+    ends = np.maximum.accumulate([e for _, e in kept])
+    for a, b in words:
+        while k < len(repeats) and repeats[k][1] <= a:
+            k += 1
+        before = np.searchsorted([s for s, _ in kept], b) if k < len(repeats) and repeats[k][0] < b else 0
+        if k == len(repeats) or repeats[k][0] >= b or "@" in text[a:b] or before and ends[before - 1] > a:
+            taken.append((a, b))
+    return sorted(taken + repeats)
+
+
 def _words(column: pa.Array) -> tuple[list[list[tuple[int, int]]], list[str]]:
     """Start and end (in characters) of the words with a digit or at sign, for each text."""
     data, offsets = text_buffer(column)
@@ -122,40 +187,52 @@ class Graph:
     def __init__(self, column: pa.Array):
         words, texts = _words(column)
         self.base = [base_spans(t) if w else [] for t, w in zip(texts, words)]
-        self.row, self.span, shape, label, chain, skip = [], [], [], [], [], []
+        self.row, self.span, shape, label, chain, skip, unsure = [], [], [], [], [], [], []
         for r, (text, own, base) in enumerate(zip(texts, words, self.base)):
-            seen: dict[str, int] = {}
+            named: list[tuple[str, int]] = []
             spans, k = sorted((s, e, kind + 1) for kind, s, e in base), 0
             before = -2
-            for a, b in own:
+            for a, b in _with_repeats(text, own, base):
                 i = len(shape)
                 while k < len(spans) and spans[k][1] <= a:
                     k += 1
-                label.append(spans[k][2] if k < len(spans) and spans[k][0] < b else 0)
+                inside = k < len(spans) and spans[k][0] < b
+                label.append(spans[k][2] if inside else 0)
                 self.row.append(r)
                 self.span.append((a, b))
                 shape.append(_shape(text[a:b]))
                 if a == before + 1:
                     chain.append((i - 1, i))
                 before = b
-                if name := _same_as(text[a:b]):
-                    if name in seen:
-                        skip.append((seen[name], i))
-                    seen[name] = i
+                names = {_same_as(text[a:b]), _same_as(text[spans[k][0]:spans[k][1]]) if inside and spans[k][1] <= b else None}
+                named += [(name, i) for name in sorted(names - {None})]
+            # All mentions are linked to one, if possible in a base span, so that labels need not pass through others.
+            hubs: dict[str, int] = {}
+            for name, i in named:
+                if name not in hubs or label[i] and not label[hubs[name]]:
+                    hubs[name] = i
+            for name, i in named:
+                if hubs[name] != i:
+                    skip.append((hubs[name], i))
+                    if label[hubs[name]] and not label[i]:
+                        unsure.append(i)
         self.shape, self.label = np.array(shape, np.int64), np.array(label, np.int64)
         self.chain = np.array(chain, np.int64).reshape(-1, 2)
         self.skip = np.array(skip, np.int64).reshape(-1, 2)
+        self.sure = np.ones(len(shape), bool)
+        self.sure[unsure] = False
 
 
 def fit(graph: Graph, rounds: int = 150) -> dict:
     """Node, chain and skip potentials that make each label likely given its neighbours' labels."""
     states = len(KINDS) + 1
-    model = {"node": np.zeros((SHAPES, states)), "chain": np.zeros((states, states)), "skip": np.zeros((states, states))}
+    model = {"node": np.zeros((SHAPES, states)), "chain": np.zeros((states, states)), "skip": AGREEMENT * np.eye(states)}
+    prior = {k: v.copy() for k, v in model.items()}
     speed = {k: np.full_like(v, 1e-6) for k, v in model.items()}
     y, n = graph.label, len(graph.label)
     if not n:
         return model
-    (ca, cb), (sa, sb) = graph.chain.T, graph.skip.T
+    (ca, cb), (sa, sb) = (links[graph.sure[links].all(axis=1)].T for links in (graph.chain, graph.skip))
     for _ in range(rounds):
         score = model["node"][graph.shape]
         np.add.at(score, cb, model["chain"][y[ca]])
@@ -165,7 +242,8 @@ def fit(graph: Graph, rounds: int = 150) -> dict:
         p = np.exp(score - score.max(axis=1, keepdims=True))
         error = -p / p.sum(axis=1, keepdims=True)
         error[np.arange(n), y] += 1
-        slope = {k: -1e-2 * v for k, v in model.items()}
+        error[~graph.sure] = 0
+        slope = {k: -1e-2 * (v - prior[k]) for k, v in model.items()}
         np.add.at(slope["node"], graph.shape, error)
         np.add.at(slope["chain"], y[ca], error[cb])
         np.add.at(slope["chain"].T, y[cb], error[ca])
@@ -182,8 +260,8 @@ def beliefs(graph: Graph, model: dict) -> np.ndarray:
     """Label probabilities by loopy message passing, with the labels of base spans fixed."""
     node = model["node"][graph.shape].copy()
     fixed = graph.label > 0
-    node[fixed] = -50.0
-    node[fixed, graph.label[fixed]] = 50.0
+    node[fixed] = -1e9  # more than any number of links can outweigh
+    node[fixed, graph.label[fixed]] = 0.0
     a = np.concatenate([graph.chain[:, 0], graph.chain[:, 1], graph.skip[:, 0], graph.skip[:, 1]])
     b = np.concatenate([graph.chain[:, 1], graph.chain[:, 0], graph.skip[:, 1], graph.skip[:, 0]])
     n, m = len(graph.chain), len(graph.skip)

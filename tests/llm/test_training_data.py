@@ -213,3 +213,20 @@ def test_toxicity_learns_from_the_end_of_long_sentences(spark, monkeypatch):
     pieces = [s for _, s in seen]
     assert sorted(" ".join(pieces).split()) == sorted(long.split() + ["x" * 2000, "x" * 2000, "x" * 500, "end", "one.", "two", "three"])
     assert max(map(len, pieces)) <= 2000 and pieces.count("") == 2
+
+
+def test_repeated_numbers_are_found_in_any_grouping(spark):
+    """All numbers are invented."""
+    phone = "+1 (578) 555-6437"
+    texts = [f"{phone} or 578 555 6437, {{}}", f"first (578) 555-6437. {{}} then {phone}", f"{phone}; in 2024 578 555 6437 {{}}",
+             f"{phone} " + "and 578-555-6437 " * 30 + "{}", "+1 578 555 6437, so 0578 5556437 {}", "578 555 6437 {}", f"{phone} but 578 555 6438 {{}}"]
+    texts = [t.format("room 12 at 10 30") for t in texts]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    others = spark.createDataFrame([(f"call {phone} or write 555 6437 999 123-4567 {i}",) for i in range(50)], "text string")
+    for model in (private_data.train(df), private_data.train(others)):
+        added = {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.end]) for s in r.private if not s.base]
+                 for r in private_data.with_private_data(df, model).collect()}
+        assert added == {0: [("phone", "578 555 6437")], 1: [("phone", "(578) 555-6437")], 2: [("phone", "578 555 6437")],
+                         3: [("phone", "578-555-6437")] * 30, 4: [("phone", "0578 5556437")], 5: [], 6: []}
+    masked = {r.doc_id: r.text for r in private_data.with_private_data(df, model, mask=True).collect()}
+    assert masked[1] == "first [phone]. room 12 at 10 30 then [phone]"
