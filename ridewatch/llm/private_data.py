@@ -33,6 +33,8 @@ CERTAIN = 0.9
 ROUNDS = 8
 #: Potential of equal labels along a link before anything is learnt; more than the look of a word can weigh.
 AGREEMENT = 20.0
+#: What potentials are learnt from: arrays of a graph.
+_LEARNT = ["shape", "label", "sure", "chain", "skip"]
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -222,6 +224,17 @@ class Graph:
         self.sure = np.ones(len(shape), bool)
         self.sure[unsure] = False
 
+    @classmethod
+    def joined(cls, parts: list[list[np.ndarray]]) -> Graph:
+        """One graph to learn from, without spans, out of the arrays named in _LEARNT of several."""
+        graph = cls(pa.array([], pa.string()))
+        first = np.cumsum([0, *[len(part[0]) for part in parts]])
+        for k, name in enumerate(_LEARNT):
+            links = name in ("chain", "skip")
+            whole = np.concatenate([np.zeros(0, np.int64), *[part[k] + links * start for part, start in zip(parts, first)]])
+            setattr(graph, name, whole.reshape(-1, 2) if links else whole.astype(getattr(graph, name).dtype))
+        return graph
+
 
 def fit(graph: Graph, rounds: int = 150) -> dict:
     """Node, chain and skip potentials that make each label likely given its neighbours' labels."""
@@ -293,11 +306,23 @@ def spans_of(column: pa.Array, model: dict) -> list[list[tuple[int, int, int, bo
 
 
 def train(docs: DataFrame, text: str = "text") -> dict:
-    """Learn the potentials from about TRAINING_TEXTS texts that hold digits or at signs."""
+    """Learn the potentials from about TRAINING_TEXTS different texts that hold digits or at signs.
+
+    Texts are read whole where they are; the driver gets only numbers for their words and links.
+    """
     marked = docs.where(F.col(text).rlike("[0-9@]")).select(F.col(text).alias("text"))
-    share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, TRAINING_TEXTS / max(1, docs.count())))
-    sample = marked.where(share).select(F.substring("text", 1, 20_000).alias("text")).toArrow()
-    return fit(Graph(sample["text"].combine_chunks()))
+    n = marked.agg(F.approx_count_distinct("text")).first()[0]
+    share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, TRAINING_TEXTS / max(1, n)))
+
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch, "text"):
+                graph = Graph(part.column("text"))
+                yield pa.RecordBatch.from_arrays([pa.array([getattr(graph, name).ravel().astype(np.int64)], pa.list_(pa.int64()))
+                                                  for name in _LEARNT], _LEARNT)
+
+    parts = marked.where(share).distinct().mapInArrow(run, ", ".join(f"{name} array<bigint>" for name in _LEARNT)).toArrow()
+    return fit(Graph.joined([[np.array(column[i].values, np.int64) for column in parts.columns] for i in range(parts.num_rows)]))
 
 
 def with_private_data(docs: DataFrame, model: dict, text: str = "text", output: str = "private", mask: bool = False) -> DataFrame:

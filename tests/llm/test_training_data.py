@@ -145,6 +145,7 @@ def test_salvage_skips_only_damaged_records():
         assert [n for _, r, n in found if r is None] == [len(broken) + 5, len(parts[4]) - 9]
 
 
+
 def test_private_data_spans_and_masks(spark):
     """All addresses and numbers are invented."""
     texts = ["ü mail a.b@c.example.org, host 10.0.0.256 or 10.0.0.25", "card 4111 1111 1111 1111 or 4111 1111 1111 1112",
@@ -230,3 +231,16 @@ def test_repeated_numbers_are_found_in_any_grouping(spark):
                          3: [("phone", "578-555-6437")] * 30, 4: [("phone", "0578 5556437")], 5: [], 6: []}
     masked = {r.doc_id: r.text for r in private_data.with_private_data(df, model, mask=True).collect()}
     assert masked[1] == "first [phone]. room 12 at 10 30 then [phone]"
+
+
+def test_private_data_learns_from_whole_and_different_texts(spark, monkeypatch):
+    """All numbers are invented."""
+    texts = ["call +1 (578) 555-6437"] * 200 + ["word " * 6000 + "+1 (578) 555-6438 or +1 (578) 555-6438"]
+    seen = []
+    monkeypatch.setattr(private_data, "fit", seen.append)
+    private_data.train(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))
+    whole = private_data.Graph(spark.createDataFrame([(t,) for t in texts[-2:]], "text string").toArrow()["text"])
+    assert sorted(seen[0].shape) == sorted(whole.shape) and len(seen[0].shape) == 9 and (seen[0].label == 4).all()
+    def looks(graph, links):
+        return sorted(map(tuple, graph.shape[links].tolist()))
+    assert looks(seen[0], seen[0].chain) == looks(whole, whole.chain) and looks(seen[0], seen[0].skip) == looks(whole, whole.skip)
