@@ -2,8 +2,8 @@
 
 Records are gzip members, written through Spark's own file commit. The reader
 checks each record's length and digest; where a check fails it searches for the
-next gzip member or version line that passes, goes on from there, and reports
-the bytes in between as a gap.
+next gzip member or version line that passes, inside a member with many records
+too, goes on from there, and reports the bytes in between as a gap.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from ridewatch.session import stored
 
 RECORDS_PER_FILE = 1000
 MIN_REVISIT_BYTES = 1000
+INFLATED_AT_ONCE = 1 << 16
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -71,35 +72,63 @@ def read_record(data: bytes, at: int) -> tuple[dict, int] | None:
     return {"fields": fields, "payload": payload}, end + 4
 
 
-def salvage(data: bytes) -> Iterator[tuple[int, dict | None, int]]:
-    """Records of an archive with their positions; a gap is None with its number of bytes."""
+def _inflated(data: bytes, at: int) -> tuple[bytes, int, bool]:
+    """What the gzip member holds up to its end or first error, where reading stopped, and whether the member is whole."""
+    member, out, step = zlib.decompressobj(31), [], INFLATED_AT_ONCE
+    while step and at < len(data) and not member.eof:
+        before = member.copy()
+        try:
+            out.append(member.decompress(data[at:at + step]))
+            at = min(at + step, len(data))
+        except zlib.error:  # what precedes the error is read in smaller steps
+            member, step = before, step // 2
+    return b"".join(out), at - len(member.unused_data), member.eof
+
+
+def _packed_size(data: bytes, at: int, plain: int) -> int:
+    """Bytes of the gzip member that its first ``plain`` decompressed bytes take."""
+    member = zlib.decompressobj(31)
+    member.decompress(memoryview(data)[at:], plain - 1)  # the last byte is left out, as an error may follow it
+    return len(data) - at - len(member.unconsumed_tail)
+
+
+def salvage(data: bytes, packed: bool = True) -> Iterator[tuple[int, dict | None, int]]:
+    """Records of an archive with their positions; a gap is None with its number of bytes.
+
+    What a gzip member holds has the position of the member. A gap between its
+    records counts decompressed bytes; where the member itself is damaged, the
+    gap after its last record counts those of the archive. A record alone in a
+    damaged member is a gap, as only the member's check covers the record's head.
+    Without ``packed``, gzip members are not looked for.
+    """
     at, gap, size = 0, None, len(data)
     while at < size:
         found, end = [], at
-        if data.startswith(b"\x1f\x8b", at):
-            member = zlib.decompressobj(31)
-            try:
-                plain = member.decompress(memoryview(data)[at:])
-                inner = 0
-                while member.eof and inner < len(plain) and (one := read_record(plain, inner)):
-                    found.append(one[0])
-                    inner = one[1]
-                if member.eof and inner == len(plain):
-                    end = size - len(member.unused_data)
-            except zlib.error:
-                pass
+        if packed and data.startswith(b"\x1f\x8b", at):
+            plain, stop, whole = _inflated(data, at)
+            inner = list(salvage(plain, packed=False))
+            if any(one for _, one, _ in inner) and (whole or len(inner) > 1):
+                if not whole:
+                    lost = inner.pop()[2] if inner[-1][1] is None else 0
+                    stop = at + _packed_size(data, at, len(plain) - lost)
+                found, end = [(one, n if one is None else stop - at) for _, one, n in inner], stop
+            elif whole and not plain:
+                end = stop
+            elif whole:
+                gap, at = at if gap is None else gap, stop
+                continue
         elif one := read_record(data, at):
-            found, end = [one[0]], one[1]
+            found, end = [(one[0], one[1] - at)], one[1]
         if end > at:
             if gap is not None:
                 yield gap, None, at - gap
                 gap = None
-            for one in found:
-                yield at, one, end - at
+            for one, n in found:
+                yield at, one, n
             at = end
             continue
         gap = at if gap is None else gap
-        next_at = [p for p in (data.find(b"\x1f\x8b\x08", at + 1), data.find(b"WARC/1.", at + 1)) if p >= 0]
+        next_at = [p for p in (data.find(b"\x1f\x8b\x08", at + 1) if packed else -1, data.find(b"WARC/1.", at + 1)) if p >= 0]
         at = min(next_at, default=size)
     if gap is not None:
         yield gap, None, size - gap

@@ -145,6 +145,27 @@ def test_salvage_skips_only_damaged_records():
         assert [n for _, r, n in found if r is None] == [len(broken) + 5, len(parts[4]) - 9]
 
 
+def test_salvage_reads_members_with_many_records():
+    """Archives whose bytes the test corrupts on purpose."""
+    import gzip
+    rng = random.Random(5)
+    plain = [warc.record(i, "u", rng.randbytes(3000), None, "2024-01-01T00:00:00Z") for i in range(6)]
+    damaged = bytearray(plain[2])
+    damaged[-100] ^= 0xFF
+    after = gzip.compress(warc.record(9, "u", b"x", None, "2024-01-01T00:00:00Z"))
+
+    def ids(data):
+        return [r and int(r["fields"]["warc-record-id"][10:-1]) for _, r, _ in warc.salvage(data)]
+
+    for level in (0, 6):
+        one_bad = gzip.compress(b"".join(plain[:2]) + bytes(damaged) + b"".join(plain[3:]), level)
+        assert ids(one_bad + after) == [0, 1, None, 3, 4, 5, 9]
+        assert [n for _, r, n in warc.salvage(one_bad) if r is None] == [len(damaged)]
+        whole = gzip.compress(b"".join(plain), level)
+        assert ids(whole[:len(whole) * 3 // 4]) == [0, 1, 2, 3, None]
+        assert [i for i in ids(whole[:len(whole) * 3 // 4] + after) if i is not None] == [0, 1, 2, 3, 9]
+        assert ids(whole[:-8] + bytes(8) + after)[:6] == [0, 1, 2, 3, 4, 5] and ids(whole[:-8] + bytes(8) + after)[-1] == 9
+
 
 def test_private_data_spans_and_masks(spark):
     """All addresses and numbers are invented."""
