@@ -25,10 +25,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of texts at least 80 % alike in five-word shingles."""
-    groups = shingle_join.similar_texts(docs, words=5, least=80)
-    copies = stored(groups.where(F.col("component") != F.col("doc_id")).select("doc_id").distinct(), "pipeline")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document, that with the smallest id, of each group of texts at least 80 % alike in five-word shingles.
+
+    Ids may repeat or be missing, so rows are told apart by a stored number.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "pipeline")
+    groups = shingle_join.similar_texts(rows, key="_row", words=5, least=80)
+    alike = stored(groups.where(F.col("component") != F.col("_row")).select("_row", "component"), "pipeline")
+    alike = alike.unionByName(alike.select(F.col("component").alias("_row"), "component").distinct())
+    alike = stored(rows.select("_row", "doc_id").join(alike, "_row"), "pipeline")
+    first = alike.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_row")).alias("first"))
+    copies = stored(alike.select("_row").join(first.select("first._row"), "_row", "left_anti"), "pipeline")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -265,3 +265,12 @@ def test_private_data_learns_from_whole_and_different_texts(spark, monkeypatch):
     def looks(graph, links):
         return sorted(map(tuple, graph.shape[links].tolist()))
     assert looks(seen[0], seen[0].chain) == looks(whole, whole.chain) and looks(seen[0], seen[0].skip) == looks(whole, whole.skip)
+
+
+def test_pipeline_keeps_one_of_each_group_whatever_the_ids(spark):
+    import corpus_pipeline
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(1, a), (1, a), (2, b), (3, b), (3, c), (None, d), (None, d), (5, ""), (5, None), (None, b)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(1, a), (2, b), (3, c), (None, d), (5, ""), (5, None)], key=str)
