@@ -23,23 +23,25 @@ NO_RANK = np.iinfo(np.int32).max
 SLICE_BYTES = 4 << 20
 HASH_BYTES = 1 << 18
 LONG_SEQUENCE = 2048
-_PRIME = 0x9E3779B97F4A7C15
+#: Two primes below 2**31 and a base for each.
+_FIELDS = ((2147483647, 1103515245), (2147483629, 747796405))
 
 
 class _Powers:
-    """Powers of an odd constant and of its inverse, modulo 2**64; made anew where it is unpickled."""
+    """Powers of a base and of its inverse, modulo each prime; made anew where it is unpickled."""
 
-    up = down = np.zeros(0, np.uint64)
+    def __init__(self):
+        self.tables = [[np.ones(1, np.uint64), np.ones(1, np.uint64)] for _ in _FIELDS]
 
     def __reduce__(self):
         return _Powers, ()
 
     def reach(self, n: int) -> None:
-        if len(self.up) < n:
-            for name, base in (("up", _PRIME), ("down", pow(_PRIME, -1, 1 << 64))):
-                table = np.full(max(2 * HASH_BYTES, 1 << n.bit_length()), base, np.uint64)
-                table[0] = 1
-                setattr(self, name, np.multiply.accumulate(table))
+        for (prime, base), tables in zip(_FIELDS, self.tables):
+            for i, b in enumerate((base, pow(base, -1, prime))):
+                while len(tables[i]) < n:
+                    step = np.uint64(pow(b, len(tables[i]), prime))
+                    tables[i] = np.concatenate([tables[i], tables[i] * step % np.uint64(prime)])
 
 
 _powers = _Powers()
@@ -127,15 +129,21 @@ def split(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> np.ndar
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit polynomial hash of each byte span, from running sums over a stretch of the data at a time."""
+    """64-bit hash of each byte span: polynomials modulo two primes, from running sums over a stretch of the data at a time."""
     h = np.zeros(len(starts), np.uint64)
     cuts = np.append(np.flatnonzero(np.diff(starts // HASH_BYTES, prepend=-1)), len(starts))
     for a, b in zip(cuts[:-1], cuts[1:]):
         low, high = int(starts[a:b].min()), int(ends[a:b].max())
         _powers.reach(high - low + 1)
         sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum((data[low:high].astype(np.uint64) + np.uint64(1)) * _powers.up[:high - low], out=sums[1:])
-        h[a:b] = (sums[ends[a:b] - low] - sums[starts[a:b] - low]) * _powers.down[starts[a:b] - low]
+        values = data[low:high].astype(np.uint64) + np.uint64(1)
+        first, last = starts[a:b] - low, ends[a:b] - low
+        for (prime, _), (up, down) in zip(_FIELDS, _powers.tables):
+            np.cumsum(values * up[:high - low], out=sums[1:])  # below 2**64 for spans of up to 2**24 bytes
+            if high - low > 1 << 24:
+                np.cumsum(values * up[:high - low] % np.uint64(prime), out=sums[1:])
+            found = (sums[last] - sums[first]) % np.uint64(prime) * down[first] % np.uint64(prime)
+            h[a:b] = (h[a:b] << np.uint64(32)) ^ found
     return mix(h)
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewatch.functions.shipping import ship_by_value
-from ridewatch.llm import (cap_filters, corpus_bpe, mixture, private_data, shards, shingle_join, token_counts, top_products,
-                           toxicity, warc)
+from ridewatch.llm import (cap_filters, collocations, corpus_bpe, mixture, neighbour_graphs, private_data, shards,
+                           shingle_join, token_counts, top_products, toxicity, warc)
 from ridewatch.session import run_dir
 from ridewatch.sources.tables import read_named
 
@@ -113,6 +113,16 @@ def nearest_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     return top_products.top_products(read_named(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k)
 
 
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words occur together most rather than apart."""
+    return collocations.collocations(read_named(spark, data_dir, "documents"))
+
+
+def graph_neighbours(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The twenty nearest embeddings found for every twentieth embedding."""
+    return neighbour_graphs.near_neighbours(read_named(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k)
+
+
 def held_out(key: str) -> Column:
     """The third of the rows whose labels are never learnt from."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % 3 == 1
