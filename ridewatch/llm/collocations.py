@@ -34,7 +34,9 @@ WORDS_HELD = 500_000
 CONTAINER, FAN, DEPTH = 1 << 16, 16, 3
 #: Size of the table of frequent phrases, in bits.
 TABLE_BITS = 26
-COUNTED = "prefix int, lang string, phrase string, f long"
+#: A run has one row for each first word and each of so many groups of second words, or for each group of single words.
+SECOND_GROUPS, WORD_GROUPS = 4, 1 << 14
+RUNS = "prefix int, lang string, word string, rest array<string>, f array<long>"
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, 9]] = True
 _BREAK = np.zeros(256, bool)
@@ -227,16 +229,34 @@ class _Counter:
 
     def _runs(self, keep: int):
         words, langs = pa.array([b"", *self.words], pa.binary()), pa.array(["", *self.langs])
+        single = self.lengths == [1]
         for high, low, times in self.trie.take_largest(keep):
-            order = np.lexsort((low, high))
-            for a in range(0, len(order), 1 << 16):
-                h, l, n = (x[order[a:a + (1 << 16)]] for x in (high, low, times))
+            for a in range(0, len(high), 1 << 18):
+                h, l, n = (x[a:a + (1 << 18)] for x in (high, low, times))
+                first = (h >> np.uint64(32)).astype(np.int64)
+                if single:
+                    group = self.hashes[first] % np.uint64(WORD_GROUPS)
+                    order = np.lexsort((first, group))
+                    new = np.diff(group[order], prepend=np.uint64(WORD_GROUPS)) != 0
+                    new |= np.append(True, pc.not_equal(*(langs.take(pa.array(x)) for x in (first[order][1:], first[order][:-1])))
+                                     .to_numpy(zero_copy_only=False))
+                    prefix = group[order]
+                else:
+                    group = self.hashes[(h & np.uint64(0xFFFFFFFF)).astype(np.int64)] % np.uint64(SECOND_GROUPS)
+                    order = np.lexsort((l, h, group, first))
+                    new = (np.diff(first[order], prepend=-1) != 0) | (np.diff(group[order], prepend=np.uint64(SECOND_GROUPS)) != 0)
+                    prefix = _phrase_hash([self.hashes[first[order]], group[order]]) >> np.uint64(33)
+                h, l, n, first = h[order], l[order], n[order], first[order]
                 ids = [(x & np.uint64(0xFFFFFFFF)).astype(np.int64) for x in (h >> np.uint64(32), h, l >> np.uint64(32), l)]
-                prefix = _phrase_hash([self.hashes[i] for i in ids[:3]]) >> np.uint64(33)
-                parts = [words.take(pa.array(i, mask=i == 0)) for i in ids]
-                phrase = pc.binary_join_element_wise(*parts, b" ", null_handling="skip")
-                yield pa.RecordBatch.from_arrays([pa.array(prefix.astype(np.int32)), langs.take(pa.array(ids[0])),
-                                                  phrase.cast(pa.string()), pa.array(n)], ["prefix", "lang", "phrase", "f"])
+                parts = [words.take(pa.array(i, mask=i == 0)) for i in (ids[:1] if single else ids[1:])]
+                rest = pc.binary_join_element_wise(*parts, b" ", null_handling="skip").cast(pa.string())
+                rows = np.flatnonzero(new)
+                ends = pa.array(np.append(rows, len(h)), pa.int32())
+                word = pa.nulls(len(rows), pa.string()) if single else words.take(pa.array(first[rows])).cast(pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(prefix[rows].astype(np.int32)), langs.take(pa.array(first[rows])), word,
+                     pa.ListArray.from_arrays(ends, rest), pa.ListArray.from_arrays(ends, pa.array(n))],
+                    ["prefix", "lang", "word", "rest", "f"])
 
 
 def _count(docs: DataFrame, lengths: list[int], table: np.ndarray | None, least: int) -> DataFrame:
@@ -253,8 +273,10 @@ def _count(docs: DataFrame, lengths: list[int], table: np.ndarray | None, least:
                     yield from counter.add(lang, part.column("text"))
         yield from counter.rest()
 
-    runs = docs.mapInArrow(run, COUNTED).repartition("prefix")
-    counted = runs.groupBy("prefix", "lang", "phrase").agg(F.sum("f").alias("f")).drop("prefix")
+    runs = docs.mapInArrow(run, RUNS).repartition("prefix")
+    phrases = runs.select("prefix", "lang", "word", F.inline(F.arrays_zip("rest", "f")))
+    counted = phrases.groupBy("prefix", "lang", "word", "rest").agg(F.sum("f").alias("f"))
+    counted = counted.select("lang", F.concat_ws(" ", "word", "rest").alias("phrase"), "f")
     return counted if lengths == [1] else counted.where(F.col("f") >= least)
 
 
