@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewatch.llm import corpus_bpe, mixture, private_data, queries, shingle_join, toxicity
+from ridewatch.llm import corpus_bpe, mixture, private_data, queries, shards, shingle_join, toxicity
 from ridewatch.session import stored
 from ridewatch.sources.tables import read_named
 
@@ -29,14 +29,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Ids may repeat or be missing, so rows are told apart by a stored number.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "pipeline")
-    groups = shingle_join.similar_texts(rows, key="_row", words=5, least=80)
-    alike = stored(groups.where(F.col("component") != F.col("_row")).select("_row", "component"), "pipeline")
-    alike = alike.unionByName(alike.select(F.col("component").alias("_row"), "component").distinct())
-    alike = stored(rows.select("_row", "doc_id").join(alike, "_row"), "pipeline")
-    first = alike.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_row")).alias("first"))
-    copies = stored(alike.select("_row").join(first.select("first._row"), "_row", "left_anti"), "pipeline")
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+    row, = shards.unused(docs.columns, "_row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "pipeline")
+    groups = shingle_join.similar_texts(rows, key=row, words=5, least=80)
+    alike = stored(groups.where(F.col("component") != F.col(row)).select(row, "component"), "pipeline")
+    alike = alike.unionByName(alike.select(F.col("component").alias(row), "component").distinct())
+    alike = stored(rows.select(row, "doc_id").join(alike, row), "pipeline")
+    first = alike.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", row)).alias("first"))
+    copies = stored(alike.select(row).join(first.select(F.col("first")[row].alias(row)), row, "left_anti"), "pipeline")
+    return rows.join(copies, row, "left_anti").select(docs.columns)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,14 +25,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridewatch.functions.shipping import ship_by_value
-from ridewatch.llm.pieces import (Known, Merges, char_classes, gather, rank_merges, slices, span_hashes, split,
+from ridewatch.llm.pieces import (Known, Merges, char_classes, distinct_spans, gather, rank_merges, slices, span_hashes, split,
                                   text_buffer)
 
 BLOCK_BYTES = 8 << 20
-WORDS_AT_ONCE = 4 << 20
+WORDS_AT_ONCE = 2 << 20
 PACKED = "place long, block long, bucket int, words binary, sizes binary, places binary, texts binary, rest binary"
 _NAMES = [x.split()[0] for x in PACKED.split(", ")]
 _TYPES = [{"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}[x.split()[1]] for x in PACKED.split(", ")]
@@ -64,23 +65,41 @@ def _rows(rows: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r.get(n) for r in rows], t) for n, t in zip(_NAMES, _TYPES)], _NAMES)
 
 
+def _read_block(part: pa.RecordBatch, text: str, classes: np.ndarray):
+    """A name for the block, its distinct words, which of them each pre-token is, and the pre-tokens of each text.
+
+    Only a slice of the block is cut at a time.
+    """
+    name, numbers, tokens, counts = hashlib.blake2b(digest_size=8), {}, [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for rows in slices(part, text):
+        name.update(_stream(rows))
+        data, offsets = text_buffer(rows.column(text))
+        starts = split(data, offsets, classes)
+        words, which = distinct_spans(data, starts)
+        number = np.array([numbers.setdefault(w, len(numbers)) for w in words.to_pylist()], np.int64)
+        tokens.append(number[which].astype(np.int32))
+        counts.append(np.diff(np.searchsorted(starts, offsets)))
+    return (int.from_bytes(name.digest(), "little", signed=True), list(numbers), np.concatenate(tokens).astype(np.int32),
+            np.concatenate(counts))
+
+
 def _cut(shared, text: str, keep: list[str], buckets: int, words: bool):
     """Blocks of texts as a row of distinct words for each bucket, or as one row of positions."""
     def run(batches):
         classes = shared.value[1]
         for batch in batches:
             for part in slices(batch, text, BLOCK_BYTES):
-                data, offsets = text_buffer(part.column(text))
-                starts = split(data, offsets, classes)
-                sizes = np.append(starts[1:], len(data))[:len(starts)] - starts
-                tokens = span_hashes(data, starts, starts + sizes)
-                hashes, first, inverse, times = np.unique(tokens, return_index=True, return_inverse=True, return_counts=True)
-                block = int.from_bytes(hashlib.blake2b(_stream(part), digest_size=8).digest(), "little", signed=True)
-                common = np.lexsort((hashes, -times))
+                block, distinct, tokens, counts = _read_block(part, text, classes)
+                data = np.frombuffer(b"".join(distinct), np.uint8)
+                sizes = np.array([len(w) for w in distinct], np.int64)
+                starts = np.cumsum(sizes) - sizes
+                hashes = span_hashes(data, starts, starts + sizes)
+                times = np.bincount(tokens, minlength=len(distinct))
+                common = np.argsort(-times, kind="stable")
                 bucket = (hashes[common] % np.uint64(buckets)).astype(np.int64)
                 if words:
                     order = np.argsort(bucket, kind="stable")
-                    word = first[common][order]
+                    word = common[order]
                     length = sizes[word]
                     spelt = gather(data, starts[word], length)
                     edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=buckets))
@@ -92,8 +111,8 @@ def _cut(shared, text: str, keep: list[str], buckets: int, words: bool):
                 place = np.empty(len(common), np.int64)
                 place[common] = np.arange(len(common))
                 yield _rows([{"place": block, "block": block, "bucket": -1, "words": pack(bucket),
-                              "places": pack(place[inverse]), "rest": _stream(part.select(keep), "zstd").to_pybytes(),
-                              "texts": pack(np.diff(np.searchsorted(starts, offsets)))}])
+                              "places": pack(place[tokens]), "rest": _stream(part.select(keep), "zstd").to_pybytes(),
+                              "texts": pack(counts)}])
     return run
 
 
@@ -104,9 +123,9 @@ def _encode(shared):
         sizes = [unpack(r["sizes"]) for r in rows]
         data, size = np.concatenate(words), np.concatenate(sizes)
         ends = np.cumsum(size)
-        hashes, first, inverse = np.unique(span_hashes(data, ends - size, ends), return_index=True, return_inverse=True)
-        counts, starts = known.merge(data, (ends - size)[first], size[first], hashes)
-        counts, starts = counts[inverse], starts[inverse]
+        distinct, which = distinct_spans(data, ends - size)
+        counts, starts = known.merge(distinct)
+        counts, starts = counts[which], starts[which]
         out, at = [], 0
         for r, own in zip(rows, sizes):
             c, s = counts[at:at + len(own)], starts[at:at + len(own)]
@@ -173,7 +192,7 @@ def encode_corpus(docs: DataFrame, ranks: str | Path, text: str = "text", output
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(text, *names)
     words = texts.mapInArrow(_cut(shared, text, names, buckets, words=True), PACKED)
-    ids = words.repartition("place").mapInArrow(_encode(shared), PACKED)
+    ids = words.repartitionById(buckets, F.col("place").cast("int")).mapInArrow(_encode(shared), PACKED)
     places = texts.mapInArrow(_cut(shared, text, names, buckets, words=False), PACKED)
     schema = T.StructType([*keep, T.StructField(output, T.ArrayType(T.IntegerType()))])
     return ids.unionByName(places).groupBy("block").applyInArrow(_join(output), schema)

@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridewatch.llm.shards import unused
 from ridewatch.session import stored
 
 CELLS = 1 << 14
@@ -90,8 +91,8 @@ def mix_sources(docs: DataFrame, key: str, tokens: Column, levels: Sequence[str]
                   .withColumn("_rest", F.floor(F.col("budget") + 1e-6).cast("bigint") - F.col("_whole") * F.col("tokens")),
                   "mixture")
 
-    def order(key_column: str) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(F.col(key_column), F.lit(seed), F.col("_whole")), 1)
+    def order(key_column: str, epochs: str = "_whole") -> Column:
+        return F.shiftrightunsigned(F.xxhash64(F.col(key_column), F.lit(seed), F.col(epochs)), 1)
 
     # The place in the partial epoch's order at which the rest of the budget is used up: first the
     # cell of the order in which that happens, then the exact place within this cell.
@@ -113,7 +114,8 @@ def mix_sources(docs: DataFrame, key: str, tokens: Column, levels: Sequence[str]
     plan = stored(plan.join(ends, _same(plan, ends, levels), "left").select(*[plan[c] for c in levels], "_whole", "_end"),
                   "mixture")
     own = docs.drop(epoch)
-    taken = own.join(plan, _same(own, plan, levels)).select(own["*"], "_whole", "_end")
-    copies = F.col("_whole") + F.when(order(key) < F.col("_end"), 1).otherwise(0)
-    return (taken.withColumn("_copies", copies).where("_copies > 0")
-            .select(*own.columns, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias(epoch)))
+    whole, end, copies = unused(own.columns, "_whole", "_end", "_copies")
+    taken = own.join(plan, _same(own, plan, levels)).select(own["*"], plan["_whole"].alias(whole), plan["_end"].alias(end))
+    partial = order(key, whole) < F.col(end)
+    return (taken.withColumn(copies, F.col(whole) + F.when(partial, 1).otherwise(0)).where(F.col(copies) > 0)
+            .select(*own.columns, F.explode(F.sequence(F.lit(0), F.col(copies) - 1)).alias(epoch)))

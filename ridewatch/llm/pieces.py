@@ -1,8 +1,8 @@
 """Split texts into pre-tokens and merge byte pairs, whole batches at a time.
 
 Texts stay in their UTF-8 buffers. Pre-tokens are found from character
-classes with array operations, named by 64-bit hashes, and merged together:
-in every round each sequence applies its lowest-ranked pair.
+classes with array operations, and distinct ones are merged together: in every
+round each sequence applies its lowest-ranked pair.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from ridewatch.functions.shipping import ship_by_value
 
 LETTER, NUMBER, OTHER, SPACE = 0, 1, 2, 3
 NO_RANK = np.iinfo(np.int32).max
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 HASH_BYTES = 1 << 18
 LONG_SEQUENCE = 2048
 #: Two primes below 2**31 and a base for each.
@@ -160,6 +160,14 @@ def gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
     return data[np.repeat(starts - first, sizes) + np.arange(int(sizes.sum()))]
 
 
+def distinct_spans(data: np.ndarray, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct byte strings among spans that follow each other to the end of the data, and which of them each span is."""
+    edges = np.append(starts, len(data)).astype(np.int64)
+    spans = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(edges), pa.py_buffer(data)])
+    spans = spans.dictionary_encode()
+    return spans.dictionary, spans.indices.to_numpy()
+
+
 class Merges:
     """Ranked byte pairs: which neighbours join, in which order, into which id."""
 
@@ -174,7 +182,7 @@ class Merges:
         np.minimum.at(lowest, right, rank.astype(np.int32))
         # A merge may be applied everywhere at once if what it makes only joins later.
         self.at_once = lowest[self.id_of_rank] > np.arange(len(self.id_of_rank))
-        self.whole: dict[int, int] = {}  # by hash: sequences that are one id though no merges lead there
+        self.whole: dict[int, tuple[bytes, int]] = {}  # by hash: sequences that are one id though no merges lead there
 
     @classmethod
     def load(cls, state: dict) -> Merges:
@@ -198,14 +206,15 @@ class Merges:
         if self.whole:
             ends = np.cumsum(sizes)
             hashes = span_hashes(data, ends - sizes, ends)
-            single = np.flatnonzero(np.isin(hashes, np.array(list(self.whole), np.uint64)))
+            single = np.array([i for i in np.flatnonzero(np.isin(hashes, np.array(list(self.whole), np.uint64)))
+                               if data[ends[i] - sizes[i]:ends[i]].tobytes() == self.whole[int(hashes[i])][0]], np.int64)
             if len(single):
                 keep = np.ones(int(counts.sum()), bool)
                 first = np.cumsum(counts) - counts
                 for i in single:
                     keep[first[i] + 1:first[i] + counts[i]] = False
                     if ids:
-                        out[first[i]] = self.whole[int(hashes[i])]
+                        out[first[i]] = self.whole[int(hashes[i])][1]
                 counts[single] = 1
                 out = out[keep] if ids else None
         return counts, out
@@ -297,39 +306,39 @@ class Merges:
 
 
 class Known:
-    """What sequences were merged into, by hash; forgotten as a whole when it grows too large."""
+    """What words were merged into; forgotten as a whole when there are too many."""
 
-    def __init__(self, merges: Merges, ids: bool, most: int = 2_000_000):
+    def __init__(self, merges: Merges, ids: bool, most: int = 300_000):
         self.merges, self.ids, self.most = merges, ids, most
         self._clear()
 
     def _clear(self) -> None:
-        self.hashes = np.zeros(0, np.uint64)
+        self.rows: dict[bytes, int] = {}
         self.counts = self.starts = np.zeros(0, np.int64)
         self.flat, self.used = np.zeros(0, np.int32), 0
 
-    def merge(self, data, starts, sizes, hashes):
-        """Number of ids of each span, and where they start in ``flat``; hashes are sorted and distinct."""
-        at = np.searchsorted(self.hashes, hashes)
-        new = np.ones(len(hashes), bool)
-        inside = at < len(self.hashes)
-        new[inside] = self.hashes[at[inside]] != hashes[inside]
-        if new.any():
-            if len(self.hashes) and len(self.hashes) + new.sum() > self.most:
+    def merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each of some distinct words, and where they start in ``flat``."""
+        spelt = words.to_pylist()
+        row = np.array([self.rows.get(w, -1) for w in spelt], np.int64)
+        new = np.flatnonzero(row < 0)
+        if len(new):
+            if self.rows and len(self.rows) + len(new) > self.most:
                 self._clear()
-                return self.merge(data, starts, sizes, hashes)
-            counts, found = self.merges.apply(gather(data, starts[new], sizes[new]), sizes[new], self.ids)
+                return self.merge(words)
+            _, edges, data = words.take(pa.array(new)).buffers()
+            sizes = np.diff(np.frombuffer(edges, np.int64)[:len(new) + 1])
+            counts, found = self.merges.apply(np.frombuffer(data, np.uint8)[:int(sizes.sum())], sizes, self.ids)
             begin = self.used + np.cumsum(counts) - counts
             if self.ids:
                 if self.used + len(found) > len(self.flat):
                     self.flat = np.concatenate([self.flat[:self.used], np.zeros(self.used + 2 * len(found), np.int32)])
                 self.flat[self.used:self.used + len(found)] = found
                 self.used += len(found)
-            self.counts = np.insert(self.counts, at[new], counts)
-            self.starts = np.insert(self.starts, at[new], begin)
-            self.hashes = np.insert(self.hashes, at[new], hashes[new])
-            at = np.searchsorted(self.hashes, hashes)
-        return self.counts[at], self.starts[at]
+            row[new] = np.arange(len(self.rows), len(self.rows) + len(new))
+            self.rows.update(zip((spelt[i] for i in new), row[new].tolist()))
+            self.counts, self.starts = np.append(self.counts, counts), np.append(self.starts, begin)
+        return self.counts[row], self.starts[row]
 
 
 def rank_merges(content: bytes) -> tuple[Merges, list[bytes]]:
@@ -355,7 +364,7 @@ def rank_merges(content: bytes) -> tuple[Merges, list[bytes]]:
     counts, _ = merges.apply(np.frombuffer(b"".join(tokens), np.uint8), sizes, ids=False)
     ends = np.cumsum(sizes)
     hashes = span_hashes(np.frombuffer(b"".join(tokens), np.uint8), ends - sizes, ends)
-    merges.whole = {int(hashes[i]): ranks[tokens[i]] for i in np.flatnonzero(counts > 1)}
+    merges.whole = {int(hashes[i]): (tokens[i], ranks[tokens[i]]) for i in np.flatnonzero(counts > 1)}
     return merges, table
 
 

@@ -14,6 +14,7 @@ out mentions that only their links can label.
 from __future__ import annotations
 
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ AGREEMENT = 20.0
 _LEARNT = ["shape", "label", "sure", "chain", "skip"]
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
@@ -88,10 +89,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 def _shape(word: str) -> int:
     """A number for the look of a word: letters alike, digits alike, runs of letters shortened."""
     look = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", word))
-    h = 7
-    for c in look[:40]:
-        h = (h * 131 + ord(c)) % 1_000_003
-    return h % SHAPES
+    return zlib.crc32(look.encode()) % SHAPES
 
 
 def _same_as(word: str) -> str | None:

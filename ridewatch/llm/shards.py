@@ -17,6 +17,12 @@ from ridewatch.session import stored
 ROWS_PER_RUN = 4096
 
 
+def unused(columns: Sequence[str], *names: str) -> list[str]:
+    """The names, lengthened where the columns have them already (in any case)."""
+    taken = {c.lower() for c in columns}
+    return [next(n for i in range(len(taken) + 1) if (n := name + "_" * i).lower() not in taken) for name in names]
+
+
 def _bid(key: str, shard: int, weight: float) -> Column:
     """An exponential draw with the shard's weight as its rate; the smallest wins."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(shard)), 11).cast("double") + 0.5) / float(1 << 53)
@@ -42,12 +48,13 @@ def with_slots(df: DataFrame, shard: str = "shard", slot: str = "slot") -> DataF
     its run plus its place in it. No task holds a shard, whatever its size.
     """
     table = stored(df.drop(slot), "shards")
-    run = [shard, "_file", "_run"]
-    rows = (table.withColumn("_file", F.col("_metadata.file_name")).withColumn("_row", F.col("_metadata.row_index"))
-            .withColumn("_run", F.floor(F.col("_row") / ROWS_PER_RUN)))
-    runs = rows.groupBy(*run).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(shard).orderBy("_file", "_run").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.select(*run, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    place = F.row_number().over(Window.partitionBy(*run).orderBy("_row"))
-    return (rows.withColumn("_place", place).join(runs, run)
-            .select(*[c for c in table.columns], (F.col("_before") + F.col("_place") - 1).alias(slot)))
+    file, number, part, n, before, place = unused(df.columns, "_file", "_row", "_run", "_n", "_before", "_place")
+    run = [shard, file, part]
+    rows = (table.withColumn(file, F.col("_metadata.file_name")).withColumn(number, F.col("_metadata.row_index"))
+            .withColumn(part, F.floor(F.col(number) / ROWS_PER_RUN)))
+    runs = rows.groupBy(*run).agg(F.count(F.lit(1)).alias(n))
+    earlier = Window.partitionBy(shard).orderBy(file, part).rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(*run, F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(before))
+    within = F.row_number().over(Window.partitionBy(*run).orderBy(number))
+    return (rows.withColumn(place, within).join(runs, run)
+            .select(*table.columns, (F.col(before) + F.col(place) - 1).alias(slot)))

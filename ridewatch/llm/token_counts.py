@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from ridewatch.functions.shipping import ship_by_value
-from ridewatch.llm.pieces import Known, Merges, char_classes, listed_merges, slices, span_hashes, split, text_buffer
+from ridewatch.llm.pieces import Known, Merges, char_classes, distinct_spans, listed_merges, slices, split, text_buffer
 
 
 def _cut_special(column: pa.Array, special: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -56,10 +56,9 @@ def count_tokens(docs: DataFrame, tokenizer: str | Path, text: str = "text", out
                 column, row, n_special = _cut_special(part.column(text), special)
                 data, offsets = text_buffer(column)
                 starts = split(data, offsets, classes)
-                ends = np.append(starts[1:], len(data))[:len(starts)]
-                hashes, first, inverse = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-                counts, _ = known.merge(data, starts[first], (ends - starts)[first], hashes)
-                before = np.append(0, np.cumsum(counts[inverse]))[np.searchsorted(starts, offsets)]
+                words, which = distinct_spans(data, starts)
+                counts, _ = known.merge(words)
+                before = np.append(0, np.cumsum(counts[which]))[np.searchsorted(starts, offsets)]
                 total = np.bincount(row, np.diff(before), len(n_special)).astype(np.int64) + n_special
                 yield pa.RecordBatch.from_arrays([part.column(f.name) for f in keep] + [pa.array(total)],
                                                  [f.name for f in keep] + [output])

@@ -64,7 +64,7 @@ def threshold_top(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, quer
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    return column.combine_chunks().flatten().to_numpy().astype(np.float64).reshape(-1, width)
+    return column.combine_chunks().flatten().to_numpy().reshape(-1, width)
 
 
 def _search(k: int):
@@ -75,7 +75,10 @@ def _search(k: int):
         if asked.num_rows and held.num_rows:
             width = len(held["v"][0])
             query_ids = asked["id"].to_numpy()
-            found = threshold_top(held["id"].to_numpy(), _matrix(held["v"], width), query_ids, _matrix(asked["v"], width), k)
+            rows, queries = _matrix(held["v"], width), _matrix(asked["v"], width)
+            if width * float(np.abs(rows).max()) * float(np.abs(queries).max()) < 1 << 53:  # exact, and faster, as doubles
+                rows, queries = rows.astype(np.float64), queries.astype(np.float64)
+            found = threshold_top(held["id"].to_numpy(), rows, query_ids, queries, k)
             out = [(q, i, s) for q, (ids, scores) in zip(query_ids, found) for i, s in zip(ids, scores)]
         return pa.table({"query_id": pa.array([int(r[0]) for r in out], pa.int64()),
                          "id": pa.array([int(r[1]) for r in out], pa.int64()),
@@ -88,7 +91,7 @@ def top_products(vectors: DataFrame, is_query, k: int, key: str = "vec_id", vect
     """The k rows with the highest inner products for every row that ``is_query`` selects.
 
     Components are first turned into the integers floor(scale * x), so scores are
-    exact. Returns query_id, rank (from 1), the key and score of each partner; ties
+    exact as long as they fit in 64 bits. Returns query_id, rank (from 1), the key and score of each partner; ties
     go to the smaller key and a row is never its own partner. Vectors that are
     null, empty or hold null or non-finite components take no part, nor do rows
     without a key. All vectors must have one length.
@@ -96,7 +99,7 @@ def top_products(vectors: DataFrame, is_query, k: int, key: str = "vec_id", vect
     good = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     valid = vectors.where(F.col(key).isNotNull() & F.col(vector).isNotNull() & (F.size(vector) > 0)).where(good)
     whole = valid.select(F.col(key).cast("bigint").alias("id"), is_query.alias("asks"),
-                         F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("int")).alias("v"))
+                         F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("bigint")).alias("v"))
     n, asking = whole.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     blocks, parts = -(-max(n, 1) // CANDIDATES_IN_BLOCK), -(-max(asking, 1) // QUERIES_IN_BLOCK)
 

@@ -25,6 +25,8 @@ from ridewatch.functions.shipping import ship_by_value
 from ridewatch.llm.pieces import gather, slices, span_hashes, text_buffer
 
 DECAY, REACH = 0.6, 6
+#: Clean words to learn from: the most frequent ones, and the size of a random draw.
+COMMON_WORDS, OTHER_WORDS = 5000, 25_000
 LANDMARKS = 128
 #: Up to 2000 characters of a sentence that end with a word; only longer words are cut. Blank sentences are one piece.
 _PIECE = r"(?s)\S.{0,1999}(?!\S)|\S{2000}|^\s*$"
@@ -129,6 +131,8 @@ def train_words(sentences: list[tuple[bool, str]], seed: int = 0, clean_weight:
     """Subsequence weights and bias learnt from labelled sentences; without insults, nothing is toxic.
 
     ``clean_weight`` is how many times more sentences a clean one stands for than a toxic one.
+    Of the clean words, the ``COMMON_WORDS`` most frequent are learnt from and up to
+    ``OTHER_WORDS`` that are drawn from all of them.
     """
     counts: tuple[dict, dict] = ({}, {})
     totals = [0, 0]
@@ -144,7 +148,7 @@ def train_words(sentences: list[tuple[bool, str]], seed: int = 0, clean_weight:
         return np.zeros(1 << 18, np.float32), -1.0
     random = np.random.default_rng(seed)
     common = sorted(counts[0], key=lambda w: (-counts[0][w], w))
-    others = common[:5000] + [common[i] for i in sorted(random.permutation(len(common))[:25_000]) if i >= 5000]
+    others = common[:COMMON_WORDS] + [common[i] for i in sorted(random.permutation(len(common))[:OTHER_WORDS]) if i >= COMMON_WORDS]
     half = LANDMARKS // 2
     landmarks = insults[:half] + [others[i] for i in random.permutation(len(others))[:half]]
     words = insults + others

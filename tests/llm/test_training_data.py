@@ -274,3 +274,60 @@ def test_pipeline_keeps_one_of_each_group_whatever_the_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     got = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
     assert sorted(got, key=str) == sorted([(1, a), (2, b), (3, c), (None, d), (5, ""), (5, None)], key=str)
+
+
+def test_words_of_equal_letters_in_other_orders_have_their_own_tokens(spark):
+    import tiktoken
+    path = tokenizer("byte_bpe_50k.tiktoken")
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(path, "rb"))}
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    first = "a"
+    while len(first) < 1024:  # sums over powers of two do not tell this word from the one with a and b exchanged
+        first += first.translate({97: "b", 98: "a"})
+    texts = [first, first.translate({97: "b", 98: "a"})]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    for r in corpus_bpe.encode_corpus(docs, path).collect():
+        assert r.token_ids == library.encode_ordinary(texts[r.doc_id])
+    from tokenizers import Tokenizer
+    counts = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    for r in token_counts.count_tokens(docs, tokenizer("byte_bpe_50k.json")).collect():
+        assert r.n_tokens == len(counts.encode(texts[r.doc_id]).ids)
+    sizes = {r.component for r in shingle_join.similar_texts(docs, words=1, least=80).collect()}
+    assert sizes == {0, 1}
+
+
+def test_large_components_keep_exact_products(spark):
+    rows = [(i, [1e7 + i, -3.0 * i]) for i in range(6)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    ints = [[int(256 * x) for x in v] for _, v in rows]
+    for r in top_products.top_products(df, F.lit(True), 2).collect():
+        scores = sorted((-sum(a * b for a, b in zip(ints[r.query_id], v)), i) for i, v in enumerate(ints) if i != r.query_id)
+        assert (r.score, r.vec_id) == (-scores[r["rank"] - 1][0], scores[r["rank"] - 1][1])
+
+
+def test_columns_named_like_helper_columns_stay(spark):
+    docs = spark.createDataFrame([(i, "s", 3, "w", "r", "n") for i in range(9)], "k long, source string, n int, _whole string, _ROW string, _n string")
+    mixed = mixture.mix_sources(docs, "k", F.col("n"), ["source"])
+    assert mixed.where("_whole = 'w' and epoch = 0").count() == 9
+    placed = shards.with_slots(docs.withColumn("shard", F.lit(0)))
+    assert sorted(r.slot for r in placed.where("_ROW = 'r' and _n = 'n'").collect()) == list(range(9))
+
+
+def test_pipeline_keeps_one_of_each_near_copy_and_encodes_the_rest(spark, tmp_path):
+    import corpus_pipeline
+    pick = random.Random(4)
+    words = [f"{a}{b}" for a in ("ka", "lo", "mi", "ne") for b in ("ra", "so", "tu", "vo", "pi")]
+    texts = [" ".join(pick.choice(words) for _ in range(60)) for _ in range(30)]
+    texts += [texts[0], texts[1] + " end", None, "", "write to someone@example.org now " + texts[2][:90]]
+    rows = [(i, t, "en" if i % 2 else None, "src0", len(t or "")) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(30)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path))
+    ids = {r.doc_id for r in found.collect()}
+    assert ids & set(range(30)) and {30, 31}.isdisjoint(ids) and "token_ids" in found.columns
+    kept = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == set(range(35)) - {30, 31}
+    masked = corpus_pipeline.mask_private_data(spark, docs, str(tmp_path))
+    assert "someone@" not in [r.text for r in masked.where("doc_id = 34").collect()][0]
