@@ -24,9 +24,9 @@ def is_json_object(text: Column) -> Column:
     anything malformed still malformed.
     """
     finite = F.regexp_replace(text, _NON_FINITE_LITERAL, "0")
-    # The key reader stops after the first value; as the only item of a list, nothing may follow it.
-    alone = F.json_array_length(F.concat(F.lit("["), finite, F.lit("]"))) == 1
-    return F.json_object_keys(finite).isNotNull() & F.coalesce(alone, F.lit(False)) & finite.rlike(r"\}\s*$")
+    # As the first of two items of a list, the object must be complete and nothing may follow it.
+    alone = F.json_array_length(F.concat(F.lit("["), finite, F.lit(",0]"))) == 2
+    return finite.rlike(r"^\s*\{") & F.coalesce(alone, F.lit(False))
 
 
 # A non-finite literal written as a bare JSON token (not inside quotes).

@@ -15,7 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewatch.operators import drivers, events as ev, fraud, geo, messages, metrics, pairs, reports
+from ridewatch.operators import (audits, drivers, events as ev, fraud, geo, messages, metrics, overlaps, pairs, reports,
+                                  riders)
 from ridewatch.operators.trips import trip_summary
 from ridewatch.plans import jobs
 from ridewatch.schemas import EVENT_COLUMNS
@@ -414,6 +415,35 @@ def trip_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.replace(trip_summary(_table(spark, data_dir, "trip_events")))
 
 
+def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and day, the most trips in progress at once and when that was first reached."""
+    return overlaps.peak_concurrency(_table(spark, data_dir, "trip_events"))
+
+
+def overlapping_driver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of trips that one driver drives at the same time, a sign of shared accounts."""
+    return overlaps.overlapping_trips(_table(spark, data_dir, "trip_events"))
+
+
+def driver_shift_sessions(spark: SparkSession, data_dir: str, idle_minutes=30) -> DataFrame:
+    """Per driver, sessions of back-to-back trips with the share of time spent driving."""
+    return overlaps.shift_sessions(_table(spark, data_dir, "trip_events"), idle_minutes)
+
+
+# -- audits -------------------------------------------------------------------
+
+def city_metrics_vs_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freshly computed daily metrics beside those that an earlier run stored, group by group."""
+    return audits.compare_metrics(metrics.daily_metrics(_table(spark, data_dir, "trip_events")),
+                                  _table(spark, data_dir, "metrics_snapshot"))
+
+
+def alert_changes_vs_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which alerts are new, which continue, and which stored ones no longer hold."""
+    current = fraud.detect_fraud(_table(spark, data_dir, "trip_events"), DETECTED_AT)
+    return audits.alert_changes(current, _table(spark, data_dir, "alert_snapshot"))
+
+
 # -- drivers, riders, cities -------------------------------------------------
 
 def driver_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,6 +487,11 @@ def city_fraud_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return drivers.city_fraud_rate_daily(events, alerts, stats)
 
 
+def rider_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the riders who first rode in a week, how many ride again in each later week."""
+    return riders.retention_cohorts(_table(spark, data_dir, "trip_events"))
+
+
 def rider_driver_pair_counts(spark: SparkSession, data_dir: str, min_trips=3) -> DataFrame:
     """Rider-driver pairs sharing at least ``min_trips`` distinct trips, a collusion signal."""
     return drivers.rider_driver_pairs(_table(spark, data_dir, "trip_events"), min_trips)

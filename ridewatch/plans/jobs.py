@@ -14,7 +14,7 @@ from ridewatch.operators.metrics import (
     replace_date_range,
 )
 from ridewatch.operators.pairs import trip_starts
-from ridewatch.schemas import TRIP_ALERTS, TRIP_EVENTS, TRIP_METRICS
+from ridewatch.schemas import EVENT_COLUMNS, TRIP_ALERTS, TRIP_EVENTS, TRIP_METRICS
 from ridewatch.session import stored
 from ridewatch.sources.tables import ParquetTable
 
@@ -125,6 +125,24 @@ def ingest_records(records: DataFrame, events: ParquetTable) -> DataFrame:
     return events.read()
 
 
+def recover_missed(records: DataFrame, events: ParquetTable) -> DataFrame:
+    """Add the events of the topic that the event table lacks, each once, and return the added rows.
+
+    Events are the same when all eight columns are; NULL equals NULL and NaN
+    equals NaN. Records without any value add nothing. Of the stored events only
+    those within the times of the topic's events are compared. A second run adds nothing.
+    """
+    found = parse_records(records, keep=()).distinct().where(F.coalesce(*[F.col(c).cast("string") for c in EVENT_COLUMNS]).isNotNull())
+    found = stored(found, "recovery")
+    first, last = found.agg(F.min("timestamp"), F.max("timestamp")).first()
+    known = events.read().select(*EVENT_COLUMNS)
+    known = known.where(F.col("timestamp").isNull() | F.col("timestamp").between(F.lit(first), F.lit(last))).alias("known")
+    same = [F.col(f"found.{c}").eqNullSafe(F.col(f"known.{c}")) for c in EVENT_COLUMNS]
+    missing = stored(found.alias("found").join(known, same, "left_anti"), "recovery")
+    top = events.append_with_ids(missing)
+    return events.read().where(F.col("id") > top)
+
+
 def ingest_validated(records: DataFrame, events: ParquetTable, quarantine: ParquetTable) -> DataFrame:
     """Append accepted records to the events and rejected ones to the quarantine.
 

@@ -133,7 +133,7 @@ def test_duration_model_beats_city_median(spark, data_root, scale):
 def test_kmeans_zones_cover_all_points(spark, data_root):
     folder = str(data_root / "sf0.01")
     from ridewatch.operators.clustering import pickup_points
-    zones = models.pickup_kmeans_clusters(spark, folder, k=4, iterations=5).collect()
+    zones = models.pickup_kmeans_clusters(spark, folder, k=4).collect()
     pts = pickup_points(batch._table(spark, folder, "trip_events"), batch._table(spark, folder, "cities"))
     assert sum(z.starts for z in zones) == pts.count()
     assert max(z.cluster for z in zones) < 4

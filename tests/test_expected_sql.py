@@ -13,7 +13,8 @@ from compare import first_difference, same_rows
 from ridewatch.plans import batch
 
 SQL_DIR = Path(batch.__file__).resolve().parent / "sql"
-TABLES = ["trip_events", "ride_messages", "trip_requests", "cities", "trip_alerts", "trip_metrics"]
+TABLES = ["trip_events", "ride_messages", "trip_requests", "cities", "trip_alerts", "trip_metrics", "metrics_snapshot",
+          "alert_snapshot"]
 ORDERED = {"metrics_report_ordered", "city_values", "recent_alerts", "recent_alerts_by_type",
            "alert_type_values", "alert_type_counts", "top_drivers_by_alerts"}
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
