@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 
 from ridewatch.functions.time import epoch_seconds, parse_iso_timestamp
 from ridewatch.operators.joins import with_spread
-from ridewatch.operators.pairs import completed_pairs, trip_ends, trip_starts
-from ridewatch.schemas import SHORT_TRIP, STATIC_GPS, SUDDEN_JUMP
+from ridewatch.operators.pairs import completed_pairs, duration_seconds, trip_ends, trip_starts
+from ridewatch.schemas import SHORT_TRIP, STATIC_GPS, SUDDEN_JUMP, TRIP_ENDED, TRIP_STARTED
 
 DEFAULT_MIN_SECONDS = 60
 DEFAULT_MAX_DEGREES = 1.0
@@ -114,16 +114,17 @@ def _alerts_from_hits(hits: DataFrame, detected_at, extra_labels=()) -> DataFram
 
 
 def _static_hits(events: DataFrame) -> DataFrame:
-    """Starts whose exact position is also an end position of their trip.
+    """Positions at which a trip both starts and ends, with the smallest driver starting there.
 
-    Ends are reduced to their distinct (trip, lat, lon) first; join keys
-    normalise NaN and -0.0, so NaN matches NaN as in the pair predicate.
+    One aggregation finds them, so repeated events of a trip collapse before the
+    shuffle. Grouping takes NaN as equal to NaN and -0.0 to 0.0, as the pair predicate does.
     """
     positioned = F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("trip_id").isNotNull()
-    starts = trip_starts(events).where(positioned).select("trip_id", "lat", "lon", "driver_id")
-    end_positions = trip_ends(events).where(positioned).select("trip_id", "lat", "lon").distinct()
-    return (starts.join(end_positions, ["trip_id", "lat", "lon"], "left_semi")
-            .select("trip_id", F.lit(STATIC_GPS[0]).alias("alert_type"), "driver_id"))
+    starts = F.col("event_type") == TRIP_STARTED
+    found = (events.where(positioned & F.col("event_type").isin(TRIP_STARTED, TRIP_ENDED)).groupBy("trip_id", "lat", "lon")
+             .agg(F.min(F.when(starts, F.col("driver_id"))).alias("driver_id"), F.bool_or(starts).alias("starts"),
+                  F.bool_or(~starts).alias("ends")))
+    return found.where("starts and ends").select("trip_id", F.lit(STATIC_GPS[0]).alias("alert_type"), "driver_id")
 
 
 def end_extremes(events: DataFrame) -> DataFrame:
@@ -217,12 +218,17 @@ def rule_hit_counts(events: DataFrame, min_seconds: int = DEFAULT_MIN_SECONDS,
     """Pairs each rule fires on, before alerts are reduced to one per trip.
 
     One row per rule (the three standard ones by default); a rule with no
-    hit counts 0. The counts are taken in the same stage as the pair join,
-    so pairs are never stored.
+    hit counts 0. Equal starts of a trip, and equal ends, are counted before they
+    are paired, and a pair counts as often as both occur together.
     """
     rules = rules if rules is not None else default_rules(min_seconds, max_degrees)
-    p = completed_pairs(events)
-    counts = p.agg(*[F.count_if(F.coalesce(r.fires(p), F.lit(False))).alias(f"r{i}")
+    times, place = F.col("timestamp"), (F.col("lat"), F.col("lon"))
+    starts = trip_starts(events).groupBy("trip_id", "driver_id", times.alias("start_ts"), place[0].alias("start_lat"),
+                                         place[1].alias("start_lon")).agg(F.count(F.lit(1)).alias("n_starts"))
+    ends = trip_ends(events).groupBy("trip_id", times.alias("end_ts"), place[0].alias("end_lat"),
+                                     place[1].alias("end_lon")).agg(F.count(F.lit(1)).alias("n_ends"))
+    p = starts.join(ends, "trip_id").withColumn("duration_s", duration_seconds(F.col("start_ts"), F.col("end_ts")))
+    counts = p.agg(*[F.coalesce(F.sum(F.when(r.fires(p), F.col("n_starts") * F.col("n_ends"))), F.lit(0)).alias(f"r{i}")
                      for i, r in enumerate(rules)])
     return counts.select(F.inline(F.array(*[
         F.struct(F.lit(r.alert_type).alias("alert_type"), F.col(f"r{i}").cast("bigint").alias("hits"))

@@ -16,7 +16,7 @@ from ridewatch.operators.metrics import (
 from ridewatch.operators.pairs import trip_starts
 from ridewatch.schemas import EVENT_COLUMNS, TRIP_ALERTS, TRIP_EVENTS, TRIP_METRICS
 from ridewatch.session import stored
-from ridewatch.sources.tables import ParquetTable
+from ridewatch.sources.tables import ParquetTable, replace_together
 
 STORED_ALERTS = T.StructType([T.StructField("id", T.LongType()), *TRIP_ALERTS.fields])
 # Stored events partitioned by the UTC date of their own timestamp.
@@ -93,17 +93,16 @@ def refresh(events: DataFrame, alerts: ParquetTable, metrics: ParquetTable,
     when it is created, so they see one consistent snapshot. The per-trip
     end statistics both need are computed once and cached for the two
     writes (recomputed from the events if an executor holding them is lost).
-    Both results are complete before either table changes, so a failure in
-    one leaves both as they were.
+    Both tables change in one step once both results are complete: a failure
+    at any point leaves both as they were.
     Returns (table_name, rows) for the two tables as written.
     """
     stats = end_statistics(events).persist()
     try:
-        found = stored(detect_fraud(events, detected_at, extremes=stats), "refresh")
-        measured = stored(daily_metrics(events, stats), "refresh")
+        new_alerts, new_metrics = replace_together([(alerts, detect_fraud(events, detected_at, extremes=stats)),
+                                                    (metrics, daily_metrics(events, stats))])
     finally:
         stats.unpersist()
-    new_alerts, new_metrics = alerts.replace(found), metrics.replace(measured)
     return (new_alerts.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("trip_alerts").alias("table_name"), "rows")
             .unionByName(new_metrics.agg(F.count(F.lit(1)).alias("rows"))
                          .select(F.lit("trip_metrics").alias("table_name"), "rows")))

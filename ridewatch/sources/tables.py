@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^version=(\d+)$")
+_TOGETHER = re.compile(r"-with-([0-9a-f]+)$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -90,19 +91,24 @@ class ParquetTable:
         fs, p = _fs(self.spark, path)
         return bool(fs.exists(p))
 
+    def _committed(self, pattern: str) -> list:
+        """Commit markers, without those of a joint replace that was not completed."""
+        found = [(m, _TOGETHER.search(m.getPath().getParent().getName())) for m in self._glob(f"{pattern}/_SUCCESS")]
+        return [m for m, joint in found if joint is None or self._exists(_switch(self.path, joint[1]))]
+
     def _segments(self, version: int, prefix: str = "") -> list[str]:
         """Committed segment folders of a version whose name starts with ``prefix``.
 
         One glob for the commit markers, however many segments exist.
         """
-        markers = self._glob(f"{self._dir(version)}/segment={prefix}*/_SUCCESS")
+        markers = self._committed(f"{self._dir(version)}/segment={prefix}*")
         return sorted(m.getPath().getParent().toString() for m in markers)
 
     # -- versions ---------------------------------------------------------
     def versions(self) -> list[int]:
         """Committed version numbers (those whose base segment committed), oldest first."""
         found = set()
-        for marker in self._glob(f"{self.path}/version=*/segment=base*/_SUCCESS"):
+        for marker in self._committed(f"{self.path}/version=*/segment=base*"):
             m = _VERSION.match(marker.getPath().getParent().getParent().getName())
             if m:
                 found.add(int(m.group(1)))
@@ -269,6 +275,27 @@ class ParquetTable:
             self._write(df, v, name, unique=False)
 
 
+def _switch(path: str, name: str) -> str:
+    return f"{path.rpartition('/')[0]}/_together/{name}"
+
+
+def replace_together(new: list[tuple[ParquetTable, DataFrame]]) -> list[DataFrame]:
+    """Replace several tables of one folder in a single step, and read them back.
+
+    Each new version stays hidden until all are complete. Creating one empty file then
+    makes them current, so whenever the job stops, all tables are old or all are new.
+    """
+    if len({table.path.rpartition("/")[0] for table, _ in new}) != 1:
+        raise ValueError("tables that change together must lie in one folder")
+    name = uuid.uuid4().hex
+    for table, rows in new:
+        table._write(rows, table.current_version() + 1, f"base-with-{name}", unique=False)
+    first = new[0][0]
+    fs, p = _fs(first.spark, _switch(first.path, name))
+    fs.create(p).close()
+    return [table.read() for table, _ in new]
+
+
 def register_current_views(spark: SparkSession, tables: dict[str, ParquetTable]) -> list[str]:
     """Expose each versioned table's current version to SQL as a temporary view."""
     for name, table in tables.items():

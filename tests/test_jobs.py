@@ -259,3 +259,26 @@ def test_caller_named_outputs_are_never_overwritten(spark, data_root, scratch_di
     with pytest.raises(Exception, match="(?i)already exists"):
         main(["metrics_date_bounds", str(data_root / "sf0.001"), "--output", f"{scratch_dir}/out"])
     assert spark.read.text(f"{scratch_dir}/out").count() == 1
+
+
+@pytest.mark.parametrize("broken", ["trip_alerts", "trip_metrics"])
+def test_a_failed_refresh_leaves_both_tables_as_they_were(spark, scratch_dir, monkeypatch, broken):
+    events, wh = edge_events(spark), jobs.Warehouse(spark, scratch_dir)
+    few = events.where("trip_id = 'static'")
+    jobs.refresh(few, wh.alerts(), wh.metrics())
+    before = wh.alerts().read().count(), wh.metrics().read().count()
+    write = ParquetTable._write
+
+    def fails(self, df, version, segment, unique=True):
+        write(self, df, version, segment, unique)  # the table is written, but the job ends before both are
+        if self.path.endswith(broken):
+            raise OSError("made up for the test")
+
+    monkeypatch.setattr(ParquetTable, "_write", fails)
+    with pytest.raises(OSError):
+        jobs.refresh(events, wh.alerts(), wh.metrics())
+    assert (wh.alerts().read().count(), wh.metrics().read().count()) == before
+    monkeypatch.undo()
+    wanted = fraud.detect_fraud(events).count(), metrics.daily_metrics(events).count()
+    jobs.refresh(events, wh.alerts(), wh.metrics())
+    assert (wh.alerts().read().count(), wh.metrics().read().count()) == wanted != before
