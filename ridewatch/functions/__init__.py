@@ -13,12 +13,12 @@ from ridewatch.functions.time import (
     utc_hour, utc_hour_start, utc_wall_clock, week_start, weekday_iso,
 )
 from ridewatch.functions.wire import (
-    decode_payload, encode_event_json, is_json_object, parse_wire_event, with_wire_event,
+    decode_payload, encode_event_json, is_json_object, with_wire_event,
 )
 
 __all__ = [
     "round_half_even", "city_normal_form", "trim_white_space", "epoch_seconds",
     "iso_text", "local_date", "parse_iso_timestamp", "utc_date", "utc_hour",
     "utc_hour_start", "utc_wall_clock", "week_start", "weekday_iso",
-    "decode_payload", "encode_event_json", "is_json_object", "parse_wire_event", "with_wire_event",
+    "decode_payload", "encode_event_json", "is_json_object", "with_wire_event",
 ]

@@ -46,37 +46,13 @@ def _number_only(value: Column, text: Column, field: str) -> Column:
     return F.when(F.coalesce(nan | pos | neg, F.lit(False)), F.lit(None).cast("double")).otherwise(value)
 
 
-def parse_wire_event(text: Column) -> Column:
-    """Parse JSON text into a struct of the eight flat event columns.
-
-    Only a well-formed JSON object is read; anything else (NULL, empty,
-    truncated, ``null``, an array) gives a struct of NULLs. Fields are read
-    permissively: a field of the wrong type is NULL without blanking the
-    others, unknown fields are ignored, and a bare number in a text field
-    keeps its digits.
-    """
-    is_object = is_json_object(text)
-    data = F.from_json(text, WIRE_EVENT, {"mode": "PERMISSIVE"})
-    fields = [
-        data["event_type"].alias("event_type"),
-        data["trip_id"].alias("trip_id"),
-        data["rider_id"].alias("rider_id"),
-        data["driver_id"].alias("driver_id"),
-        data["city"].alias("city"),
-        parse_iso_timestamp(data["timestamp"]).alias("timestamp"),
-        _number_only(data["location"]["lat"], text, "lat").alias("lat"),
-        _number_only(data["location"]["lon"], text, "lon").alias("lon"),
-    ]
-    null_event = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in [
-        *WIRE_EVENT.fields[:5]]],
-        F.lit(None).cast("timestamp").alias("timestamp"),
-        F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lon"))
-    return F.when(is_object, F.struct(*fields)).otherwise(null_event)
-
-
 def with_wire_event(df: DataFrame, text: Column, keep=(), event: str = "_event") -> DataFrame:
-    """Add the parsed event struct as column ``event`` (see ``parse_wire_event``).
+    """Add the eight flat event columns of a JSON text as a struct in column ``event``.
 
+    Only a well-formed JSON object is read; anything else (NULL, empty,
+    truncated, ``null``, an array) gives NULL. Fields are read permissively: a
+    field of the wrong type is NULL without blanking the others, unknown
+    fields are ignored, and a bare number in a text field keeps its digits.
     The JSON is parsed once per row: the parse runs in its own projection,
     which Catalyst keeps separate because its result is used many times.
     """

@@ -185,7 +185,7 @@ def fit_duration_model(train: DataFrame, validation_fraction: float = 0.3, seed:
         maes = {f"median:{lam:g}": row[f"s{i}"] for i, lam in enumerate(shrinkages)}
         scored = {k: v for k, v in maes.items() if v is not None}
         best = min(scored, key=scored.get) if scored else "median:0"
-        if try_trees and scored and fit.limit(50).count() >= 50:
+        if try_trees and scored and not fit.isEmpty():
             maes["trees"] = _mae(_fit_trees(fit, seed, tree_iterations), valid)
             if maes["trees"] is not None and maes["trees"] < scored[best] * (1 - tree_margin):
                 best = "trees"

@@ -17,10 +17,14 @@ def windowed_counts(records: DataFrame, window: str = "5 minutes",
     Windows are aligned to the UTC epoch. Without ``watermark`` every window
     stays open (exact counts, state grows with time); with one, a window is
     final once the watermark passes its end and later records are dropped.
+    Events dated more than a window after their record are then left out: one
+    wrong clock would otherwise close the windows of all others.
     """
-    events = parse_records(records, keep=()).where(F.col("timestamp").isNotNull())
+    recorded = records.withColumn("recorded", F.col("timestamp"))
+    events = parse_records(recorded, keep=("recorded",)).where(F.col("timestamp").isNotNull())
     if watermark:
-        events = events.withWatermark("timestamp", watermark)
+        ahead = F.col("timestamp") > F.col("recorded") + F.expr(f"INTERVAL {window}")
+        events = events.where(~F.coalesce(ahead, F.lit(False))).withWatermark("timestamp", watermark)
     return (events.groupBy(F.window("timestamp", window).alias("w"), "city", "event_type")
             .agg(F.count(F.lit(1)).alias("events"))
             .select(F.col("w.start").alias("window_start"), "city", "event_type", "events"))

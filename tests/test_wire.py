@@ -6,7 +6,7 @@ import math
 from pyspark.sql import functions as F
 
 from fixtures import edge_events
-from ridewatch.functions.wire import parse_wire_event
+from ridewatch.functions.wire import with_wire_event
 from ridewatch.operators import events as ev
 from ridewatch.operators.messages import classify_records, parse_records, rejected_records
 from ridewatch.schemas import EVENT_COLUMNS, TOPIC_RECORD
@@ -19,8 +19,8 @@ GOOD = ('{"event_type":"trip_started","trip_id":"t1","rider_id":"r1","driver_id"
 
 def _parse(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "value string")
-    e = parse_wire_event(F.col("value"))
-    return [tuple(r) for r in df.select(*[e[c] for c in EVENT_COLUMNS]).collect()]
+    e = with_wire_event(df, F.col("value"), event="e")
+    return [tuple(r) for r in e.select(*[F.col("e")[c] for c in EVENT_COLUMNS]).collect()]
 
 
 def test_valid_message(spark):
