@@ -37,8 +37,8 @@ def test_fraud_plan(events):
     assert "EqualTo(event_type,trip_started)" in plan
     assert _read_columns(plan) == {"event_type", "trip_id", "driver_id", "timestamp", "lat", "lon"}
     assert "Python" not in plan
-    # One semi-join against distinct end positions, one join against per-trip end extremes.
-    assert plan.count("HashJoin") + plan.count("SortMergeJoin") == 2
+    # Only the join against per-trip end extremes: positions are compared by one aggregation.
+    assert plan.count("HashJoin") + plan.count("SortMergeJoin") == 1
 
 
 def test_recent_alerts_is_top_k(spark, data_root):
