@@ -7,8 +7,13 @@
     python -m ridewatch detect_fraud_alerts /data/tables --output /data/out/alerts
     python -m ridewatch backfill_metrics_date_range /data/tables \
         --param date_from=2026-04-01 --param date_to=2026-04-07
+    python -m ridewatch latest_day_kpis jdbc:postgresql://db/rides
+    python -m ridewatch refresh_database jdbc:postgresql://db/rides --param user=etl
+    python -m ridewatch ingest_topic jdbc:postgresql://db/rides \
+        --param records=kafka://broker:9092/trips --param checkpoint=/data/ingest --param interval="10 seconds"
 
-The data folder holds the named input tables as Parquet. ``--output`` writes
+The data folder holds the named input tables as Parquet; a JDBC URL reads them from a
+database, and streams also take ``kafka://brokers/topic``. ``--output`` writes
 the result as Parquet to a folder that must not exist yet; otherwise rows
 are shown.
 Scheduling (for example a refresh every five minutes) is left to the
@@ -21,16 +26,16 @@ import argparse
 import inspect
 import sys
 
-from ridewatch.plans import batch, models, streams
+from ridewatch.plans import batch, live, models, streams
 
 
 def available() -> dict:
     """Every runnable query and job, by name."""
     found = {}
-    for module in (batch, models, streams):
+    for module in (batch, live, models, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_") \
-                    and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]:
+                    and list(inspect.signature(fn).parameters)[:2] in (["spark", "data_dir"], ["spark", "url"]):
                 found[name] = fn
     return found
 
@@ -73,13 +78,13 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.list:
         for name, fn in sorted(jobs.items()):
-            extra = [p for p in inspect.signature(fn).parameters if p not in ("spark", "data_dir")]
+            extra = [p for p in inspect.signature(fn).parameters if p not in ("spark", "data_dir", "url")]
             options = f" [{', '.join(extra)}]" if extra else ""
             summary = " ".join((inspect.getdoc(fn) or "").split("\n\n")[0].split())
             print(f"{name}{options}: {summary}")
         return 0
     if not args.query or not args.data_dir:
-        parser.error("a query and a data folder are required")
+        parser.error("a query and a data folder or URL are required")
     from ridewatch.session import build_session
     spark = build_session(f"ridewatch-{args.query}", args.master, cluster=args.cluster)
     result = jobs[args.query](spark, args.data_dir, **_params(args.param))

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridewatch.sources.jdbc import DatabaseTable, is_database
+
 _VERSION = re.compile(r"^version=(\d+)$")
 _TOGETHER = re.compile(r"-with-([0-9a-f]+)$")
 
@@ -35,7 +37,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_named(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder`` (``<name>.parquet`` or ``<name>/``)."""
+    """Read table ``name`` from ``folder`` (``<name>.parquet`` or ``<name>/``) or from the database at a JDBC URL."""
+    if is_database(folder):
+        return DatabaseTable(spark, folder, name).read()
     base = folder.rstrip("/")
     for candidate in (f"{base}/{name}.parquet", f"{base}/{name}"):
         if path_exists(spark, candidate):

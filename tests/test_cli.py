@@ -7,7 +7,7 @@ def test_lists_every_query(capsys):
     assert main(["--list"]) == 0
     out = capsys.readouterr().out
     assert "daily_city_metrics:" in out and "stream_daily_metrics [state_horizon]:" in out
-    assert len(available()) == 85
+    assert len(available()) == 87
 
 
 def test_runs_a_query_to_parquet(spark, data_root, scratch_dir):
