@@ -21,7 +21,9 @@ from ridewatch.functions.shipping import ship_by_value
 from ridewatch.operators.graph import connected_components
 from ridewatch.session import stored
 
-BLOCKS, DIRECTIONS = 4, 32
+BLOCKS = 4
+#: Directions of each block: at least, and at most (so that a filter's number fits 32 bits).
+FEWEST_DIRECTIONS, MOST_DIRECTIONS = 32, 215
 FILTERS_PER_VECTOR = 16
 FEWEST_FILTERS = 12
 ROWS_IN_CELL = 1000
@@ -30,11 +32,18 @@ ROWS_IN_CELL = 1000
 class ProductCode:
     """Random directions for every block, and the threshold that lists a vector under so many filters on average."""
 
-    def __init__(self, width: int, seed: int = 0, per_vector: float = FILTERS_PER_VECTOR):
+    def __init__(self, width: int, directions: int = FEWEST_DIRECTIONS, seed: int = 0, per_vector: float = FILTERS_PER_VECTOR):
         random = np.random.default_rng(seed)
         self.padded = -(-width // BLOCKS) * BLOCKS
         self.turn = np.linalg.qr(random.standard_normal((self.padded, self.padded)))[0][:width]
-        code = random.standard_normal((BLOCKS, DIRECTIONS, self.padded // BLOCKS))
+        # Finer codes would tell near vectors of few components apart.
+        directions = min(directions, max(self.padded, self.padded ** 2 // 16))
+        if self.padded == BLOCKS:  # a line has two directions only
+            code = np.tile([[1.0], [-1.0]], (BLOCKS, 1, 1))
+        else:
+            code = random.standard_normal((BLOCKS, directions, self.padded // BLOCKS))
+        self.fewest = min(FEWEST_FILTERS, code.shape[1] ** BLOCKS // 3)
+        self.rows = max(1, (1 << 20) // code.shape[1] ** 2)  # vectors at a time, for bounded memory
         self.code = code / np.linalg.norm(code, axis=2, keepdims=True) / np.sqrt(BLOCKS)
         sample = random.standard_normal((128, width))
         first, second = self._halves(sample / np.linalg.norm(sample, axis=1, keepdims=True))
@@ -57,9 +66,9 @@ class ProductCode:
     def filters(self, units: np.ndarray) -> list[np.ndarray]:
         """All filters of each unit vector; one that exceeds the threshold of few filters lowers it."""
         out = []
-        for a, b in zip(*self._halves(units)):
+        for a, b in (pair for i in range(0, len(units), self.rows) for pair in zip(*self._halves(units[i:i + self.rows]))):
             found, threshold = [], self.threshold
-            while len(found) < FEWEST_FILTERS:
+            while len(found) < self.fewest:
                 i = np.flatnonzero(a > threshold - b.max())
                 j = np.flatnonzero(b > threshold - a.max())
                 x, y = np.nonzero(a[i][:, None] + b[j] > threshold)
@@ -73,14 +82,19 @@ def _units(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _list(seed: int):
+def directions_for(vectors: int) -> int:
+    """Directions of each block for so many vectors. The number of filters grows as they do, so lists keep their length."""
+    return int(min(max(np.ceil(vectors ** (1 / BLOCKS)), FEWEST_DIRECTIONS), MOST_DIRECTIONS))
+
+
+def _list(directions: int, seed: int):
     def run(batches):
         codes = {}
         for batch in batches:
             for i in range(0, batch.num_rows, 1024):
                 part = batch.slice(i, 1024)
                 units = _units(part.column("v"))
-                code = codes.setdefault(units.shape[1], None) or ProductCode(units.shape[1], seed)
+                code = codes.get(units.shape[1]) or ProductCode(units.shape[1], directions, seed)
                 codes[units.shape[1]] = code
                 yield pa.RecordBatch.from_arrays([part.column("id"), part.column("label"),
                                                   pa.array([f.tolist() for f in code.filters(units)], pa.list_(pa.int32()))],
@@ -171,7 +185,7 @@ def near_vectors(vectors: DataFrame, least: float, key: str = "vec_id", vector:
     single = valid.join(copies.where("id = first").select("id", "copies"), "id").select("id", "label", "v", "copies")
 
     type_of = single.schema["label"].dataType.simpleString()
-    listed = stored(single.select("id", "label", "v").mapInArrow(_list(seed), f"id long, label {type_of}, filters array<int>"),
+    listed = stored(single.select("id", "label", "v").mapInArrow(_list(directions_for(classes.count()), seed), f"id long, label {type_of}, filters array<int>"),
                     "vectors")
     entries = listed.select("id", "label", F.explode("filters").alias("filter"))
     shared = stored(entries.groupBy("label", "filter").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "vectors")

@@ -124,6 +124,31 @@ def test_vector_links_and_top_products_against_all_pairs(spark):
         assert [best[(q, k + 1)] for k in range(5)] == [(i, scores[i]) for i in order]
 
 
+@pytest.mark.parametrize("width, directions", [(1, 32), (2, 32), (4, 32), (8, 32), (16, 100), (64, 32), (64, 100)])
+def test_near_vectors_share_filters_whatever_their_width(width, directions):
+    draw = np.random.default_rng(5)
+    one, other = draw.standard_normal((2, 300, width))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    if width == 1:
+        near = one
+    else:
+        other -= (one * other).sum(axis=1, keepdims=True) * one
+        near = 0.98 * one + np.sqrt(1 - 0.98 ** 2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    code = cap_filters.ProductCode(width, directions)
+    shared = [len(np.intersect1d(a, b)) > 0 for a, b in zip(code.filters(one), code.filters(near))]
+    assert np.mean(shared) >= 0.97
+
+
+def test_short_vectors_and_growing_numbers_of_filters(spark):
+    angles = np.random.default_rng(6).uniform(0, 2 * np.pi, 60)
+    x = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    linked = (x @ x.T >= 0.98).sum(axis=1) - 1
+    df = spark.createDataFrame([(i, "a", v.tolist()) for i, v in enumerate(x)], "vec_id long, label string, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in cap_filters.near_vectors(df, 0.98).collect()}
+    assert sum(got.values()) >= 0.97 * linked.sum() and all(got[i] <= linked[i] for i in got)
+    assert [cap_filters.directions_for(n) for n in (0, 10 ** 6, 10 ** 8, 10 ** 12)] == [32, 32, 100, 215]
+
+
 def test_archives_round_trip_and_salvage(spark, scratch_dir):
     long = "<p>ü</p>" * 200
     rows = [(1, "http://a/ b", long), (2, None, long), (3, "u", ""), (4, "u", None), (5, "u", "WARC/1.1\r\nfake"), (6, "u", "x" * 5000)]
