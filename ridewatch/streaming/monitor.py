@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ridewatch.operators.messages import parse_records
 from ridewatch.sources.tables import ParquetTable
 
+EVENT_COUNTS = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("city", T.StringType()),
+    T.StructField("event_type", T.StringType()), T.StructField("events", T.LongType())])
+
 
 def windowed_counts(records: DataFrame, window: str = "5 minutes",
                     watermark: str | None = None) -> DataFrame:
