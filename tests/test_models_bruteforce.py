@@ -33,6 +33,26 @@ def test_kmeans_is_a_fixed_point(spark):
                 assert np.allclose(members.mean(axis=0), cents[j], atol=1e-6)
 
 
+def test_kmeans_takes_few_jobs_for_its_rounds(spark):
+    data = np.random.default_rng(5).uniform(0, 1, (20_000, 2))  # made-up points without any clusters
+    pts = spark.createDataFrame([(i, 1, float(x), float(y)) for i, (x, y) in enumerate(data)],
+                                "id long, city_id long, x double, y double")
+
+    def centroids(**options):
+        return np.array([(z.x, z.y) for z in sorted(kmeans_by_city(pts, k=6, **options).collect(), key=lambda z: z.cluster)])
+
+    want, rounds, shift = centroids(iterations=0), 0, 1.0
+    while shift > 1e-6:
+        nearest = np.argmin(((data[:, None, :] - want[None, :, :]) ** 2).sum(-1), axis=1)
+        new = np.array([data[nearest == j].mean(axis=0) for j in range(6)])
+        want, rounds, shift = new, rounds + 1, np.abs(new - want).max()
+    spark.sparkContext.setJobGroup("zones", "k-means")
+    got = centroids()
+    spark.sparkContext.setJobGroup("", "")
+    assert np.allclose(got, want, rtol=0, atol=1e-9)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("zones")) < 3 * rounds
+
+
 def test_anomaly_scores_match_numpy(spark):
     # Made-up trips: 30 in one city with varied durations and one far-off end.
     base = dt.datetime(2026, 3, 1, 8, tzinfo=UTC)
