@@ -30,10 +30,11 @@ from pyspark.sql import types as T
 
 from ridewatch.functions.shipping import ship_by_value
 from ridewatch.llm.pieces import (Known, Merges, char_classes, distinct_spans, gather, rank_merges, slices, span_hashes, split,
-                                  text_buffer)
+                                  stretches, text_buffer)
 
 BLOCK_BYTES = 8 << 20
 WORDS_AT_ONCE = 2 << 20
+TOKENS_AT_ONCE = 1 << 18
 PACKED = "place long, block long, bucket int, words binary, sizes binary, places binary, texts binary, rest binary"
 _NAMES = [x.split()[0] for x in PACKED.split(", ")]
 _TYPES = [{"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}[x.split()[1]] for x in PACKED.split(", ")]
@@ -49,9 +50,9 @@ def pack(values: np.ndarray) -> bytes:
 def unpack(packed: bytes) -> np.ndarray:
     width, n = packed[0], int.from_bytes(packed[1:8], "little")
     planes = np.frombuffer(pa.decompress(packed[8:], width * n, "zstd", asbytes=True), np.uint8).reshape(width, n)
-    out = np.zeros((n, 4), np.uint8)
-    out[:, :width] = planes.T
-    return out.view("<u4").ravel().astype(np.int64)
+    out = np.zeros(n, "<i8")
+    out.view(np.uint8).reshape(n, 8)[:, :width] = planes.T
+    return out
 
 
 def _stream(batch: pa.RecordBatch, compression: str | None = None) -> pa.Buffer:
@@ -68,19 +69,22 @@ def _rows(rows: list[dict]) -> pa.RecordBatch:
 def _read_block(part: pa.RecordBatch, text: str, classes: np.ndarray):
     """A name for the block, its distinct words, which of them each pre-token is, and the pre-tokens of each text.
 
-    Only a slice of the block is cut at a time.
+    Only a slice of the block is cut at a time. Its own distinct words are numbered first, so that those of all
+    slices can be compared without an object for each.
     """
-    name, numbers, tokens, counts = hashlib.blake2b(digest_size=8), {}, [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    name, words, tokens, counts = hashlib.blake2b(digest_size=8), [], [], []
     for rows in slices(part, text):
         name.update(_stream(rows))
         data, offsets = text_buffer(rows.column(text))
         starts = split(data, offsets, classes)
-        words, which = distinct_spans(data, starts)
-        number = np.array([numbers.setdefault(w, len(numbers)) for w in words.to_pylist()], np.int64)
-        tokens.append(number[which].astype(np.int32))
+        own, which = distinct_spans(data, starts)
+        words.append(own)
+        tokens.append(which)
         counts.append(np.diff(np.searchsorted(starts, offsets)))
-    return (int.from_bytes(name.digest(), "little", signed=True), list(numbers), np.concatenate(tokens).astype(np.int32),
-            np.concatenate(counts))
+    distinct = pa.concat_arrays(words).dictionary_encode()
+    number, first = distinct.indices.to_numpy(), np.cumsum([0, *map(len, words)])
+    tokens = [number[at:][which] for at, which in zip(first, tokens)]
+    return int.from_bytes(name.digest(), "little", signed=True), distinct.dictionary, tokens, np.concatenate(counts)
 
 
 def _cut(shared, text: str, keep: list[str], buckets: int, words: bool):
@@ -90,11 +94,11 @@ def _cut(shared, text: str, keep: list[str], buckets: int, words: bool):
         for batch in batches:
             for part in slices(batch, text, BLOCK_BYTES):
                 block, distinct, tokens, counts = _read_block(part, text, classes)
-                data = np.frombuffer(b"".join(distinct), np.uint8)
-                sizes = np.array([len(w) for w in distinct], np.int64)
-                starts = np.cumsum(sizes) - sizes
-                hashes = span_hashes(data, starts, starts + sizes)
-                times = np.bincount(tokens, minlength=len(distinct))
+                _, edges, data = distinct.buffers()
+                data, edges = np.frombuffer(data or b"", np.uint8), np.frombuffer(edges, np.int64)[:len(distinct) + 1]
+                starts, sizes = edges[:-1], np.diff(edges)
+                hashes = span_hashes(data, starts, edges[1:])
+                times = sum(np.bincount(t, minlength=len(distinct)) for t in tokens)
                 common = np.argsort(-times, kind="stable")
                 bucket = (hashes[common] % np.uint64(buckets)).astype(np.int64)
                 if words:
@@ -108,11 +112,11 @@ def _cut(shared, text: str, keep: list[str], buckets: int, words: bool):
                                   "words": pack(spelt[at[a]:at[b]]), "sizes": pack(length[a:b])}
                                  for a, b in zip(edges[:-1], edges[1:])])
                     continue
-                place = np.empty(len(common), np.int64)
+                place = np.empty(len(common), np.uint32)
                 place[common] = np.arange(len(common))
-                yield _rows([{"place": block, "block": block, "bucket": -1, "words": pack(bucket),
-                              "places": pack(place[tokens]), "rest": _stream(part.select(keep), "zstd").to_pybytes(),
-                              "texts": pack(counts)}])
+                places = np.concatenate([place[t] for t in tokens])
+                yield _rows([{"place": block, "block": block, "bucket": -1, "words": pack(bucket), "places": pack(places),
+                              "rest": _stream(part.select(keep), "zstd").to_pybytes(), "texts": pack(counts)}])
     return run
 
 
@@ -159,19 +163,22 @@ def _join(output: str):
             raise RuntimeError("the texts changed between two reads; store them first")
         bucket, places = unpack(owns[0]["words"]), unpack(owns[0]["places"])
         counts, starts = np.zeros(len(bucket), np.int64), np.zeros(len(bucket), np.int64)
-        flat, at = [np.zeros(0, np.int64)], 0
+        flat, at = [np.zeros(0, np.int32)], 0
         for r in found.values():
             c = unpack(r["sizes"])
             mine = bucket == r["bucket"]
             counts[mine], starts[mine] = c, at + np.cumsum(c) - c
-            flat.append(unpack(r["words"]))
+            flat.append(unpack(r["words"]).astype(np.int32))
             at += len(flat[-1])
         if len(counts) and not counts.min():
             raise RuntimeError("the texts changed between two reads; store them first")
-        size = counts[places]
-        ids = gather(np.concatenate(flat).astype(np.int32), starts[places], size)
-        ends = np.append(0, np.cumsum(size))[np.append(0, np.cumsum(unpack(owns[0]["texts"])))]
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+        flat, ends, lists = np.concatenate(flat), np.append(0, np.cumsum(unpack(owns[0]["texts"]))), []
+        for a, b in stretches(ends[1:], TOKENS_AT_ONCE):
+            word = places[ends[a]:ends[b]]
+            size = counts[word]
+            edges = np.append(0, np.cumsum(size))[ends[a:b + 1] - ends[a]]
+            lists.append(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(gather(flat, starts[word], size))))
+        lists = pa.chunked_array(lists, pa.list_(pa.int32()))
         return pa.concat_tables(pa.ipc.open_stream(own["rest"]).read_all().append_column(output, lists) for own in owns)
     return run
 

@@ -23,6 +23,7 @@ NO_RANK = np.iinfo(np.int32).max
 SLICE_BYTES = 1 << 20
 HASH_BYTES = 1 << 18
 LONG_SEQUENCE = 2048
+GATHER_ITEMS = 1 << 18
 #: Two primes below 2**31 and a base for each.
 _FIELDS = ((2147483647, 1103515245), (2147483629, 747796405))
 
@@ -155,9 +156,23 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The bytes (or items) of many spans, one after the other."""
-    first = np.cumsum(sizes) - sizes
-    return data[np.repeat(starts - first, sizes) + np.arange(int(sizes.sum()))]
+    """The bytes (or items) of many spans, one after the other.
+
+    Positions take eight bytes an item, so they are made for a stretch of the result at a time.
+    """
+    ends = np.cumsum(sizes)
+    first = ends - sizes
+    out = np.empty(int(ends[-1]) if len(ends) else 0, data.dtype)
+    for a, b in stretches(ends, GATHER_ITEMS):
+        low, high = int(first[a]), int(ends[b - 1])
+        out[low:high] = data[np.repeat(starts[a:b] - first[a:b], sizes[a:b]) + np.arange(low, high)]
+    return out
+
+
+def stretches(ends: np.ndarray, most: int):
+    """Bounds of runs of spans with about ``most`` items each, by where the spans end; a longer span ends its run."""
+    cuts = np.append(np.flatnonzero(np.diff(ends // most, prepend=-1)), len(ends))
+    return zip(cuts[:-1].tolist(), cuts[1:].tolist())
 
 
 def distinct_spans(data: np.ndarray, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:

@@ -4,13 +4,17 @@ import base64
 import os
 import random
 import re
+import tracemalloc
+from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ridewatch.llm import (cap_filters, corpus_bpe, mixture, private_data, shards, shingle_join, token_counts,
-                           top_products, toxicity, warc)
+from ridewatch.llm import (cap_filters, corpus_bpe, mixture, pieces, private_data, shards, shingle_join,
+                           token_counts, top_products, toxicity, warc)
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ODD = [None, "", "  \n", "it's  we'll 'tis\t12³ über漢字 <|endoftext|>", "ab" * 3000, "same text", "same text"]
@@ -40,6 +44,29 @@ def test_corpus_bpe_is_the_librarys_and_decodes(odd_docs):
     assert corpus_bpe.encode_corpus(odd_docs.limit(0), path).count() == 0
 
 
+def test_encoding_a_block_takes_a_few_bytes_for_each_byte_of_text():
+    merges, table = pieces.rank_merges(Path(tokenizer("byte_bpe_50k.tiktoken")).read_bytes())
+    shared = SimpleNamespace(value=(merges.__dict__, pieces.char_classes()))
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"{n:x}" for n in rng.integers(0, 200_000, 500) ** 2 // 200_000) for _ in range(3000)] + [None, ""]
+    block = pa.RecordBatch.from_pydict({"text": texts, "doc_id": range(len(texts))})
+    assert corpus_bpe.BLOCK_BYTES * 0.9 < sum(len(t or "") for t in texts) < corpus_bpe.BLOCK_BYTES
+
+    def peak(made):
+        tracemalloc.start()
+        made = made()
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert most < 8 * corpus_bpe.BLOCK_BYTES
+        return made
+
+    words, places = (peak(lambda: list(corpus_bpe._cut(shared, "text", ["doc_id"], 12, words=w)([block]))) for w in (True, False))
+    ids = list(corpus_bpe._encode(shared)(words))
+    encoded = peak(lambda: corpus_bpe._join("ids")(pa.Table.from_batches(ids + places)))
+    assert encoded["doc_id"].to_pylist() == list(range(len(texts)))
+    assert [b"".join(table[i] for i in own).decode() for own in encoded["ids"].to_pylist()] == [t or "" for t in texts]
+
+
 def test_token_counts_are_the_librarys(odd_docs):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
