op11_collocations: count phrases by hash before writing their words out

Symptom: Five times the documents shuffled 6.5 times the data (348 and 2265 MB over 0.10 and 0.51 GB) and took 5.9 times the task seconds.
Evidence: More words pass the fixed least count as the corpus grows. Every pair of such words was shipped as text though nearly all are rare: 1276 MB for pairs, 396 MB for longer phrases, and a reading of the texts for each.
Fix: The reading that counts words also counts phrases of two and three words by a short hash. One more reading, instead of two, counts only phrases whose hashes are frequent. Rows of a run hold phrases of many first words.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 763 -> 611 s, shuffle 2.51 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.27 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 403 -> 390 MB; at 6 GB of input CPU 6579 -> 4700 s, shuffle 36.89 -> 23.02 GB, spill 0.00 -> 0.00 GB, read 18.65 -> 12.55 GB, longest task 45 -> 52 s, peak JVM execution memory of a task 1678 -> 520 MB; with hot keys, at 0.6 GB of input CPU 343 -> 314 s, shuffle 0.57 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.38 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 235 -> 139 MB.

@@ -7,10 +7,11 @@
    order of the trie.
 2. A shuffle by the first words of a phrase brings equal phrases of all runs
    together, where their counts are added.
-3. Words, pairs and longer phrases are counted one after the other. A phrase is
-   only counted where all its shorter ones are frequent, as it is rarer than
-   each of them. Tasks look that up in a bit table of fixed size, which may let
-   rare phrases through but never drops a frequent one.
+3. The first reading of the texts counts words, and phrases of two and three
+   words by a short hash only. The second counts phrases of two to four words. A
+   phrase is only counted where all its shorter ones are frequent, as it is rarer
+   than each of them. Tasks look that up in a bit table of fixed size, which may
+   let rare phrases through but never drops a frequent one.
 4. Every phrase is cut in two in all ways and scored by its worst cut.
 """
 
@@ -30,13 +31,21 @@ SLICE_BYTES = 1 << 20
 #: Phrases and distinct words that a task holds before it writes subtrees out.
 PHRASES_HELD = 1_000_000
 WORDS_HELD = 500_000
+#: Phrases whose words are written out at a time.
+PHRASES_SPELT = 1 << 18
+#: Rows of runs that are added up at a time.
+ROWS_ADDED = 1000
+#: Hashes of phrases that a task holds before it writes their counts out.
+HASHES_HELD = 2_000_000
 #: Slots of a container before it bursts, and the children that a trie node has.
 CONTAINER, FAN, DEPTH = 1 << 16, 16, 3
 #: Size of the table of frequent phrases, in bits.
 TABLE_BITS = 26
-#: A run has one row for each first word and each of so many groups of second words, or for each group of single words.
-SECOND_GROUPS, WORD_GROUPS = 4, 1 << 14
-RUNS = "prefix int, lang string, word string, rest array<string>, f array<long>"
+#: A run has one row for each language and prefix: a number for some first words, each with one of so many groups of second words.
+PREFIXES, SECOND_GROUPS = 1 << 12, 4
+RUNS = "prefix int, lang string, phrase array<string>, f array<long>"
+#: Lengths of the phrases that the first reading counts by hash, bits of a hash, and those of them that all hashes of one row share.
+HASHED, HASH_BITS, HASH_PREFIX_BITS = (2, 3), 31, 14
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, 9]] = True
 _BREAK = np.zeros(256, bool)
@@ -151,14 +160,14 @@ def _frequent(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 class _Counter:
-    """Counts phrases of some lengths in one task's texts."""
+    """Counts phrases of some lengths in one task's texts: single words with hashes of longer phrases, or phrases whose hashes are frequent."""
 
     def __init__(self, lengths: list[int], table: np.ndarray | None):
         self.lengths, self.table = lengths, table
         self._clear()
 
     def _clear(self) -> None:
-        self.trie, self.numbers, self.words, self.langs = Trie(), {}, [], []
+        self.trie, self.numbers, self.words, self.langs, self.hashed = Trie(), {}, [], [], []
         self.hashes = np.zeros(1 << 10, np.uint64)
 
     def _number(self, lang: str, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -191,17 +200,17 @@ class _Counter:
             return
         word = self._number(lang, data, starts, ends)
         hashes = self.hashes[word.astype(np.int64)]
-        follows = np.ones(len(word), bool)  # whether a phrase of the last length starts here
-        zeros = np.zeros(4, np.uint64)
-        good = joined
-        if self.table is not None and max(self.lengths) == 2:
-            known = _frequent(self.table, hashes)
-            good = joined & known & np.append(known[1:], False)
-        elif self.table is not None:
-            good = joined & _frequent(self.table, _phrase_hash([hashes, np.append(hashes[1:], zeros[:1])]))
-        for length in range(1, max(self.lengths) + 1):
+        padded, zeros = np.append(hashes, np.zeros(2, np.uint64)), np.zeros(4, np.uint64)
+        follows, hashed = np.ones(len(word), bool), hashes  # whether a phrase of this length starts here, and its hash
+        for length in range(1, 5):
             if length > 1:
-                follows = follows & np.append(good[length - 2:], zeros[:length - 2].astype(bool))
+                follows = follows & (joined if length == 2 else np.append(follows[1:], False))
+            if length in HASHED:
+                hashed = _phrase_hash([hashed, padded[length - 1:][:len(word)]])
+                if self.table is None:
+                    self.hashed.append((hashed[follows] >> np.uint64(64 - HASH_BITS)).astype(np.int32))
+                else:
+                    follows &= _frequent(self.table, hashed)
             if length not in self.lengths:
                 continue
             at = np.flatnonzero(follows)
@@ -219,48 +228,84 @@ class _Counter:
                 self.trie.add(high, low, times)
         if self.trie.size() > PHRASES_HELD:
             yield from self._runs(PHRASES_HELD // 2)
+        if sum(map(len, self.hashed)) > HASHES_HELD:
+            yield from self._hash_runs()
         if len(self.words) > WORDS_HELD:
             yield from self.rest()
 
     def rest(self):
         """Everything that is still held."""
         yield from self._runs(0)
+        yield from self._hash_runs()
         self._clear()
 
+    def _hash_runs(self):
+        if self.hashed:
+            hashed, times = np.unique(np.concatenate(self.hashed), return_counts=True)
+            self.hashed = []
+            prefix = hashed >> (HASH_BITS - HASH_PREFIX_BITS)
+            rows = np.flatnonzero(np.diff(prefix, prepend=-1))
+            ends = pa.array(np.append(rows, len(hashed)), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(prefix[rows]), pa.nulls(len(rows), pa.string()), pa.array([[]] * len(rows), pa.list_(pa.string())),
+                 pa.ListArray.from_arrays(ends, pa.array(times)), pa.ListArray.from_arrays(ends, pa.array(hashed))],
+                ["prefix", "lang", "phrase", "f", "hashed"])
+
     def _runs(self, keep: int):
-        words, langs = pa.array([b"", *self.words], pa.binary()), pa.array(["", *self.langs])
-        single = self.lengths == [1]
-        for high, low, times in self.trie.take_largest(keep):
-            for a in range(0, len(high), 1 << 18):
-                h, l, n = (x[a:a + (1 << 18)] for x in (high, low, times))
-                first = (h >> np.uint64(32)).astype(np.int64)
-                if single:
-                    group = self.hashes[first] % np.uint64(WORD_GROUPS)
-                    order = np.lexsort((first, group))
-                    new = np.diff(group[order], prepend=np.uint64(WORD_GROUPS)) != 0
-                    new |= np.append(True, pc.not_equal(*(langs.take(pa.array(x)) for x in (first[order][1:], first[order][:-1])))
-                                     .to_numpy(zero_copy_only=False))
-                    prefix = group[order]
-                else:
-                    group = self.hashes[(h & np.uint64(0xFFFFFFFF)).astype(np.int64)] % np.uint64(SECOND_GROUPS)
-                    order = np.lexsort((l, h, group, first))
-                    new = (np.diff(first[order], prepend=-1) != 0) | (np.diff(group[order], prepend=np.uint64(SECOND_GROUPS)) != 0)
-                    prefix = _phrase_hash([self.hashes[first[order]], group[order]]) >> np.uint64(33)
-                h, l, n, first = h[order], l[order], n[order], first[order]
-                ids = [(x & np.uint64(0xFFFFFFFF)).astype(np.int64) for x in (h >> np.uint64(32), h, l >> np.uint64(32), l)]
-                parts = [words.take(pa.array(i, mask=i == 0)) for i in (ids[:1] if single else ids[1:])]
-                rest = pc.binary_join_element_wise(*parts, b" ", null_handling="skip").cast(pa.string())
-                rows = np.flatnonzero(new)
-                ends = pa.array(np.append(rows, len(h)), pa.int32())
-                word = pa.nulls(len(rows), pa.string()) if single else words.take(pa.array(first[rows])).cast(pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(prefix[rows].astype(np.int32)), langs.take(pa.array(first[rows])), word,
-                     pa.ListArray.from_arrays(ends, rest), pa.ListArray.from_arrays(ends, pa.array(n))],
-                    ["prefix", "lang", "word", "rest", "f"])
+        words, langs = pa.array([b"", *self.words], pa.binary()), pa.array(["", *self.langs]).dictionary_encode()
+        high, low, times = (np.concatenate(x) for x in zip(*self.trie.take_largest(keep)))
+        first, second = (high >> np.uint64(32)).astype(np.int64), (high & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        prefix = _phrase_hash([self.hashes[first], self.hashes[second] % np.uint64(SECOND_GROUPS)]) % np.uint64(PREFIXES)
+        lang = langs.indices.to_numpy()[first]
+        order = np.lexsort((low, high, lang, prefix))
+        for a in range(0, len(order), PHRASES_SPELT):
+            own = order[a:a + PHRASES_SPELT]
+            ids = [first[own], second[own], (low[own] >> np.uint64(32)).astype(np.int64), (low[own] & np.uint64(0xFFFFFFFF)).astype(np.int64)]
+            parts = [words.take(pa.array(i, mask=i == 0)) for i in ids]
+            phrases = pc.binary_join_element_wise(*parts, b" ", null_handling="skip").cast(pa.string())
+            rows = np.flatnonzero((np.diff(prefix[own], prepend=np.uint64(PREFIXES)) != 0) | (np.diff(lang[own], prepend=-1) != 0))
+            ends = pa.array(np.append(rows, len(own)), pa.int32())
+            run = [pa.array(prefix[own[rows]].astype(np.int32)), langs.take(pa.array(first[own[rows]])).cast(pa.string()),
+                   pa.ListArray.from_arrays(ends, phrases), pa.ListArray.from_arrays(ends, pa.array(times[own]))]
+            if self.table is None:
+                run.append(pa.array([[]] * len(rows), pa.list_(pa.int32())))
+            yield pa.RecordBatch.from_arrays(run, ["prefix", "lang", "phrase", "f", "hashed"][:len(run)])
+
+
+def _sums(runs: pa.RecordBatch, kind: str, held: pa.Table | None) -> pa.Table:
+    """The counts of equal phrases or hashes of some runs, added to those held before."""
+    runs = runs.filter(pc.greater(pc.list_value_length(runs.column(kind)), 0))
+    each, row = {kind: runs.column(kind).flatten(), "f": runs.column("f").flatten()}, pc.list_parent_indices(runs.column(kind))
+    table = pa.table({c: runs.column(c).take(row) for c in ("prefix", "lang")} | each)
+    table = table if held is None else pa.concat_tables([held, table])
+    return table.group_by(["prefix", "lang", kind], use_threads=False).aggregate([("f", "sum")]).rename_columns(table.column_names)
+
+
+def _add_up(least: dict[str, int]):
+    """Adds up runs that are sorted by prefix. ``least`` names the columns to count, and from which count on they are kept."""
+    def complete(kind: str, sums: pa.Table):
+        sums = sums.filter(pc.greater_equal(sums["f"], least[kind]))
+        none = {"phrase": pa.nulls(len(sums), pa.string()), "hashed": pa.nulls(len(sums), pa.int32())}
+        yield from pa.table([sums["lang"], *(sums[k] if k == kind else none[k] for k in least), sums["f"]], ["lang", *least, "f"]).to_batches()
+
+    def run(batches):
+        held = {}
+        for batch in (b.slice(i, ROWS_ADDED) for b in batches for i in range(0, b.num_rows, ROWS_ADDED)):
+            for kind in least:
+                sums = _sums(batch, kind, held.get(kind))
+                last = pc.equal(sums["prefix"], batch.column("prefix")[-1])
+                yield from complete(kind, sums.filter(pc.invert(last)))
+                held[kind] = sums.filter(last)
+        for kind, sums in held.items():
+            yield from complete(kind, sums)
+    return run
 
 
 def _count(docs: DataFrame, lengths: list[int], table: np.ndarray | None, least: int) -> DataFrame:
-    """Phrases of these lengths in all texts, with how often each occurs; rare ones are dropped, words are not."""
+    """Phrases of these lengths in all texts, with how often each occurs; rare ones are dropped, words are not.
+
+    Words come with the hashes of frequent phrases, as rows that have ``hashed`` and no phrase.
+    """
     shared = None if table is None else docs.sparkSession.sparkContext.broadcast(table)
 
     def run(batches):
@@ -273,39 +318,19 @@ def _count(docs: DataFrame, lengths: list[int], table: np.ndarray | None, least:
                     yield from counter.add(lang, part.column("text"))
         yield from counter.rest()
 
-    runs = docs.mapInArrow(run, RUNS).repartition("prefix")
-    phrases = runs.select("prefix", "lang", "word", F.inline(F.arrays_zip("rest", "f")))
-    counted = phrases.groupBy("prefix", "lang", "word", "rest").agg(F.sum("f").alias("f"))
-    counted = counted.select("lang", F.concat_ws(" ", "word", "rest").alias("phrase"), "f")
-    return counted if lengths == [1] else counted.where(F.col("f") >= least)
+    if lengths == [1]:
+        runs, counted = f"{RUNS}, hashed array<int>", "lang string, phrase string, hashed int, f long"
+        add_up = _add_up({"phrase": 1, "hashed": least})
+    else:
+        runs, counted, add_up = RUNS, "lang string, phrase string, f long", _add_up({"phrase": least})
+    return docs.mapInArrow(run, runs).repartition("prefix").sortWithinPartitions("prefix").mapInArrow(add_up, counted)
 
 
-def _table(phrases: DataFrame) -> np.ndarray:
-    """The bit table of phrases of one or two words; its size is fixed."""
-    def run(batches):
-        for batch in batches:
-            counter = _Counter([1], None)
-            words = pc.split_pattern(batch.column("phrase"), " ")
-            size = pc.list_value_length(words).to_numpy()
-            flat, lang = words.flatten(), batch.column("lang").take(pc.list_parent_indices(words))
-            hashes = np.zeros(len(flat), np.uint64)
-            for one in lang.unique().to_pylist():
-                own = np.flatnonzero(pc.equal(lang, one).to_numpy(zero_copy_only=False))
-                spelt = flat.take(pa.array(own)).cast(pa.large_binary())
-                counter.numbers.setdefault(one, {})
-                edges = np.frombuffer(spelt.buffers()[1], np.int64)[:len(own) + 1]
-                data = np.frombuffer(spelt.buffers()[2], np.uint8)
-                number = counter._number(one, data, edges[:-1], edges[1:])
-                hashes[own] = counter.hashes[number.astype(np.int64)]
-            first = np.cumsum(size) - size
-            found = hashes[first]
-            pair = size > 1
-            found[pair] = _phrase_hash([hashes[first[pair]], hashes[first[pair] + 1]])
-            at = found >> np.uint64(64 - TABLE_BITS)
-            yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(6)).astype(np.int64)),
-                                              pa.array((np.uint64(1) << (at & np.uint64(63))).view(np.int64))], ["at", "bits"])
-
-    found = phrases.select("lang", "phrase").mapInArrow(run, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits"))
+def _table(hashes: DataFrame) -> np.ndarray:
+    """The bit table of frequent phrases, by the first bits of their hashes; its size is fixed."""
+    at = F.shiftright("hashed", HASH_BITS - TABLE_BITS)
+    found = (hashes.select(F.shiftright(at, 6).alias("at"), at.bitwiseAND(63).alias("bit"))
+             .groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")))
     rows = found.toArrow()
     table = np.zeros(1 << (TABLE_BITS - 6), np.uint64)
     table[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
@@ -336,13 +361,12 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     null languages are ``und``; a language without frequent phrases has no rows.
     """
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    words = stored(_count(texts, [1], None, least), "phrases")
+    first = stored(_count(texts, [1], None, least), "phrases")
+    words = first.where(F.col("hashed").isNull()).drop("hashed")
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
-    words = words.where(F.col("f") >= least)
-    pairs = stored(_count(texts, [2], _table(words), least), "phrases")
-    longer = stored(_count(texts, [3, 4], _table(pairs), least), "phrases")
-    known = words.unionByName(pairs).unionByName(longer)
-    found = pairs.unionByName(longer).withColumn("w", F.split("phrase", " ", -1))
+    phrases = stored(_count(texts, [2, 3, 4], _table(first.where(F.col("hashed").isNotNull())), least), "phrases")
+    known = words.where(F.col("f") >= least).unionByName(phrases)
+    found = phrases.withColumn("w", F.split("phrase", " ", -1))
 
     # Frequencies of both parts of every cut.
     cut = found.select("lang", "phrase", "w", F.col("f").alias("a"),

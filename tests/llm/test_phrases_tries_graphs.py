@@ -6,6 +6,8 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +40,9 @@ def plain_collocations(rows, least, top, inside):
 def test_collocations_equal_plain_counts(spark, monkeypatch):
     monkeypatch.setattr(collocations, "PHRASES_HELD", 300)  # so that subtrees are written out and containers burst
     monkeypatch.setattr(collocations, "CONTAINER", 64)
+    monkeypatch.setattr(collocations, "HASHES_HELD", 500)
+    monkeypatch.setattr(collocations, "PHRASES_SPELT", 50)
+    monkeypatch.setattr(collocations, "ROWS_ADDED", 3)
     pick = random.Random(5)
     words = ["a", "B", "c", "dd", "é", "über", "x-y", " ", "'s"] + [f"w{i}" for i in range(60)]
     def text():
@@ -53,6 +58,26 @@ def test_collocations_equal_plain_counts(spark, monkeypatch):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_rare_phrases_are_only_counted_by_hash():
+    # Every word is frequent, but only one phrase is.
+    words = [f"w{i}" for i in range(40)]
+    text = pa.array([f"{a} {b} x. " * (1 + 9 * (a == b == "w7")) for a in words for b in words], pa.string())
+    first = collocations._Counter([1], None)
+    runs = sorted([*first.add("en", text), *first.rest()], key=lambda r: r.column("lang").null_count)
+    sums = pa.Table.from_batches(collocations._add_up({"phrase": 1, "hashed": 10})(runs[-1:]))
+    assert sums.num_rows == 42  # "w7 w7", "w7 w7 x" and forty times "w_ x"
+    assert sum(pc.sum(r.column("f").flatten()).as_py() for r in runs[:-1]) == 3 * 1609
+
+    table = np.zeros(1 << (collocations.TABLE_BITS - 6), np.uint64)
+    at = sums["hashed"].to_numpy() >> (collocations.HASH_BITS - collocations.TABLE_BITS)
+    np.bitwise_or.at(table, at >> 6, np.uint64(1) << (at & 63).astype(np.uint64))
+    second = collocations._Counter([2, 3, 4], table)
+    runs = [*second.add("en", text), *second.rest()]
+    found = {p: n for run in runs for phrases, f in zip(run.column("phrase").to_pylist(), run.column("f").to_pylist())
+             for p, n in zip(phrases, f)}
+    assert found == {"w7 w7": 10, "w7 w7 x": 10} | {f"{w} x": 40 + 9 * (w == "w7") for w in words}
+
+
 def plain_trie(conversations):
     members, ends = defaultdict(list), defaultdict(list)
     for conv in sorted(conversations):
