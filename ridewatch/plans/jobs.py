@@ -181,17 +181,19 @@ def incremental_metrics(events: ParquetTable, sums: ParquetTable, metrics: Parqu
     additive daily sums is computed from their stored events before the
     append and from all their events after it, and the difference is added
     to the stored sums (starts without a trip id add their cancellations
-    directly). The metrics table is derived from the new sums, so it equals a
-    full recompute; groups no new event touches keep their values.
+    directly). Their stored events are looked up once and kept for both. The
+    metrics table is derived from the new sums, so it equals a full recompute;
+    groups no new event touches keep their values.
     """
+    history = events.read()
     new_events = new_events.persist()
     try:
         old_top = events.append_with_ids(new_events)
-        stored = events.read()
         touched = new_events.where(F.col("trip_id").isNotNull()).select("trip_id").distinct()
-        before = stored.where(F.col("id") <= F.lit(old_top)).join(touched, "trip_id", "left_semi")
-        after = (stored.join(touched, "trip_id", "left_semi")
-                 .unionByName(stored.where((F.col("id") > F.lit(old_top)) & F.col("trip_id").isNull())))
+        needed = ["trip_id", "event_type", "timestamp", "city"]
+        known = stored(history.select("id", *needed).join(touched, "trip_id", "left_semi"), "refresh")
+        before = known.where(F.col("id") <= F.lit(old_top))
+        after = known.select(*needed).unionByName(new_events.select(*needed))
         folded = sums.replace(fold_sums(sums.read(), daily_sums(after), negate=daily_sums(before)))
         return metrics.replace(finish(folded, ["city", "event_date"]))
     finally:

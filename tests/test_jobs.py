@@ -1,5 +1,7 @@
 """Table-maintaining jobs: overwrite safety, reruns, replays and id handling."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,6 +133,26 @@ def test_incremental_twice_equals_full_recompute(spark, small, scratch_dir):
     assert same_rows(out.collect(), metrics.daily_metrics(union).collect())
 
 
+def test_incremental_looks_up_the_history_once(spark, scratch_dir, monkeypatch):
+    def events(*rows):
+        return spark.createDataFrame([(kind, trip, city, dt.datetime(2026, 4, day, 12, tzinfo=dt.timezone.utc)) for kind, trip, city, day in rows],
+                                     "event_type string, trip_id string, city string, timestamp timestamp")
+
+    old = [("trip_started", "a", "Oslo", 1), ("trip_started", "a", "Oslo", 1), ("trip_started", "b", None, 1), ("trip_started", None, "Oslo", 2)]
+    new = [("trip_ended", "a", "Oslo", 3), ("trip_ended", "a", "Oslo", 3), ("trip_started", None, "Oslo", 2), (None, "b", "Rome", 3),
+           ("trip_started", "c", "Rome", 3), ("trip_ended", None, None, 3)]
+    wh = jobs.Warehouse(spark, scratch_dir)
+    table = wh.events(by_date=True)
+    table.append_with_ids(events(*old))
+    jobs.rebuild_metrics(table.read(), wh.metrics(), sums=wh.metric_sums())
+    files, replace = [], ParquetTable.replace
+    monkeypatch.setattr(ParquetTable, "replace", lambda self, df: files.extend(df.inputFiles()) or replace(self, df))
+    out = jobs.incremental_metrics(table, wh.metric_sums(), wh.metrics(), events(*new))
+    assert files and not [f for f in files if "/trip_events/" in f]
+    assert same_rows(out.collect(), metrics.daily_metrics(events(*old, *new)).collect())
+    assert table.read().count() == len(old) + len(new)
+
+
 def test_backfill_replaces_only_the_range(spark, small):
     out = batch.backfill_metrics_date_range(spark, small, "2026-04-01", "2026-04-07")
     stored = batch._table(spark, small, "trip_metrics")
