op5_near_embeddings: choose filters and compare vectors with fewer steps

Symptom: Linking 0.02 GB of vectors took 1557 task seconds a GB, 853 of them in Python.
Evidence: Most vectors lie far from all filters, and the search started anew for each lower threshold, about five times a vector. Each small group of vectors was cut out of its Arrow table and fully unpacked, even when nothing in it was linked.
Fix: The threshold follows from the highest sums of a vector's two halves, so one search is enough. Columns are unpacked once for many groups, and lists of filters are only read where vectors are linked.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 221 -> 184 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1056 -> 739 s, shuffle 9.86 -> 9.86 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 201 -> 185 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,16 +67,24 @@ class ProductCode:
     def filters(self, units: np.ndarray) -> list[np.ndarray]:
         """All filters of each unit vector; one that exceeds the threshold of few filters lowers it."""
         out = []
-        for a, b in (pair for i in range(0, len(units), self.rows) for pair in zip(*self._halves(units[i:i + self.rows]))):
-            found, threshold = [], self.threshold
-            while len(found) < self.fewest:
+        for start in range(0, len(units), self.rows):
+            first, second = self._halves(units[start:start + self.rows])
+            for a, b, threshold in zip(first, second, self._thresholds(first, second)):
                 i = np.flatnonzero(a > threshold - b.max())
                 j = np.flatnonzero(b > threshold - a.max())
                 x, y = np.nonzero(a[i][:, None] + b[j] > threshold)
-                found, threshold = i[x] * len(b) + j[y], threshold - 0.01
-            out.append(np.sort(found))
+                out.append(np.sort(i[x] * len(b) + j[y]))
         return out
 
+    def _thresholds(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The threshold of each vector: lowered in steps until enough filters exceed it."""
+        most = min(self.fewest, first.shape[1])  # the highest sums are made of the highest parts
+        a, b = (np.partition(x, -most, axis=1)[:, -most:].copy() for x in (first, second))
+        sums = (a[:, :, None] + b[:, None, :]).reshape(len(a), -1)
+        last = np.partition(sums, -self.fewest, axis=1)[:, -self.fewest]
+        steps = np.subtract.accumulate(np.append(self.threshold, np.full(250, 0.01)))
+        return steps[(steps < last[:, None]).argmax(axis=1)]
+
 
 def _units(column: pa.Array) -> np.ndarray:
     rows = np.stack([x.values.to_numpy(zero_copy_only=False) for x in column]).astype(np.float64)
@@ -102,19 +111,29 @@ def _list(directions: int, seed: int):
     return run
 
 
-def _compare(least: float, rows: pa.Table) -> tuple[np.ndarray, ...] | None:
-    """Links among the rows of one cell of a filter: ids, numbers of vectors linked, smallest linked id."""
-    ids, part, copies = (rows[c].to_numpy() for c in ("id", "part", "copies"))
-    low, high, own = rows["low"][0].as_py(), rows["high"][0].as_py(), rows["filter"][0].as_py()
-    units = _units(rows["v"].combine_chunks() if isinstance(rows["v"], pa.ChunkedArray) else rows["v"])
+def _lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The items of all lists of a column, and where each list starts and the last one ends."""
+    sizes = pc.list_value_length(column).to_numpy()
+    return pc.list_flatten(column).to_numpy(), np.append(0, np.cumsum(sizes, dtype=np.int64))
+
+
+def _compare(least: float, rows: dict[str, np.ndarray], a: int, b: int) -> tuple[np.ndarray, ...] | None:
+    """Links among the rows a to b, one cell of a filter: ids, numbers of vectors linked, smallest linked id."""
+    (items, starts), (filters, ends) = rows["v"], rows["filters"]
+    if len(set(np.diff(starts[a:b + 1]))) > 1:
+        raise ValueError("vectors of one label have different lengths")
+    units = items[starts[a]:starts[b]].reshape(b - a, -1).astype(np.float64)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
     linked = units @ units.T >= least
     np.fill_diagonal(linked, False)
-    if low != high:
+    if not linked.any():
+        return None
+    ids, part, copies = (rows[c][a:b] for c in ("id", "part", "copies"))
+    if rows["low"][a] != rows["high"][a]:
         linked &= part[:, None] != part
     if not linked.any():
         return None
-    lists = [x.values.to_numpy() for x in rows["filters"]]
-    before = [x[x < own] for x in lists]
+    before = [x[x < rows["filter"][a]] for x in (filters[ends[i]:ends[i + 1]] for i in range(a, b))]
     names, place = np.unique(np.concatenate(before), return_inverse=True)
     shared = np.zeros((len(ids), len(names)), np.float32)
     shared[np.repeat(np.arange(len(ids)), [len(x) for x in before]), place] = 1
@@ -158,7 +177,8 @@ def _edges(table: pa.Table, keys: list[str]) -> list[int]:
 
 
 def _links(table: pa.Table, edges: list[int], least: float):
-    found = [r for a, b in zip(edges[:-1], edges[1:]) if b - a > 1 and (r := _compare(least, table.slice(a, b - a)))]
+    rows = {c: _lists(table[c]) if c in ("v", "filters") else table[c].to_numpy() for c in table.column_names if c != "label"}
+    found = [r for a, b in zip(edges[:-1], edges[1:]) if b - a > 1 and (r := _compare(least, rows, a, b))]
     if found:
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*found)],
                                          ["id", "links", "root"])

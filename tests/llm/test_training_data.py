@@ -151,6 +151,20 @@ def test_vector_links_and_top_products_against_all_pairs(spark):
         assert [best[(q, k + 1)] for k in range(5)] == [(i, scores[i]) for i in order]
 
 
+@pytest.mark.parametrize("width", [1, 3, 8, 64])
+def test_far_vectors_get_the_filters_of_the_first_low_enough_threshold(width):
+    code = cap_filters.ProductCode(width)
+    units = np.random.default_rng(1).standard_normal((50, width))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    thresholds = code._thresholds(*code._halves(units))
+    for a, b, threshold, found in zip(*code._halves(units), thresholds, code.filters(units)):
+        sums, lowered = np.add.outer(a, b).ravel(), code.threshold
+        while (sums > lowered).sum() < code.fewest:
+            lowered -= 0.01
+        assert threshold == lowered
+        assert found.tolist() == np.flatnonzero(sums > lowered).tolist()
+
+
 @pytest.mark.parametrize("width, directions", [(1, 32), (2, 32), (4, 32), (8, 32), (16, 100), (64, 32), (64, 100)])
 def test_near_vectors_share_filters_whatever_their_width(width, directions):
     draw = np.random.default_rng(5)
